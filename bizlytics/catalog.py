@@ -7,7 +7,7 @@ the raw tables registered as views under their own names.
 
 from __future__ import annotations
 
-from bizlytics.plans import retail
+from bizlytics.plans import ledger, loyalty, retail, subscription
 
 JOBS = {
     "retail_totals": (retail.totals, retail.TOTALS_SQL),
@@ -28,4 +28,36 @@ JOBS = {
     "retail_category_share": (retail.category_share, retail.CATEGORY_SHARE_SQL),
     "retail_penetration": (retail.penetration, retail.PENETRATION_SQL),
     "retail_top_triple": (retail.top_triple, retail.TOP_TRIPLE_SQL),
+    "loyalty_spend": (loyalty.spend, loyalty.SPEND_SQL),
+    "loyalty_visit_days": (loyalty.visit_days, loyalty.VISIT_DAYS_SQL),
+    "loyalty_first_items": (loyalty.first_items, loyalty.FIRST_ITEMS_SQL),
+    "loyalty_top_item": (loyalty.top_item, loyalty.TOP_ITEM_SQL),
+    "loyalty_favourites": (loyalty.favourites, loyalty.FAVOURITES_SQL),
+    "loyalty_first_as_member": (loyalty.first_as_member, loyalty.FIRST_AS_MEMBER_SQL),
+    "loyalty_last_before_joining": (loyalty.last_before_joining, loyalty.LAST_BEFORE_JOINING_SQL),
+    "loyalty_pre_member_spend": (loyalty.pre_member_spend, loyalty.PRE_MEMBER_SPEND_SQL),
+    "loyalty_points": (loyalty.points, loyalty.POINTS_SQL),
+    "loyalty_promo_points": (loyalty.promo_points, loyalty.PROMO_POINTS_SQL),
+    "loyalty_member_rank": (loyalty.member_rank, loyalty.MEMBER_RANK_SQL),
+    "subscription_journeys": (subscription.journeys, subscription.JOURNEYS_SQL),
+    "subscription_trials_by_month": (subscription.trials_by_month, subscription.TRIALS_BY_MONTH_SQL),
+    "subscription_starts_since": (subscription.starts_since, subscription.STARTS_SINCE_SQL),
+    "subscription_churn_rate": (subscription.churn_rate, subscription.CHURN_RATE_SQL),
+    "subscription_trial_churn": (subscription.trial_churn, subscription.TRIAL_CHURN_SQL),
+    "subscription_second_plan": (subscription.second_plan, subscription.SECOND_PLAN_SQL),
+    "subscription_snapshot": (subscription.snapshot, subscription.SNAPSHOT_SQL),
+    "subscription_annual_upgrades": (subscription.annual_upgrades, subscription.ANNUAL_UPGRADES_SQL),
+    "subscription_days_to_annual": (subscription.days_to_annual, subscription.DAYS_TO_ANNUAL_SQL),
+    "subscription_upgrade_histogram": (subscription.upgrade_histogram, subscription.UPGRADE_HISTOGRAM_SQL),
+    "subscription_downgrades": (subscription.downgrades, subscription.DOWNGRADES_SQL),
+    "ledger_nodes": (ledger.unique_nodes, ledger.UNIQUE_NODES_SQL),
+    "ledger_region_profile": (ledger.region_profile, ledger.REGION_PROFILE_SQL),
+    "ledger_spell_days": (ledger.spell_days, ledger.SPELL_DAYS_SQL),
+    "ledger_spell_percentiles": (ledger.spell_percentiles, ledger.SPELL_PERCENTILES_SQL),
+    "ledger_spell_percentiles_approx": (ledger.spell_percentiles_approx, None),
+    "ledger_by_type": (ledger.by_type, ledger.BY_TYPE_SQL),
+    "ledger_deposit_profile": (ledger.deposit_profile, ledger.DEPOSIT_PROFILE_SQL),
+    "ledger_active_customers": (ledger.active_customers, ledger.ACTIVE_CUSTOMERS_SQL),
+    "ledger_closing_balance": (ledger.closing_balance, ledger.CLOSING_BALANCE_SQL),
+    "ledger_balance_growth": (ledger.balance_growth, ledger.BALANCE_GROWTH_SQL),
 }
