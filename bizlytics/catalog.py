@@ -7,7 +7,7 @@ the raw tables registered as views under their own names.
 
 from __future__ import annotations
 
-from bizlytics.plans import ledger, loyalty, retail, subscription
+from bizlytics.plans import ledger, loyalty, retail, subscription, weekly
 
 JOBS = {
     "retail_totals": (retail.totals, retail.TOTALS_SQL),
@@ -60,4 +60,17 @@ JOBS = {
     "ledger_active_customers": (ledger.active_customers, ledger.ACTIVE_CUSTOMERS_SQL),
     "ledger_closing_balance": (ledger.closing_balance, ledger.CLOSING_BALANCE_SQL),
     "ledger_balance_growth": (ledger.balance_growth, ledger.BALANCE_GROWTH_SQL),
+    "weekly_clean": (weekly.clean, weekly.CLEAN_SQL),
+    "weekly_weekdays": (weekly.weekdays, weekly.WEEKDAYS_SQL),
+    "weekly_missing_weeks": (weekly.missing_weeks, weekly.MISSING_WEEKS_SQL),
+    "weekly_txns_by_year": (weekly.txns_by_year, weekly.TXNS_BY_YEAR_SQL),
+    "weekly_region_months": (weekly.region_months, weekly.REGION_MONTHS_SQL),
+    "weekly_txns_by_platform": (weekly.txns_by_platform, weekly.TXNS_BY_PLATFORM_SQL),
+    "weekly_platform_share": (weekly.platform_share, weekly.PLATFORM_SHARE_SQL),
+    "weekly_demographic_share": (weekly.demographic_share, weekly.DEMOGRAPHIC_SHARE_SQL),
+    "weekly_segment_share": (weekly.segment_share, weekly.SEGMENT_SHARE_SQL),
+    "weekly_txn_size": (weekly.txn_size, weekly.TXN_SIZE_SQL),
+    "weekly_impact": (weekly.impact, weekly.IMPACT_SQL),
+    "weekly_impact_by_year": (weekly.impact_by_year, weekly.IMPACT_BY_YEAR_SQL),
+    "weekly_impact_by_dimension": (weekly.impact_by_dimension, weekly.IMPACT_BY_DIMENSION_SQL),
 }

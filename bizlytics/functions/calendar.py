@@ -10,12 +10,12 @@ from bizlytics.functions.numeric import as_column
 
 def parse_day_month_year(value) -> Column:
     """Read unpadded 'd/M/yy' text; two-digit years fall in 2000-2099."""
-    return F.try_to_date(as_column(value), F.lit("d/M/yy"))
+    return F.try_to_date(as_column(value), "d/M/yy")
 
 
 def parse_month_year(value) -> Column:
     """Read 'MM-yyyy' text as the first day of that month (NULL if unreadable)."""
-    return F.try_to_date(as_column(value), F.lit("MM-yyyy"))
+    return F.try_to_date(as_column(value), "MM-yyyy")
 
 
 def iso_week(value) -> Column:
