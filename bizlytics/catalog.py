@@ -7,7 +7,7 @@ the raw tables registered as views under their own names.
 
 from __future__ import annotations
 
-from bizlytics.plans import ledger, loyalty, retail, subscription, weekly
+from bizlytics.plans import delivery, ledger, loyalty, retail, subscription, weekly
 
 JOBS = {
     "retail_totals": (retail.totals, retail.TOTALS_SQL),
@@ -73,4 +73,25 @@ JOBS = {
     "weekly_impact": (weekly.impact, weekly.IMPACT_SQL),
     "weekly_impact_by_year": (weekly.impact_by_year, weekly.IMPACT_BY_YEAR_SQL),
     "weekly_impact_by_dimension": (weekly.impact_by_dimension, weekly.IMPACT_BY_DIMENSION_SQL),
+    "delivery_clean_orders": (delivery.clean_orders, delivery.CLEAN_ORDERS_SQL),
+    "delivery_clean_runs": (delivery.clean_runs, delivery.CLEAN_RUNS_SQL),
+    "delivery_volume": (delivery.volume, delivery.VOLUME_SQL),
+    "delivery_completed_by_runner": (delivery.completed_by_runner, delivery.COMPLETED_BY_RUNNER_SQL),
+    "delivery_completed_by_item": (delivery.completed_by_item, delivery.COMPLETED_BY_ITEM_SQL),
+    "delivery_customer_mix": (delivery.customer_mix, delivery.CUSTOMER_MIX_SQL),
+    "delivery_largest_order": (delivery.largest_order, delivery.LARGEST_ORDER_SQL),
+    "delivery_changed_items": (delivery.changed_items, delivery.CHANGED_ITEMS_SQL),
+    "delivery_both_changes": (delivery.both_changes, delivery.BOTH_CHANGES_SQL),
+    "delivery_by_hour": (delivery.by_hour, delivery.BY_HOUR_SQL),
+    "delivery_by_weekday": (delivery.by_weekday, delivery.BY_WEEKDAY_SQL),
+    "delivery_pickup_minutes": (delivery.pickup_minutes, delivery.PICKUP_MINUTES_SQL),
+    "delivery_prep_by_size": (delivery.prep_by_size, delivery.PREP_BY_SIZE_SQL),
+    "delivery_distance": (delivery.distance, delivery.DISTANCE_SQL),
+    "delivery_duration_range": (delivery.duration_range, delivery.DURATION_RANGE_SQL),
+    "delivery_speed": (delivery.speed, delivery.SPEED_SQL),
+    "delivery_success_rate": (delivery.success_rate, delivery.SUCCESS_RATE_SQL),
+    "delivery_top_modifiers": (delivery.top_modifiers, delivery.TOP_MODIFIERS_SQL),
+    "delivery_item_labels": (delivery.item_labels, delivery.ITEM_LABELS_SQL),
+    "delivery_ingredient_lists": (delivery.ingredient_lists, delivery.INGREDIENT_LISTS_SQL),
+    "delivery_ingredient_usage": (delivery.ingredient_usage, delivery.INGREDIENT_USAGE_SQL),
 }

@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CLEAN, QUARANTINE = "clean", "quarantine"
@@ -31,12 +31,13 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     return path
 
 
-def write_with_quarantine(df: DataFrame, accepted: Column, path: str,
+def write_with_quarantine(df: DataFrame, accepted: str, path: str,
                           partition_by: Sequence[str] = ()) -> tuple[str, str]:
-    """Write rows where ``accepted`` holds to ``<path>/status=clean`` and the rest
-    to ``<path>/status=quarantine``, in a single job; returns both paths."""
-    flagged = df.withColumn("status", F.when(F.coalesce(accepted, F.lit(False)), F.lit(CLEAN))
-                            .otherwise(F.lit(QUARANTINE)))
+    """Write rows whose boolean column ``accepted`` holds to ``<path>/status=clean``
+    and the rest to ``<path>/status=quarantine``, in a single job; returns both
+    paths.  The flag column itself is not written."""
+    flagged = df.withColumn("status", F.when(F.coalesce(F.col(accepted), F.lit(False)), F.lit(CLEAN))
+                            .otherwise(F.lit(QUARANTINE))).drop(accepted)
     overwrite_table(flagged, path, ["status", *partition_by])
     return f"{path}/status={CLEAN}", f"{path}/status={QUARANTINE}"
 
