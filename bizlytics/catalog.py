@@ -7,7 +7,7 @@ the raw tables registered as views under their own names.
 
 from __future__ import annotations
 
-from bizlytics.plans import delivery, ledger, loyalty, retail, subscription, weekly
+from bizlytics.plans import clickstream, delivery, ledger, loyalty, retail, subscription, weekly
 
 JOBS = {
     "retail_totals": (retail.totals, retail.TOTALS_SQL),
@@ -94,4 +94,18 @@ JOBS = {
     "delivery_item_labels": (delivery.item_labels, delivery.ITEM_LABELS_SQL),
     "delivery_ingredient_lists": (delivery.ingredient_lists, delivery.INGREDIENT_LISTS_SQL),
     "delivery_ingredient_usage": (delivery.ingredient_usage, delivery.INGREDIENT_USAGE_SQL),
+    "clickstream_users": (clickstream.users, clickstream.USERS_SQL),
+    "clickstream_monthly_visits": (clickstream.monthly_visits, clickstream.MONTHLY_VISITS_SQL),
+    "clickstream_daily_visitors_approx": (clickstream.daily_visitors_approx, None),
+    "clickstream_event_counts": (clickstream.event_counts, clickstream.EVENT_COUNTS_SQL),
+    "clickstream_visit_rates": (clickstream.visit_rates, clickstream.VISIT_RATES_SQL),
+    "clickstream_top_pages": (clickstream.top_pages, clickstream.TOP_PAGES_SQL),
+    "clickstream_category_activity": (clickstream.category_activity, clickstream.CATEGORY_ACTIVITY_SQL),
+    "clickstream_product_funnel": (clickstream.funnel, clickstream.FUNNEL_SQL),
+    "clickstream_category_funnel": (clickstream.category_funnel, clickstream.CATEGORY_FUNNEL_SQL),
+    "clickstream_top_products": (clickstream.top_products, clickstream.TOP_PRODUCTS_SQL),
+    "clickstream_funnel_leaders": (clickstream.funnel_leaders, clickstream.FUNNEL_LEADERS_SQL),
+    "clickstream_funnel_rates": (clickstream.funnel_rates, clickstream.FUNNEL_RATES_SQL),
+    "clickstream_visit_summary": (clickstream.visit_summary, clickstream.VISIT_SUMMARY_SQL),
+    "clickstream_ingest": (clickstream.ingest, clickstream.INGEST_SQL),
 }
