@@ -7,7 +7,7 @@ the raw tables registered as views under their own names.
 
 from __future__ import annotations
 
-from bizlytics.plans import clickstream, delivery, ledger, loyalty, retail, subscription, weekly
+from bizlytics.plans import clickstream, delivery, interest, ledger, loyalty, retail, subscription, weekly
 
 JOBS = {
     "retail_totals": (retail.totals, retail.TOTALS_SQL),
@@ -108,4 +108,25 @@ JOBS = {
     "clickstream_funnel_rates": (clickstream.funnel_rates, clickstream.FUNNEL_RATES_SQL),
     "clickstream_visit_summary": (clickstream.visit_summary, clickstream.VISIT_SUMMARY_SQL),
     "clickstream_ingest": (clickstream.ingest, clickstream.INGEST_SQL),
+    "interest_clean": (interest.clean, interest.CLEAN_SQL),
+    "interest_monthly_rows": (interest.monthly_rows, interest.MONTHLY_ROWS_SQL),
+    "interest_null_profile": (interest.null_profile, interest.NULL_PROFILE_SQL),
+    "interest_null_share": (interest.null_share, interest.NULL_SHARE_SQL),
+    "interest_orphan_keys": (interest.orphan_keys, interest.ORPHAN_KEYS_SQL),
+    "interest_record_counts": (interest.record_counts, interest.RECORD_COUNTS_SQL),
+    "interest_detail": (interest.detail, interest.DETAIL_SQL),
+    "interest_before_created": (interest.before_created, interest.BEFORE_CREATED_SQL),
+    "interest_always_present": (interest.always_present, interest.ALWAYS_PRESENT_SQL),
+    "interest_coverage_curve": (interest.coverage_curve, interest.COVERAGE_CURVE_SQL),
+    "interest_rows_removed": (interest.rows_removed, interest.ROWS_REMOVED_SQL),
+    "interest_coverage_contrast": (interest.coverage_contrast, interest.COVERAGE_CONTRAST_SQL),
+    "interest_kept_by_month": (interest.kept_by_month, interest.KEPT_BY_MONTH_SQL),
+    "interest_peak_composition": (interest.peak_composition, interest.PEAK_COMPOSITION_SQL),
+    "interest_best_ranked": (interest.best_ranked, interest.BEST_RANKED_SQL),
+    "interest_volatile": (interest.volatile, interest.VOLATILE_SQL),
+    "interest_volatile_extremes": (interest.volatile_extremes, interest.VOLATILE_EXTREMES_SQL),
+    "interest_monthly_top": (interest.monthly_top, interest.MONTHLY_TOP_SQL),
+    "interest_frequent_top": (interest.frequent_top, interest.FREQUENT_TOP_SQL),
+    "interest_top_mean": (interest.top_mean, interest.TOP_MEAN_SQL),
+    "interest_rolling_peak": (interest.rolling_peak, interest.ROLLING_PEAK_SQL),
 }

@@ -23,11 +23,10 @@ def leaders_with_ties(df: DataFrame, by: Sequence[str] | str, measure: str,
     """Rows whose ``measure`` equals the extreme of their ``by`` group; ties kept."""
     keys = _cols(by)
     pick = F.max if largest else F.min
-    best = df.groupBy(*keys).agg(pick(measure).alias("__best")) if keys else \
-        df.agg(pick(measure).alias("__best"))
-    cond = [df[k].eqNullSafe(best[k]) for k in keys] + [df[measure] == best["__best"]]
     if not keys:
-        best = F.broadcast(best)  # one row
+        return df.where(F.col(measure) == df.agg(pick(measure)).scalar())
+    best = df.groupBy(*keys).agg(pick(measure).alias("__best"))
+    cond = [df[k].eqNullSafe(best[k]) for k in keys] + [df[measure] == best["__best"]]
     return df.join(best, cond, "left_semi")
 
 

@@ -16,7 +16,7 @@ def share_of_total(df: DataFrame, within: Sequence[str], measure: str, out: str,
 
     ``df`` is already aggregated to one row per reported key, so the totals are
     small.  Group totals are joined back on the ``within`` keys; a grand total
-    is a single row and is broadcast.
+    is a scalar subquery.
     """
     within = list(within)
     if within:
@@ -24,7 +24,8 @@ def share_of_total(df: DataFrame, within: Sequence[str], measure: str, out: str,
         joined = df.join(totals, [df[k].eqNullSafe(totals[k]) for k in within], "inner")
         joined = joined.select(df["*"], totals["__total"])
     else:
-        totals = df.agg(F.sum(measure).alias("__total"))
-        joined = df.crossJoin(F.broadcast(totals))
+        # a grand total is an uncorrelated scalar subquery: computed once and
+        # substituted as a value, no join at all
+        joined = df.withColumn("__total", df.agg(F.sum(measure)).scalar())
     return joined.withColumn(out, half_up_ratio(F.col(measure), F.col("__total"), places, 100)) \
         .drop("__total")

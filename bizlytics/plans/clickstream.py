@@ -287,7 +287,8 @@ def campaign_for(day: Column, campaigns=CAMPAIGNS) -> Column:
 def summarize_visits(unique: DataFrame, page_names: DataFrame, campaigns=CAMPAIGNS) -> DataFrame:
     """One row per visit from de-duplicated events."""
     typ = F.col("event_type")
-    named = unique.join(F.broadcast(page_names.select("page_id", "page_name")), "page_id", "left")
+    # the page dimension is small; Spark broadcasts it from its size statistics
+    named = unique.join(page_names.select("page_id", "page_name"), "page_id", "left")
     cart = F.when((typ == CART_ADD) & F.col("page_name").isNotNull(),
                   F.struct("sequence_number", "page_name"))
     per_visit = named.groupBy("visit_id").agg(
@@ -345,9 +346,9 @@ def ingest_frame(raw: DataFrame, page_ids: DataFrame) -> DataFrame:
 
     A row is unusable when its page or event type is missing, the type is not
     1-5, or the page is unknown.  Page ids come from the fixed page dimension
-    and are broadcast.
+    and, being small, are broadcast by Spark's size-checked join selection.
     """
-    known = F.broadcast(page_ids.select(F.col("page_id").alias("__known")).distinct())
+    known = page_ids.select(F.col("page_id").alias("__known")).distinct()
     dedup = raw.dropDuplicates(["visit_id", "sequence_number"])
     flagged = dedup.join(known, dedup["page_id"] == known["__known"], "left")
     usable = (F.col("page_id").isNotNull() & F.col("event_type").isNotNull()

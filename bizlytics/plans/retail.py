@@ -300,12 +300,12 @@ FROM r
 def penetration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of all transactions that bought at least one unit of each product."""
     all_lines = lines(spark, data_dir)
-    total = all_lines.agg(F.count_distinct("txn_id").alias("total_txns"))
+    total = all_lines.agg(F.count_distinct("txn_id")).scalar()
     products = read_table(spark, data_dir, "product_details").select("product_id", "product_name")
     bought = (all_lines.where(F.col("qty") > 0)
               .join(products, F.col("prod_id") == F.col("product_id"))
               .groupBy("product_name").agg(F.count_distinct("txn_id").alias("product_txns")))
-    return (bought.crossJoin(F.broadcast(total))  # one row
+    return (bought.withColumn("total_txns", total)
             .withColumn("penetration_percentage",
                         half_up_ratio(F.col("product_txns"), F.col("total_txns"), 2, 100)))
 
