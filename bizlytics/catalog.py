@@ -129,4 +129,5 @@ JOBS = {
     "interest_frequent_top": (interest.frequent_top, interest.FREQUENT_TOP_SQL),
     "interest_top_mean": (interest.top_mean, interest.TOP_MEAN_SQL),
     "interest_rolling_peak": (interest.rolling_peak, interest.ROLLING_PEAK_SQL),
+    "retail_monthly_report": (retail.monthly_report, None),
 }

@@ -284,14 +284,16 @@ def campaign_for(day: Column, campaigns=CAMPAIGNS) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def summarize_visits(unique: DataFrame, page_names: DataFrame, campaigns=CAMPAIGNS) -> DataFrame:
-    """One row per visit from de-duplicated events."""
+def visit_aggregates() -> list[Column]:
+    """Per-visit measures over de-duplicated events carrying ``page_name``.
+
+    Every measure is a mergeable aggregate, so the same list serves the batch
+    job and the streaming job, whose state holds one partial row per visit.
+    """
     typ = F.col("event_type")
-    # the page dimension is small; Spark broadcasts it from its size statistics
-    named = unique.join(page_names.select("page_id", "page_name"), "page_id", "left")
     cart = F.when((typ == CART_ADD) & F.col("page_name").isNotNull(),
                   F.struct("sequence_number", "page_name"))
-    per_visit = named.groupBy("visit_id").agg(
+    return [
         F.max("user_id").alias("user_id"),
         F.min("event_time").alias("visit_start_time"),
         F.count_if(typ == VIEW).alias("page_views"),
@@ -299,16 +301,33 @@ def summarize_visits(unique: DataFrame, page_names: DataFrame, campaigns=CAMPAIG
         F.max((typ == PURCHASE).cast("int")).alias("purchase"),
         F.count_if(typ == IMPRESSION).alias("impression"),
         F.count_if(typ == CLICK).alias("click"),
-        F.array_sort(F.collect_list(cart)).alias("cart"))
+        F.collect_list(cart).alias("cart"),
+    ]
+
+
+def finish_visits(per_visit: DataFrame, campaigns=CAMPAIGNS) -> DataFrame:
+    """Final visit columns: campaign by start date and the ordered cart text."""
+    cart = F.array_sort("cart")
     return per_visit.select(
         "user_id", "visit_id", "visit_start_time", "page_views", "cart_adds",
         F.coalesce(F.col("purchase"), F.lit(0)).cast("int").alias("purchase"),
         campaign_for(F.to_date("visit_start_time"), campaigns).alias("campaign_name"),
         "impression", "click",
-        F.when(F.size("cart") > 0, F.array_join(F.transform("cart", lambda c: c["page_name"]), ", "))
+        F.when(F.size(cart) > 0, F.array_join(F.transform(cart, lambda c: c["page_name"]), ", "))
         .alias("cart_products"))
 
 
+VISIT_COLUMNS = ["user_id", "visit_id", "visit_start_time", "page_views", "cart_adds", "purchase",
+                 "campaign_name", "impression", "click", "cart_products"]
+
+
+def summarize_visits(unique: DataFrame, page_names: DataFrame, campaigns=CAMPAIGNS) -> DataFrame:
+    """One row per visit from de-duplicated events."""
+    # the page dimension is small; Spark broadcasts it from its size statistics
+    named = unique.join(page_names.select("page_id", "page_name"), "page_id", "left")
+    return finish_visits(named.groupBy("visit_id").agg(*visit_aggregates()), campaigns)
+
+
 def visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per visit, written to the shared folder and read back."""
     summary = summarize_visits(unique_events(spark, data_dir), pages(spark, data_dir))

@@ -12,6 +12,8 @@ and every published ratio is rounded once, exactly, half away from zero.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ from bizlytics.operators.percentiles import approx_percentiles, nearest_rank
 from bizlytics.operators.ranking import leaders_with_ties, top_n
 from bizlytics.operators.shares import share_of_total
 from bizlytics.plans.sqltext import half_up_sql
-from bizlytics.sources.tables import read_table
+from bizlytics.session import shared_dir
+from bizlytics.sources.tables import read_table, table_path
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -337,3 +340,76 @@ FROM h a JOIN h b ON a.txn_id = b.txn_id AND a.item < b.item
          JOIN h c ON b.txn_id = c.txn_id AND b.item < c.item
 GROUP BY 1, 2, 3 ORDER BY transactions DESC, 1, 2, 3 LIMIT 1
 """
+
+
+# ------------------------------------------------------------ monthly report
+REPORT_MONTH = dt.date(2021, 1, 1)
+
+
+def report_questions() -> dict:
+    """The retail question set, in report order."""
+    return {
+        "retail_totals": totals,
+        "retail_product_totals": product_totals,
+        "retail_basket_size": basket_size,
+        "retail_basket_quartiles": basket_quartiles,
+        "retail_basket_discount": basket_discount,
+        "retail_member_split": member_split,
+        "retail_member_revenue": member_revenue,
+        "retail_top_products": top_products,
+        "retail_segment_totals": segment_totals,
+        "retail_segment_leaders": segment_leaders,
+        "retail_category_totals": category_totals,
+        "retail_category_leaders": category_leaders,
+        "retail_product_share": product_share,
+        "retail_segment_share": segment_share,
+        "retail_category_share": category_share,
+        "retail_penetration": penetration,
+        "retail_top_triple": top_triple,
+    }
+
+
+def stage_month(spark: SparkSession, data_dir: str, month: dt.date, out_dir: str) -> str:
+    """Write one month of basket lines, and the product dimension, to ``out_dir``
+    in the layout of the raw tables.
+
+    The month is selected on the transaction time, a filter that reaches the
+    Parquet scan; every question of the report then reads this small staged
+    copy instead of the full history, and the staged files cut the lineage.
+    """
+    start = dt.datetime(month.year, month.month, 1)
+    end = dt.datetime(month.year + month.month // 12, month.month % 12 + 1, 1)
+    month_lines = read_table(spark, data_dir, "basket_lines").where(
+        (F.col("start_txn_time") >= F.lit(start)) & (F.col("start_txn_time") < F.lit(end)))
+    month_lines.write.mode("overwrite").parquet(table_path(out_dir, "basket_lines"))
+    read_table(spark, data_dir, "product_details").write.mode("overwrite") \
+        .parquet(table_path(out_dir, "product_details"))
+    return out_dir
+
+
+def monthly_report(spark: SparkSession, data_dir: str, month: dt.date = REPORT_MONTH,
+                   questions: dict | None = None) -> DataFrame:
+    """Every retail question for one month, as one long labelled table.
+
+    Output: report_month, question, and answer – one JSON object per result
+    row, so results of different shapes share one table that a scheduler can
+    append to (for example partitioned by report_month).
+    """
+    staged = stage_month(spark, data_dir, month, shared_dir(spark, f"retail_report_{month:%Y%m}"))
+    parts = []
+    for name, job in (questions or report_questions()).items():
+        result = job(spark, staged)
+        parts.append(result.select(F.lit(month).alias("report_month"), F.lit(name).alias("question"),
+                                   F.to_json(F.struct(*result.columns)).alias("answer")))
+    report = parts[0]
+    for part in parts[1:]:
+        report = report.unionByName(part)
+    return report
+
+
+def write_monthly_report(spark: SparkSession, data_dir: str, month: dt.date, out_path: str) -> str:
+    """Replace one month's partition of the report table at ``out_path``."""
+    report = monthly_report(spark, data_dir, month)
+    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("report_month").parquet(out_path))
+    return out_path

@@ -1,0 +1,5 @@
+"""Structured Streaming jobs that keep derived tables current."""
+
+from bizlytics.streaming.visit_stream import read_visit_table, start_visit_stream, visit_updates
+
+__all__ = ["read_visit_table", "start_visit_stream", "visit_updates"]
