@@ -130,4 +130,5 @@ JOBS = {
     "interest_top_mean": (interest.top_mean, interest.TOP_MEAN_SQL),
     "interest_rolling_peak": (interest.rolling_peak, interest.ROLLING_PEAK_SQL),
     "retail_monthly_report": (retail.monthly_report, None),
+    "clickstream_campaign_impact": (clickstream.campaign_impact, clickstream.CAMPAIGN_IMPACT_SQL),
 }

@@ -402,3 +402,30 @@ SELECT visit_id, cookie_id, user_id, page_id, event_type, sequence_number, event
        CAST(event_time AS DATE) AS event_date
 FROM ev WHERE event_type BETWEEN 1 AND 5 AND page_id IN (SELECT page_id FROM page_hierarchy)
 """
+
+
+# ---------------------------------------------------------- campaign impact
+def campaign_impact(spark: SparkSession, data_dir: str, campaigns=CAMPAIGNS) -> DataFrame:
+    """How visits behave by campaign and by whether they saw an ad impression.
+
+    Built on the visit summary: per campaign (NULL for visits outside every
+    campaign) and impression flag, the number of visits, the share that
+    purchased, and the mean page views and cart adds per visit, each rounded
+    half away from zero to 2 places.
+    """
+    visits = summarize_visits(unique_events(spark, data_dir), pages(spark, data_dir), campaigns)
+    return (visits.groupBy("campaign_name", (F.col("impression") > 0).alias("saw_impression"))
+            .agg(F.count("*").alias("visits"),
+                 half_up_ratio(F.sum("purchase"), F.count("*"), 2, 100).alias("purchase_percentage"),
+                 half_up_ratio(F.sum("page_views"), F.count("*"), 2).alias("avg_page_views"),
+                 half_up_ratio(F.sum("cart_adds"), F.count("*"), 2).alias("avg_cart_adds")))
+
+
+CAMPAIGN_IMPACT_SQL = f"""
+WITH s AS ({VISIT_SUMMARY_SQL})
+SELECT campaign_name, impression > 0 AS saw_impression, count(*) AS visits,
+       {half_up_sql('sum(purchase)', 'count(*)', 2, 100)} AS purchase_percentage,
+       {half_up_sql('sum(page_views)', 'count(*)', 2)} AS avg_page_views,
+       {half_up_sql('sum(cart_adds)', 'count(*)', 2)} AS avg_cart_adds
+FROM s GROUP BY 1, 2
+"""
