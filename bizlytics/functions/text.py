@@ -24,20 +24,20 @@ def clean_missing(value) -> Column:
 
 
 def leading_decimal_text(value) -> Column:
-    """The leading decimal number of a measure such as '13.4 km' as text.
+    """The leading decimal number of a measure such as '13.4 km', as text.
 
-    White space is ignored; an empty match becomes NULL.
+    Leading white space is skipped and the unit text ignored; no number
+    (including every missing spelling) gives NULL.  One anchored regex per
+    value, so the parse stays cheap inside generated code.
     """
-    col = F.regexp_replace(as_column(value), r"\s+", "")
-    found = F.regexp_extract(col, r"^([0-9]+(\.[0-9]+)?)", 1)
-    return F.when(found == "", F.lit(None).cast("string")).otherwise(found)
+    found = F.regexp_extract(as_column(value), r"^\s*([0-9]+(\.[0-9]+)?)", 1)
+    return F.nullif(found, F.lit(""))
 
 
 def leading_integer_text(value) -> Column:
-    """The leading whole number of a measure such as '32 minutes' as text."""
-    col = F.regexp_replace(as_column(value), r"\s+", "")
-    found = F.regexp_extract(col, r"^([0-9]+)", 1)
-    return F.when(found == "", F.lit(None).cast("string")).otherwise(found)
+    """The leading whole number of a measure such as '32 minutes', as text."""
+    found = F.regexp_extract(as_column(value), r"^\s*([0-9]+)", 1)
+    return F.nullif(found, F.lit(""))
 
 
 def id_list_pieces(value) -> Column:

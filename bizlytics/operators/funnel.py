@@ -11,11 +11,14 @@ VIEW, CART_ADD, PURCHASE, IMPRESSION, CLICK = 1, 2, 3, 4, 5
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per (visit_id, sequence_number); repeated deliveries collapse.
 
-    The events are hash-partitioned by visit first.  That partitioning also
-    satisfies the de-duplication on (visit, sequence), so it adds no second
-    shuffle, and it is the layout that every per-visit step afterwards needs.
+    Rows equal in (visit_id, sequence_number) are exact copies, so a distinct
+    over the row removes them with a hash aggregate (de-duplicating on the two
+    keys would carry the text columns through ``first()``, which needs a sort).
+    The events are hash-partitioned by visit first; that partitioning also
+    satisfies the distinct, so it adds no second shuffle, and it is the layout
+    every per-visit step afterwards needs.
     """
-    return events.repartition("visit_id").dropDuplicates(["visit_id", "sequence_number"])
+    return events.repartition("visit_id").distinct()
 
 
 def with_visit_purchase(events: DataFrame) -> DataFrame:

@@ -368,7 +368,7 @@ def ingest_frame(raw: DataFrame, page_ids: DataFrame) -> DataFrame:
     and, being small, are broadcast by Spark's size-checked join selection.
     """
     known = page_ids.select(F.col("page_id").alias("__known")).distinct()
-    dedup = raw.dropDuplicates(["visit_id", "sequence_number"])
+    dedup = raw.distinct()  # rows equal in (visit_id, sequence_number) are copies
     flagged = dedup.join(known, dedup["page_id"] == known["__known"], "left")
     usable = (F.col("page_id").isNotNull() & F.col("event_type").isNotNull()
               & F.col("event_type").between(1, 5) & F.col("__known").isNotNull())

@@ -69,9 +69,15 @@ def _sorted_names(ids: Column) -> Column:
 
 
 def parse_pickup(value: Column | str) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' text to TIMESTAMP_NTZ; NULL when missing or unreadable."""
-    col = clean_missing(value)
-    parts = [F.regexp_extract(col, PICKUP_PATTERN, i).try_cast("int") for i in range(1, 7)]
+    """'yyyy-MM-dd HH:mm:ss' text to TIMESTAMP_NTZ; NULL when missing or unreadable.
+
+    The layout is fixed-width, so after one pattern check the fields are cut
+    by position; impossible dates give NULL, and no session time zone is
+    involved.
+    """
+    col = F.col(value) if isinstance(value, str) else value
+    parts = [F.substring(col, start, length).try_cast("int")
+             for start, length in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
     return F.when(col.rlike(PICKUP_PATTERN), F.try_make_timestamp_ntz(*parts))
 
 
@@ -84,14 +90,16 @@ def runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``distance_exact`` keeps the distance as a decimal for exact arithmetic.
     """
-    raw = read_table(spark, data_dir, "runner_orders").dropDuplicates(["order_id"])
-    distance = leading_decimal_text(clean_missing("distance"))
+    # rows equal in order_id are exact copies: a plain distinct (hash aggregate
+    # on the row) collapses them without the sort that first() of text needs
+    raw = read_table(spark, data_dir, "runner_orders").distinct()
+    distance = leading_decimal_text("distance")
     return raw.select(
         "order_id", "runner_id",
         parse_pickup("pickup_time").alias("pickup_time"),
         distance.try_cast(f"decimal(20,{DISTANCE_SCALE})").alias("distance_exact"),
         distance.try_cast("double").alias("distance"),
-        leading_integer_text(clean_missing("duration")).try_cast("int").alias("duration"),
+        leading_integer_text("duration").try_cast("int").alias("duration"),
         clean_missing("cancellation").alias("cancellation"))
 
 
@@ -111,10 +119,10 @@ runs AS (
          CASE WHEN {missing_sql('pickup_time')} THEN NULL
               ELSE try_strptime(pickup_time, '%Y-%m-%d %H:%M:%S') END AS pickup_time,
          CASE WHEN {missing_sql('distance')} THEN NULL
-              ELSE TRY_CAST(nullif(regexp_extract(replace(distance, ' ', ''), '^([0-9]+(\\.[0-9]+)?)', 1), '')
+              ELSE TRY_CAST(nullif(regexp_extract(distance, '^\\s*([0-9]+(\\.[0-9]+)?)', 1), '')
                             AS DECIMAL(20,6)) END AS distance,
          CASE WHEN {missing_sql('duration')} THEN NULL
-              ELSE TRY_CAST(nullif(regexp_extract(replace(duration, ' ', ''), '^([0-9]+)', 1), '')
+              ELSE TRY_CAST(nullif(regexp_extract(duration, '^\\s*([0-9]+)', 1), '')
                             AS INTEGER) END AS duration,
          CASE WHEN {missing_sql('cancellation')} THEN NULL ELSE cancellation END AS cancellation
   FROM r0),
@@ -160,10 +168,10 @@ FROM customer_orders
 
 def clean_runs_frame(raw: DataFrame) -> DataFrame:
     """One typed run per order and a flag for rows whose measures can't be read."""
-    dedup = raw.dropDuplicates(["order_id"])
+    dedup = raw.distinct()
     pickup = parse_pickup("pickup_time")
-    distance = leading_decimal_text(clean_missing("distance")).try_cast("double")
-    duration = leading_integer_text(clean_missing("duration")).try_cast("int")
+    distance = leading_decimal_text("distance").try_cast("double")
+    duration = leading_integer_text("duration").try_cast("int")
     readable = ((is_missing("pickup_time") | pickup.isNotNull())
                 & (is_missing("distance") | distance.isNotNull())
                 & (is_missing("duration") | duration.isNotNull()))

@@ -24,10 +24,18 @@ CLEAN, QUARANTINE = "clean", "quarantine"
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    writer = df.write.mode("overwrite")
+    """Replace the table at ``path`` in one committed job.
+
+    A partitioned write is preceded by a rebalance on the partition columns:
+    adaptive execution then sizes the write tasks from the data, merging small
+    partitions and splitting a heavy one (a busy day) into several tasks, so
+    each partition folder gets a few well-sized files instead of one file per
+    input task.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return path
 
 
