@@ -9,28 +9,50 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _range_slices(spark) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def nearest_rank(df: DataFrame, by: Sequence[str], value: str,
-                 percentiles: dict[str, float]) -> DataFrame:
+                 percentiles: dict[str, float], slices: int | None = None) -> DataFrame:
     """Observed value at position ceil(p × n) of each group's ascending order.
 
-    The rows are first reduced to a histogram (group, value, count), combined
-    map-side, so the ordered pass runs over distinct values rather than rows:
-    durations, counts and money totals repeat heavily.  A running count over
-    the histogram then finds, for each p, the first value whose cumulative
-    count reaches ceil(p × n).  ``p`` is applied as an exact decimal.
+    Exact and distributed, with no assumption on how many distinct values
+    there are:
+
+    1. rows are reduced to a histogram (group, value, count), combined
+       map-side, so repeated values cost nothing further;
+    2. the histogram is range-partitioned on (group, value) into ``slices``
+       ordered slices, and each slice's total count is computed;
+    3. the totals of earlier slices of the same group (a tiny table: one row
+       per group and slice) give each slice its starting rank, and a running
+       count inside each slice completes every value's cumulative rank;
+    4. for each p the answer is the smallest value whose cumulative rank
+       reaches ceil(p × n), with ``p`` applied as an exact decimal.
+
+    No step orders more than one slice in a task, so a group holding most of
+    the rows is spread over many slices.
     """
     by = list(by)
+    slices = slices or _range_slices(df.sparkSession)
     hist = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("__c"))
-    w = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    wn = Window.partitionBy(*by)
-    cum = hist.select(*by, value,
-                      F.sum("__c").over(w).alias("__cum"),
-                      F.sum("__c").over(wn).alias("__n"))
+    ranged = hist.repartitionByRange(slices, *by, value).withColumn("__slice", F.spark_partition_id())
+    totals = ranged.groupBy(*by, "__slice").agg(F.sum("__c").alias("__slice_total"))
+    earlier = Window.partitionBy(*by).orderBy("__slice") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = totals.select(*by, "__slice",
+                            (F.sum("__slice_total").over(earlier) - F.col("__slice_total")).alias("__offset"),
+                            F.sum("__slice_total").over(Window.partitionBy(*by)).alias("__n"))
+    within = Window.partitionBy(*by, "__slice").orderBy(value) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = ranged.withColumn("__run", F.sum("__c").over(within))
+    joined = cum.join(offsets, [*by, "__slice"]) if by else cum.join(offsets, "__slice")
+    ranked = joined.select(*by, value, (F.col("__offset") + F.col("__run")).alias("__cum"), "__n")
     aggs = []
     for name, p in percentiles.items():
         target = F.ceil(F.lit(Decimal(str(p))).cast("decimal(10,4)") * F.col("__n"))
         aggs.append(F.min(F.when(F.col("__cum") >= target, F.col(value))).alias(name))
-    return cum.groupBy(*by).agg(*aggs) if by else cum.agg(*aggs)
+    return ranked.groupBy(*by).agg(*aggs) if by else ranked.agg(*aggs)
 
 
 def approx_percentiles(df: DataFrame, by: Sequence[str], value: str,

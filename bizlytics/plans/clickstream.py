@@ -90,15 +90,25 @@ FROM web_events GROUP BY 1
 """
 
 
-def daily_visitors_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct cookies and visits per day (HyperLogLog++ sketches).
+def daily_sketches(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """One HyperLogLog sketch of cookies and one of visits per calendar day.
 
     The sketches merge map-side, so the shuffle carries one small sketch per
-    day and task however many events a day holds.
+    day and task however many events a day holds.  Stored, they can be merged
+    later (``hll_union_agg``) into weekly or monthly distinct counts without
+    touching the events again.  ``lg_k`` = 14 gives about 0.8% standard error;
+    small counts are exact.
     """
     return events(spark, data_dir).groupBy(F.to_date("event_time").alias("event_date")).agg(
-        F.approx_count_distinct("cookie_id", rsd).alias("cookies"),
-        F.approx_count_distinct("visit_id", rsd).alias("visits"))
+        F.hll_sketch_agg("cookie_id", lg_k).alias("cookie_sketch"),
+        F.hll_sketch_agg("visit_id", lg_k).alias("visit_sketch"))
+
+
+def daily_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct cookies and distinct visits per calendar day."""
+    return daily_sketches(spark, data_dir).select(
+        "event_date", F.hll_sketch_estimate("cookie_sketch").alias("cookies"),
+        F.hll_sketch_estimate("visit_sketch").alias("visits"))
 
 
 def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:

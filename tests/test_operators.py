@@ -30,6 +30,24 @@ def test_nearest_rank_is_observed_value_at_ceil_position(spark):
             assert got[g][name] == values[pos - 1], (g, name)
 
 
+def test_nearest_rank_across_range_slices(spark):
+    rng = random.Random(11)
+    # one group holds most rows, values mostly distinct, so every slice is busy
+    rows = [("hot", rng.randint(0, 10**6)) for _ in range(3000)]
+    rows += [("cold", rng.randint(0, 50)) for _ in range(40)] + [("one", 7)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    ps = {"p25": 0.25, "p50": 0.5, "p99": 0.99}
+    for slices in (1, 3, 17):
+        got = {r["g"]: r for r in nearest_rank(df, ["g"], "v", ps, slices=slices).collect()}
+        for g in ("hot", "cold", "one"):
+            values = sorted(v for k, v in rows if k == g)
+            for name, p in ps.items():
+                assert got[g][name] == values[math.ceil(p * len(values)) - 1], (slices, g, name)
+    ungrouped = nearest_rank(df, [], "v", ps, slices=5).first()
+    values = sorted(v for _, v in rows)
+    assert [ungrouped[n] for n in ps] == [values[math.ceil(p * len(values)) - 1] for p in ps.values()]
+
+
 def test_approx_percentiles_stay_within_one_percent_of_rank(spark):
     rng = random.Random(3)
     values = [rng.randint(0, 5000) for _ in range(5000)]
