@@ -104,3 +104,14 @@ def test_text_parsers(spark):
     assert [r["ok"] for r in got] == [True, True, True, True, True, False]
     assert [r["km"] for r in got] == ["13.4", "20", None, "7", None, None]
     assert [r["min"] for r in got] == ["32", "15", None, "25", None, "40"]
+
+
+def test_tables_are_reachable_from_sql(spark):
+    from bizlytics.sources.catalog import register_database, register_views
+    from conftest import data_dir
+    folder = data_dir("sf0.001")
+    register_views(spark, folder, ["basket_lines", "product_details"])
+    joined = spark.sql("SELECT count(*) FROM basket_lines b JOIN product_details p ON b.prod_id = p.product_id")
+    assert joined.first()[0] > 0
+    register_database(spark, folder, "shop_raw", ["product_details"])
+    assert spark.sql("SELECT count(*) FROM shop_raw.product_details").first()[0] == 12
