@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 VIEW, CART_ADD, PURCHASE, IMPRESSION, CLICK = 1, 2, 3, 4, 5
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
+EVENT_KEY = ("visit_id", "sequence_number")
+
+
+def distinct_events(events: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per (visit_id, sequence_number); repeated deliveries collapse.
 
     Rows equal in (visit_id, sequence_number) are exact copies, so a distinct
-    over the row removes them with a hash aggregate (de-duplicating on the two
-    keys would carry the text columns through ``first()``, which needs a sort).
+    over the key and the ``columns`` a question needs removes them with a hash
+    aggregate and shuffles only those columns (de-duplicating on the key alone
+    would carry the other columns through ``first()``, which needs a sort).
     The events are hash-partitioned by visit first; that partitioning also
     satisfies the distinct, so it adds no second shuffle, and it is the layout
     every per-visit step afterwards needs.
     """
+    if columns is not None:
+        events = events.select(*EVENT_KEY, *[c for c in columns if c not in EVENT_KEY])
     return events.repartition("visit_id").distinct()
 
 
@@ -38,7 +46,8 @@ def product_funnel(events: DataFrame, pages: DataFrame) -> DataFrame:
     Every product of ``pages`` gets a row, zeros included.  Events are reduced
     to (page, counts) before meeting the page dimension, so the join is tiny.
     """
-    relevant = distinct_events(events.where(F.col("event_type").isin(VIEW, CART_ADD, PURCHASE)))
+    relevant = distinct_events(events.where(F.col("event_type").isin(VIEW, CART_ADD, PURCHASE)),
+                               ["page_id", "event_type"])
     flagged = with_visit_purchase(relevant)
     is_cart = F.col("event_type") == CART_ADD
     per_page = flagged.groupBy("page_id").agg(

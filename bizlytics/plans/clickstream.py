@@ -52,8 +52,12 @@ def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "page_hierarchy")
 
 
-def unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_events(events(spark, data_dir))
+def unique_events(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """Events with repeated deliveries collapsed, keeping ``columns`` (all if None)."""
+    return distinct_events(events(spark, data_dir), columns)
+
+
+VISIT_INPUT = ["user_id", "event_time", "page_id", "event_type"]
 
 
 UNIQUE_CTE = """
@@ -114,7 +118,7 @@ def daily_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per type with the type's name, repeats counted once."""
     names = F.create_map(*[x for k, v in EVENT_NAMES.items() for x in (F.lit(k), F.lit(v))])
-    counted = (unique_events(spark, data_dir).where(F.col("event_type").isin(*EVENT_NAMES))
+    counted = (unique_events(spark, data_dir, ["event_type"]).where(F.col("event_type").isin(*EVENT_NAMES))
                .groupBy("event_type").agg(F.count("*").alias("number_of_events")))
     return counted.select("event_type", F.try_element_at(names, F.col("event_type")).alias("event_name"),
                           "number_of_events")
@@ -157,7 +161,7 @@ FROM v
 # ------------------------------------------------------------------- pages
 def top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three pages with the most page views."""
-    views = (unique_events(spark, data_dir).where(F.col("event_type") == VIEW)
+    views = (unique_events(spark, data_dir, ["page_id", "event_type"]).where(F.col("event_type") == VIEW)
              .groupBy("page_id").agg(F.count("*").alias("top_views_count")))
     named = views.join(pages(spark, data_dir).select("page_id", "page_name"), "page_id")
     return top_n(named.select("page_id", "page_name", "top_views_count"),
@@ -172,7 +176,8 @@ WHERE event_type = 1 GROUP BY page_id, page_name ORDER BY top_views_count DESC,
 
 def category_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views and cart adds per product category, zeros included."""
-    per_page = (unique_events(spark, data_dir).where(F.col("event_type").isin(VIEW, CART_ADD))
+    per_page = (unique_events(spark, data_dir, ["page_id", "event_type"])
+                .where(F.col("event_type").isin(VIEW, CART_ADD))
                 .groupBy("page_id").agg(F.count_if(F.col("event_type") == VIEW).alias("v"),
                                         F.count_if(F.col("event_type") == CART_ADD).alias("c")))
     cats = pages(spark, data_dir).where(F.col("product_category").isNotNull())
@@ -340,7 +345,7 @@ def summarize_visits(unique: DataFrame, page_names: DataFrame, campaigns=CAMPAIG
 
 def visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per visit, written to the shared folder and read back."""
-    summary = summarize_visits(unique_events(spark, data_dir), pages(spark, data_dir))
+    summary = summarize_visits(unique_events(spark, data_dir, VISIT_INPUT), pages(spark, data_dir))
     path = shared_dir(spark, "clickstream_visit_summary")
     summary.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -423,7 +428,7 @@ def campaign_impact(spark: SparkSession, data_dir: str, campaigns=CAMPAIGNS) ->
     purchased, and the mean page views and cart adds per visit, each rounded
     half away from zero to 2 places.
     """
-    visits = summarize_visits(unique_events(spark, data_dir), pages(spark, data_dir), campaigns)
+    visits = summarize_visits(unique_events(spark, data_dir, VISIT_INPUT), pages(spark, data_dir), campaigns)
     return (visits.groupBy("campaign_name", (F.col("impression") > 0).alias("saw_impression"))
             .agg(F.count("*").alias("visits"),
                  half_up_ratio(F.sum("purchase"), F.count("*"), 2, 100).alias("purchase_percentage"),

@@ -16,6 +16,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # streaming state (one row per visit) kept in RocksDB on local disk with
+    # checkpointed changelogs, instead of executor heap
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -42,13 +46,16 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def checkpoint_base(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The setting is read from the session.  Only when it is unset (a local run)
-    is a folder below the working directory chosen and recorded, so that
-    ``DataFrame.checkpoint()`` and staged tables always land in one place
-    that every executor can reach.
+    The setting is read from the session, so that ``DataFrame.checkpoint()``
+    and staged tables land in one place every executor can reach.  Only a
+    local-mode session without the setting gets a folder below the working
+    directory; on a cluster an unset value is an error, never a silent
+    machine-local default.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         base = os.path.abspath("spark-checkpoints")
         spark.conf.set("spark.checkpoint.dir", base)
     if spark.sparkContext.getCheckpointDir() is None:
