@@ -29,21 +29,33 @@ def _combinations(items: Column, k: int) -> Column:
     return F.when(n >= k, level(0, None, [])).otherwise(F.array())
 
 
-def item_sets(df: DataFrame, basket: str, item: str, k: int) -> DataFrame:
-    """One row per (basket, k-set of distinct items) held by the basket.
+def basket_contents(df: DataFrame, basket: str, item: str) -> DataFrame:
+    """Distinct basket contents and how many baskets hold exactly that content.
 
-    Items are first reduced to a sorted distinct set per basket (map-side
-    combined), so the combinations are generated per basket, never by joining
-    the line table to itself.  The set size is bounded by the number of
-    distinct items a basket can hold.
+    Each basket is reduced to its sorted set of distinct items, then identical
+    contents are counted together.  Both steps combine map-side; the second
+    makes everything after it independent of the number of baskets.
     """
     sets = df.groupBy(basket).agg(F.array_sort(F.collect_set(item)).alias("__items"))
-    return sets.select(basket, F.explode(_combinations(F.col("__items"), k)).alias("__set"))
+    return sets.groupBy("__items").agg(F.count("*").alias("__baskets"))
+
+
+def item_sets(df: DataFrame, basket: str, item: str, k: int) -> DataFrame:
+    """Every k-set of distinct items with the number of baskets holding it.
+
+    The k-sets are generated once per distinct basket content, weighted by how
+    many baskets share it, never by joining the line table to itself or by
+    expanding every basket.  A content of n items yields C(n, k) sets, and n is
+    bounded by the product catalogue.
+    """
+    contents = basket_contents(df, basket, item)
+    weighted = contents.select(F.explode(_combinations(F.col("__items"), k)).alias("__set"), "__baskets")
+    return weighted.groupBy("__set").agg(F.sum("__baskets").alias("__count"))
 
 
 def top_item_set(df: DataFrame, basket: str, item: str, k: int, names: Sequence[str],
                  count_name: str) -> DataFrame:
     """The k-set held by the most baskets; ties go to the smallest set."""
-    counted = item_sets(df, basket, item, k).groupBy("__set").agg(F.count("*").alias(count_name))
+    counted = item_sets(df, basket, item, k).withColumnRenamed("__count", count_name)
     best = counted.orderBy(F.desc(count_name), *[F.col("__set")[i] for i in range(k)]).limit(1)
     return best.select(*[F.col("__set")[i].alias(name) for i, name in enumerate(names)], count_name)

@@ -59,6 +59,7 @@ PAGES = [(1, "Landing", None, None), (3, "Sencha Leaf", "Green", 1), (4, "Gyokur
 
 
 def test_visit_stream_matches_batch_summary_across_a_restart(spark):
+    # made-up visits: a repeated delivery in a later file and events 70 hours late
     root = _scratch()
     base = T(2020, 2, 15, 10, 0)
     arrivals = [

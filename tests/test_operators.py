@@ -66,10 +66,10 @@ def test_item_sets_match_itertools(spark):
                "t4": ["d", "c", "b", "b"], "t5": []}
     rows = [(t, i) for t, items in baskets.items() for i in items]
     df = spark.createDataFrame(rows, "t string, i string")
-    got = Counter(tuple(r["__set"]) for r in item_sets(df, "t", "i", 3).collect())
+    got = {tuple(r["__set"]): r["__count"] for r in item_sets(df, "t", "i", 3).collect()}
     want = Counter(c for items in baskets.values()
                    for c in itertools.combinations(sorted(set(items)), 3))
-    assert got == want
+    assert got == dict(want)
     best = top_item_set(df, "t", "i", 3, ["x", "y", "z"], "n").collect()
     assert [tuple(best[0])] == [("b", "c", "d", 3)]
 
@@ -94,7 +94,7 @@ def test_running_balance_skips_idle_months_and_goes_negative(spark):
 
 
 def test_text_parsers(spark):
-    # hand-keyed values as they appear on order forms
+    # made-up values in the style of hand-keyed order forms, including unreadable ones
     rows = [("2, 6", "13.4 km", "32 minutes"), ("4,11", "20KM", "15minute"), ("null", "", "null"),
             ("", "7", "25"), (None, None, None), ("3, x", "abc", "40 min")]
     df = spark.createDataFrame(rows, "ids string, dist string, dur string")
