@@ -66,38 +66,49 @@ WITH lines AS (
 """
 
 
-def spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_spend(lines: DataFrame) -> DataFrame:
     """Total list price of everything each customer bought."""
-    return sale_lines(spark, data_dir).groupBy("customer_id").agg(
+    return lines.groupBy("customer_id").agg(
         F.sum("price").cast("long").alias("total_sales"))
 
 
+def spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return total_spend(sale_lines(spark, data_dir))
+
+
 SPEND_SQL = LINES_SQL + """
 SELECT customer_id, CAST(sum(price) AS BIGINT) AS total_sales FROM lines GROUP BY customer_id
 """
 
 
-def visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_visit_days(lines: DataFrame) -> DataFrame:
     """Number of distinct days on which each customer bought something."""
-    return sale_lines(spark, data_dir).groupBy("customer_id").agg(
+    return lines.groupBy("customer_id").agg(
         F.count_distinct("order_date").alias("total_days"))
 
 
+def visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinct_visit_days(sale_lines(spark, data_dir))
+
+
 VISIT_DAYS_SQL = LINES_SQL + """
 SELECT customer_id, count(DISTINCT order_date) AS total_days FROM lines GROUP BY customer_id
 """
 
 
-def first_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_day_items(lines: DataFrame) -> DataFrame:
     """Every line each customer bought on their first purchase date."""
-    sales = sale_lines(spark, data_dir)
-    first = sales.groupBy(F.col("customer_id").alias("first_customer")).agg(
+    first = lines.groupBy(F.col("customer_id").alias("first_customer")).agg(
         F.min("order_date").alias("first_date"))
-    return (sales.join(first, F.col("customer_id").eqNullSafe(F.col("first_customer"))
+    return (lines.join(first, F.col("customer_id").eqNullSafe(F.col("first_customer"))
                        & (F.col("order_date") == F.col("first_date")))
             .select("customer_id", "product_name"))
 
 
+def first_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return first_day_items(sale_lines(spark, data_dir))
+
+
 FIRST_ITEMS_SQL = LINES_SQL + """
 SELECT l.customer_id, product_name FROM lines l
 JOIN (SELECT customer_id, min(order_date) AS d FROM lines GROUP BY customer_id) f
@@ -105,26 +116,34 @@ JOIN (SELECT customer_id, min(order_date) AS d FROM lines GROUP BY customer_id)
 """
 
 
-def top_item(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_purchased_item(lines: DataFrame) -> DataFrame:
     """The most purchased item over all customers; a tie goes to the smaller name."""
-    counts = sale_lines(spark, data_dir).groupBy("product_name").agg(
+    counts = lines.groupBy("product_name").agg(
         F.count("*").alias("most_purchased"))
     return top_n(counts, [F.desc("most_purchased"), F.asc_nulls_last("product_name")], 1)
 
 
+def top_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    return most_purchased_item(sale_lines(spark, data_dir))
+
+
 TOP_ITEM_SQL = LINES_SQL + """
 SELECT product_name, count(*) AS most_purchased FROM lines GROUP BY product_name
 ORDER BY most_purchased DESC, product_name NULLS LAST LIMIT 1
 """
 
 
-def favourites(spark: SparkSession, data_dir: str) -> DataFrame:
+def favourite_items(lines: DataFrame) -> DataFrame:
     """Each customer's most frequently bought item or items, ties kept."""
-    counts = sale_lines(spark, data_dir).groupBy("customer_id", "product_name").agg(
+    counts = lines.groupBy("customer_id", "product_name").agg(
         F.count("*").alias("order_count"))
     return leaders_with_ties(counts, ["customer_id"], "order_count")
 
 
+def favourites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return favourite_items(sale_lines(spark, data_dir))
+
+
 FAVOURITES_SQL = LINES_SQL + """
 , c AS (SELECT customer_id, product_name, count(*) AS order_count FROM lines
         GROUP BY customer_id, product_name)
@@ -133,15 +152,19 @@ QUALIFY order_count = max(order_count) OVER (PARTITION BY customer_id)
 """
 
 
-def first_as_member(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_member_item(lines: DataFrame) -> DataFrame:
     """The first item each member bought on or after joining."""
-    after = sale_lines(spark, data_dir).where(F.col("order_date") >= F.col("join_date"))
+    after = lines.where(F.col("order_date") >= F.col("join_date"))
     first = after.groupBy("customer_id").agg(
         F.min(F.struct("order_date", F.col("product_name").isNull().alias("n"), "product_name"))
         .alias("first"))
     return first.select("customer_id", F.col("first.product_name").alias("product_name"))
 
 
+def first_as_member(spark: SparkSession, data_dir: str) -> DataFrame:
+    return first_member_item(sale_lines(spark, data_dir))
+
+
 FIRST_AS_MEMBER_SQL = LINES_SQL + """
 SELECT customer_id, product_name FROM (
   SELECT customer_id, product_name,
@@ -150,9 +173,9 @@ SELECT customer_id, product_name FROM (
 """
 
 
-def last_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
+def items_before_joining(lines: DataFrame) -> DataFrame:
     """All lines of each member's last purchase date strictly before joining."""
-    before = sale_lines(spark, data_dir).where(F.col("order_date") < F.col("join_date"))
+    before = lines.where(F.col("order_date") < F.col("join_date"))
     last = before.groupBy(F.col("customer_id").alias("last_customer")).agg(
         F.max("order_date").alias("last_date"))
     return (before.join(last, (F.col("customer_id") == F.col("last_customer"))
@@ -160,6 +183,10 @@ def last_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("customer_id", "order_date", "product_name"))
 
 
+def last_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
+    return items_before_joining(sale_lines(spark, data_dir))
+
+
 LAST_BEFORE_JOINING_SQL = LINES_SQL + """
 SELECT customer_id, order_date, product_name FROM (
   SELECT *, max(order_date) OVER (PARTITION BY customer_id) AS last_date
@@ -167,24 +194,31 @@ SELECT customer_id, order_date, product_name FROM (
 """
 
 
-def pre_member_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_before_joining(lines: DataFrame) -> DataFrame:
     """Item count and amount each member spent before joining."""
-    before = sale_lines(spark, data_dir).where(F.col("order_date") < F.col("join_date"))
+    before = lines.where(F.col("order_date") < F.col("join_date"))
     return before.groupBy("customer_id").agg(
         F.count("*").alias("total_items"), F.sum("price").cast("long").alias("amount_spent"))
 
 
+def pre_member_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spend_before_joining(sale_lines(spark, data_dir))
+
+
 PRE_MEMBER_SPEND_SQL = LINES_SQL + """
 SELECT customer_id, count(*) AS total_items, CAST(sum(price) AS BIGINT) AS amount_spent
 FROM lines WHERE order_date < join_date GROUP BY customer_id
 """
 
 
-def points(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_earned(lines: DataFrame) -> DataFrame:
     """Ten points per currency unit, twenty for the bonus product type."""
-    sales = sale_lines(spark, data_dir)
     earned = F.col("price") * F.when(F.coalesce("bonus", F.lit(False)), 20).otherwise(10)
-    return sales.groupBy("customer_id").agg(F.sum(earned).cast("long").alias("total_points"))
+    return lines.groupBy("customer_id").agg(F.sum(earned).cast("long").alias("total_points"))
+
+
+def points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return points_earned(sale_lines(spark, data_dir))
 
 
 POINTS_SQL = LINES_SQL + """
@@ -194,14 +228,18 @@ FROM lines GROUP BY customer_id
 """
 
 
-def promo_points(spark: SparkSession, data_dir: str, cutoff: dt.date = PROMO_CUTOFF) -> DataFrame:
+def promo_points_earned(lines: DataFrame, cutoff: dt.date = PROMO_CUTOFF) -> DataFrame:
     """Points up to ``cutoff``: everything doubles in a member's first week,
     bonus products always double, and doubling never stacks."""
-    sales = sale_lines(spark, data_dir).where(F.col("order_date") <= F.lit(cutoff))
+    counted = lines.where(F.col("order_date") <= F.lit(cutoff))
     first_week = F.col("order_date").between(F.col("join_date"), F.date_add("join_date", 6))
     doubled = F.coalesce(first_week, F.lit(False)) | F.coalesce("bonus", F.lit(False))
     earned = F.col("price") * F.when(doubled, 20).otherwise(10)
-    return sales.groupBy("customer_id").agg(F.sum(earned).cast("long").alias("total_points"))
+    return counted.groupBy("customer_id").agg(F.sum(earned).cast("long").alias("total_points"))
+
+
+def promo_points(spark: SparkSession, data_dir: str, cutoff: dt.date = PROMO_CUTOFF) -> DataFrame:
+    return promo_points_earned(sale_lines(spark, data_dir), cutoff)
 
 
 PROMO_POINTS_SQL = LINES_SQL + f"""
@@ -212,7 +250,7 @@ FROM lines WHERE order_date <= DATE '{PROMO_CUTOFF}' GROUP BY customer_id
 """
 
 
-def member_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def membership_ranking(lines: DataFrame) -> DataFrame:
     """Every line flagged Y/N for membership at the time, with the date rank of
     member lines within the customer (lines of one date share a rank).
 
@@ -220,9 +258,8 @@ def member_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier dates.  The window therefore spans a customer's distinct dates,
     not their lines, and the result is joined back to the lines.
     """
-    sales = sale_lines(spark, data_dir)
     is_y = F.coalesce(F.col("order_date") >= F.col("join_date"), F.lit(False))
-    flagged = sales.withColumn("member", F.when(is_y, "Y").otherwise("N"))
+    flagged = lines.withColumn("member", F.when(is_y, "Y").otherwise("N"))
     per_day = (flagged.where(F.col("member") == "Y")
                .groupBy("customer_id", "order_date").agg(F.count("*").alias("n")))
     earlier = Window.partitionBy("customer_id").orderBy("order_date") \
@@ -234,6 +271,10 @@ def member_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("customer_id", "order_date", "product_name", "price", "member", "ranking")
 
 
+def member_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return membership_ranking(sale_lines(spark, data_dir))
+
+
 MEMBER_RANK_SQL = LINES_SQL + """
 , f AS (SELECT *, CASE WHEN coalesce(order_date >= join_date, false) THEN 'Y' ELSE 'N' END AS member
         FROM lines)
