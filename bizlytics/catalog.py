@@ -131,4 +131,5 @@ JOBS = {
     "interest_rolling_peak": (interest.rolling_peak, interest.ROLLING_PEAK_SQL),
     "retail_monthly_report": (retail.monthly_report, None),
     "clickstream_campaign_impact": (clickstream.campaign_impact, clickstream.CAMPAIGN_IMPACT_SQL),
+    "delivery_recipe_rows": (delivery.recipe_rows, delivery.RECIPE_ROWS_SQL),
 }

@@ -527,3 +527,22 @@ INGREDIENT_USAGE_SQL = (MENU_CTE.replace(
 SELECT topping_id, topping_name, CAST(sum(c) AS BIGINT) AS total_quantity
 FROM cnt LEFT JOIN t USING (topping_id) GROUP BY topping_id, topping_name HAVING sum(c) > 0
 """)
+
+
+def recipe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per recipe component of every pizza that occurs in the orders.
+
+    The distinct pizza ids of the item table (a map-side combined aggregate)
+    are expanded through the recipe map; a pizza without a recipe has no row.
+    """
+    ordered = items(spark, data_dir).select("pizza_id").distinct()
+    exploded = ordered.select("pizza_id", F.explode(_recipe(F.col("pizza_id"))).alias("topping_id"))
+    return exploded.select("pizza_id", "topping_id",
+                           _name_or_digits(TOPPING_NAMES, F.col("topping_id")).alias("topping_name"))
+
+
+RECIPE_ROWS_SQL = MENU_CTE.split("items AS")[0].rstrip().rstrip(",") + """
+SELECT DISTINCT r.pizza_id, r.topping_id, t.topping_name
+FROM rec r JOIN t USING (topping_id)
+WHERE r.pizza_id IN (SELECT pizza_id FROM customer_orders)
+"""
