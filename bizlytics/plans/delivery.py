@@ -442,19 +442,27 @@ def item_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return items(spark, data_dir).select("order_id", label.alias("order_item"))
 
 
-MENU_CTE = (
-    "WITH p(pizza_id, pizza_name) AS (VALUES "
+# the menu as SQL values: pizza names, topping names and recipe components
+MENU_VALUES = (
+    "p(pizza_id, pizza_name) AS (VALUES "
     + ", ".join(f"({k}, '{v}')" for k, v in PIZZA_NAMES.items()) + "),\n"
     + "t(topping_id, topping_name) AS (VALUES "
     + ", ".join(f"({k}, '{v}')" for k, v in TOPPING_NAMES.items()) + "),\n"
     + "rec(pizza_id, topping_id) AS (VALUES "
-    + ", ".join(f"({k}, {i})" for k, v in RECIPES.items() for i in v) + "),\n"
-    + f"""items AS (SELECT row_number() OVER () AS rid, * FROM customer_orders),
+    + ", ".join(f"({k}, {i})" for k, v in RECIPES.items() for i in v) + ")")
+
+
+def _items_cte(source: str) -> str:
+    """Numbered item rows of ``source`` with their exclusion and extra ids."""
+    return f"""items AS (SELECT row_number() OVER () AS rid, * FROM {source}),
 ex AS (SELECT rid, x AS topping_id FROM items,
        LATERAL (SELECT unnest({_ids_sql('exclusions')}) AS x) WHERE x IS NOT NULL),
 xt AS (SELECT rid, x AS topping_id FROM items,
        LATERAL (SELECT unnest({_ids_sql('extras')}) AS x) WHERE x IS NOT NULL)
-""")
+"""
+
+
+MENU_CTE = "WITH " + MENU_VALUES + ",\n" + _items_cte("customer_orders")
 
 ITEM_LABELS_SQL = MENU_CTE + """
 , exn AS (SELECT rid, coalesce(topping_name, CAST(topping_id AS VARCHAR)) AS nm FROM ex LEFT JOIN t USING (topping_id)),
@@ -518,12 +526,10 @@ def ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         "topping_id", _lookup(TOPPING_NAMES, F.col("topping_id")).alias("topping_name"), "total_quantity")
 
 
-INGREDIENT_USAGE_SQL = (MENU_CTE.replace(
-    "items AS (SELECT row_number() OVER () AS rid, * FROM customer_orders)",
-    "items AS (SELECT row_number() OVER () AS rid, * FROM customer_orders "
-    "WHERE order_id IN (SELECT order_id FROM delivered))")
-    .replace("WITH p(pizza_id", RUNS_CTE.strip() + ",\np(pizza_id", 1)
-    + COUNTS_CTE + """
+INGREDIENT_USAGE_SQL = (RUNS_CTE.rstrip() + ",\n" + MENU_VALUES + ",\n"
+                        + _items_cte("(SELECT * FROM customer_orders WHERE order_id IN "
+                                     "(SELECT order_id FROM delivered))")
+                        + COUNTS_CTE + """
 SELECT topping_id, topping_name, CAST(sum(c) AS BIGINT) AS total_quantity
 FROM cnt LEFT JOIN t USING (topping_id) GROUP BY topping_id, topping_name HAVING sum(c) > 0
 """)
@@ -541,7 +547,7 @@ def recipe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                            _name_or_digits(TOPPING_NAMES, F.col("topping_id")).alias("topping_name"))
 
 
-RECIPE_ROWS_SQL = MENU_CTE.split("items AS")[0].rstrip().rstrip(",") + """
+RECIPE_ROWS_SQL = "WITH " + MENU_VALUES + """
 SELECT DISTINCT r.pizza_id, r.topping_id, t.topping_name
 FROM rec r JOIN t USING (topping_id)
 WHERE r.pizza_id IN (SELECT pizza_id FROM customer_orders)
