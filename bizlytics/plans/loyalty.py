@@ -73,6 +73,7 @@ def total_spend(lines: DataFrame) -> DataFrame:
 
 
 def spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``total_spend`` over the sale lines of ``data_dir``."""
     return total_spend(sale_lines(spark, data_dir))
 
 
@@ -88,6 +89,7 @@ def distinct_visit_days(lines: DataFrame) -> DataFrame:
 
 
 def visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``distinct_visit_days`` over the sale lines of ``data_dir``."""
     return distinct_visit_days(sale_lines(spark, data_dir))
 
 
@@ -106,6 +108,7 @@ def first_day_items(lines: DataFrame) -> DataFrame:
 
 
 def first_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``first_day_items`` over the sale lines of ``data_dir``."""
     return first_day_items(sale_lines(spark, data_dir))
 
 
@@ -124,6 +127,7 @@ def most_purchased_item(lines: DataFrame) -> DataFrame:
 
 
 def top_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``most_purchased_item`` over the sale lines of ``data_dir``."""
     return most_purchased_item(sale_lines(spark, data_dir))
 
 
@@ -141,6 +145,7 @@ def favourite_items(lines: DataFrame) -> DataFrame:
 
 
 def favourites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``favourite_items`` over the sale lines of ``data_dir``."""
     return favourite_items(sale_lines(spark, data_dir))
 
 
@@ -162,6 +167,7 @@ def first_member_item(lines: DataFrame) -> DataFrame:
 
 
 def first_as_member(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``first_member_item`` over the sale lines of ``data_dir``."""
     return first_member_item(sale_lines(spark, data_dir))
 
 
@@ -184,6 +190,7 @@ def items_before_joining(lines: DataFrame) -> DataFrame:
 
 
 def last_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``items_before_joining`` over the sale lines of ``data_dir``."""
     return items_before_joining(sale_lines(spark, data_dir))
 
 
@@ -202,6 +209,7 @@ def spend_before_joining(lines: DataFrame) -> DataFrame:
 
 
 def pre_member_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``spend_before_joining`` over the sale lines of ``data_dir``."""
     return spend_before_joining(sale_lines(spark, data_dir))
 
 
@@ -218,6 +226,7 @@ def points_earned(lines: DataFrame) -> DataFrame:
 
 
 def points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``points_earned`` over the sale lines of ``data_dir``."""
     return points_earned(sale_lines(spark, data_dir))
 
 
@@ -239,6 +248,7 @@ def promo_points_earned(lines: DataFrame, cutoff: dt.date = PROMO_CUTOFF) -> Dat
 
 
 def promo_points(spark: SparkSession, data_dir: str, cutoff: dt.date = PROMO_CUTOFF) -> DataFrame:
+    """``promo_points_earned`` over the sale lines of ``data_dir``."""
     return promo_points_earned(sale_lines(spark, data_dir), cutoff)
 
 
@@ -272,6 +282,7 @@ def membership_ranking(lines: DataFrame) -> DataFrame:
 
 
 def member_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``membership_ranking`` over the sale lines of ``data_dir``."""
     return membership_ranking(sale_lines(spark, data_dir))
 
 
