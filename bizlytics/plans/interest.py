@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from bizlytics.functions.calendar import parse_month_year
 from bizlytics.functions.numeric import half_up_decimal_ratio, half_up_ratio
+from bizlytics.operators import quality
 from bizlytics.operators.ranking import leaders_with_ties, top_n, top_n_per_group
 from bizlytics.plans.sqltext import half_up_sql
 from bizlytics.session import shared_dir
@@ -103,8 +104,7 @@ FROM interest_metrics GROUP BY 1
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL count of every panel column in one pass."""
-    raw = raw_metrics(spark, data_dir)
-    return raw.agg(*[F.count_if(F.col(c).isNull()).alias(f"{c}_nulls") for c in PANEL_COLUMNS])
+    return quality.null_profile(raw_metrics(spark, data_dir), PANEL_COLUMNS)
 
 
 NULL_PROFILE_SQL = "SELECT " + ", ".join(
@@ -130,12 +130,8 @@ FROM interest_metrics
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct panel ids missing from the map, and map ids missing from the panel."""
-    ids = panel(spark, data_dir).select("interest_id").distinct()
-    mapped = interest_map(spark, data_dir).select(F.col("id").alias("interest_id")).distinct()
-    both = ids.withColumn("in_panel", F.lit(True)).join(
-        mapped.withColumn("in_map", F.lit(True)), "interest_id", "full_outer")
-    return both.agg(F.count_if(F.col("in_map").isNull()).alias("metrics_not_in_map"),
-                    F.count_if(F.col("in_panel").isNull()).alias("map_not_in_metrics"))
+    return quality.orphan_keys(panel(spark, data_dir), "interest_id", interest_map(spark, data_dir), "id",
+                               "metrics_not_in_map", "map_not_in_metrics")
 
 
 ORPHAN_KEYS_SQL = PANEL_CTE + """

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from bizlytics.functions.calendar import month_name
 from bizlytics.functions.numeric import half_up_ratio
+from bizlytics.operators.periods import bucket_counts
 from bizlytics.operators.shares import share_of_total
 from bizlytics.operators.timeline import first_time_between, state_as_of, with_next, with_position
 from bizlytics.plans.sqltext import half_up_sql
@@ -222,12 +223,8 @@ SELECT {half_up_sql('sum(days)', 'count(*)', 0)} AS avg_days_to_annual FROM d
 
 def upgrade_histogram(spark: SparkSession, data_dir: str, width: int = 30) -> DataFrame:
     """Customers by half-open 30-day bucket of days from trial to annual plan."""
-    bucket = F.floor(F.col("days") / width).cast("long")
-    counted = _days_to_annual(spark, data_dir).groupBy(bucket.alias("bucket")).agg(
-        F.count("*").alias("customer_count"))
-    label = F.concat((F.col("bucket") * width).cast("string"), F.lit("-"),
-                     (F.col("bucket") * width + width).cast("string"), F.lit(" days"))
-    return counted.select(label.alias("day_range"), "customer_count")
+    counted = bucket_counts(_days_to_annual(spark, data_dir), "days", width, " days")
+    return counted.select(F.col("bucket").alias("day_range"), F.col("rows").alias("customer_count"))
 
 
 UPGRADE_HISTOGRAM_SQL = DAYS_TO_ANNUAL_CTE + """

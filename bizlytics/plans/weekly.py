@@ -19,6 +19,7 @@ from bizlytics.functions.calendar import iso_week, parse_day_month_year, weekday
 from bizlytics.functions.numeric import half_up_ratio
 from bizlytics.functions.text import is_missing
 from bizlytics.operators.compare import before_after
+from bizlytics.operators.periods import missing_periods
 from bizlytics.operators.shares import share_of_total
 from bizlytics.plans.sqltext import half_up_sql, missing_sql
 from bizlytics.session import shared_dir
@@ -107,9 +108,7 @@ WEEKDAYS_SQL = CLEAN_CTE + "SELECT DISTINCT dayname(week_date) AS weekday FROM c
 
 def missing_weeks(spark: SparkSession, data_dir: str, last_week: int = LAST_WEEK) -> DataFrame:
     """Week numbers 1..last_week that occur in no year."""
-    seen = clean_sales(spark, data_dir).select("week_number").distinct()
-    spine = spark.range(1, last_week + 1).select(F.col("id").cast("int").alias("week_number"))
-    return spine.join(seen, "week_number", "left_anti")
+    return missing_periods(spark, clean_sales(spark, data_dir), "week_number", 1, last_week)
 
 
 MISSING_WEEKS_SQL = CLEAN_CTE + f"""

@@ -115,3 +115,19 @@ def test_tables_are_reachable_from_sql(spark):
     assert joined.first()[0] > 0
     register_database(spark, folder, "shop_raw", ["product_details"])
     assert spark.sql("SELECT count(*) FROM shop_raw.product_details").first()[0] == 12
+
+
+def test_quality_and_period_operators(spark):
+    from bizlytics.operators.periods import bucket_counts, missing_periods
+    from bizlytics.operators.quality import null_profile, orphan_keys
+    df = spark.createDataFrame([(1, None, "a"), (None, 2.5, None), (3, None, "")],
+                               "k int, x double, s string")
+    assert tuple(null_profile(df, ["k", "x", "s"]).first()) == (1, 2, 1)
+    left = spark.createDataFrame([(1,), (2,), (2,), (None,), (5,)], "id int")
+    right = spark.createDataFrame([(2,), (3,), (4,)], "ref int")
+    assert tuple(orphan_keys(left, "id", right, "ref").first()) == (2, 2)
+    weeks = spark.createDataFrame([(w,) for w in (2, 3, 3, 7)], "w int")
+    assert [r[0] for r in missing_periods(spark, weeks, "w", 1, 8).orderBy("w").collect()] == [1, 4, 5, 6, 8]
+    days = spark.createDataFrame([(d,) for d in (0, 29, 30, 59, 60, 61, None)], "d int")
+    got = {r["bucket"]: r["rows"] for r in bucket_counts(days, "d", 30, " days").collect()}
+    assert got == {"0-30 days": 2, "30-60 days": 2, "60-90 days": 2}
