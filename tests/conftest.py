@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 import os
+import sys
 import tempfile
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 

@@ -110,3 +110,39 @@ def test_ingest_rerun_leaves_each_event_once(spark):
     clean = spark.read.parquet(clean_path)
     assert sorted(r["sequence_number"] for r in clean.collect()) == [1, 2]
     assert spark.read.parquet(quarantine_path).count() == 4
+
+
+def test_streamed_balances_and_plans_equal_the_batch_answers(spark):
+    from bizlytics.plans import subscription as subs
+    from bizlytics.streaming.balances import (
+        read_balances,
+        read_current_plans,
+        start_balance_stream,
+        start_current_plan_stream,
+    )
+    root = _scratch()
+    # made-up ledger batches; the second one reaches back before months already merged
+    batches = [
+        [(1, D(2020, 2, 3), "deposit", 100), (1, D(2020, 3, 9), "purchase", 30), (2, D(2020, 1, 1), "deposit", 5)],
+        [(1, D(2020, 1, 20), "withdrawal", 50), (1, D(2020, 1, 20), "withdrawal", 50),
+         (1, D(2020, 3, 1), "transfer", 999), (2, D(2020, 4, 2), None, 7)],
+    ]
+    source, out, ck = (os.path.join(root, p) for p in ("source", "balances", "checkpoint"))
+    for i, rows in enumerate(batches):
+        _txns(spark, rows).coalesce(1).write.parquet(f"{source}/b{i}")
+        start_balance_stream(spark, f"{source}/*/*.parquet", out, ck).awaitTermination()
+    start_balance_stream(spark, f"{source}/*/*.parquet", out, ck).awaitTermination()
+    got = sorted(tuple(r) for r in read_balances(spark, out).collect())
+    everything = _txns(spark, [r for rows in batches for r in rows])
+    assert got == sorted(tuple(r) for r in ledger.closing_balances(everything).collect())
+    assert (1, 2020, 1, -100) in got and (1, 2020, 3, -30) in got
+
+    plans = [[(7, 1, D(2020, 5, 8)), (8, 0, D(2020, 6, 1))], [(7, 0, D(2020, 5, 1)), (7, 3, D(2020, 4, 1))]]
+    source, out, ck = (os.path.join(root, p) for p in ("plan_source", "plans", "plan_checkpoint"))
+    for i, rows in enumerate(plans):
+        spark.createDataFrame(rows, SCHEMAS["subscriptions"]).coalesce(1).write.parquet(f"{source}/b{i}")
+        start_current_plan_stream(spark, f"{source}/*/*.parquet", out, ck).awaitTermination()
+    got = sorted(tuple(r) for r in read_current_plans(spark, out).collect())
+    assert got == [(7, 1, "basic monthly", D(2020, 5, 8), D(2020, 4, 1)),
+                   (8, 0, "trial", D(2020, 6, 1), D(2020, 6, 1))]
+    assert subs.CURRENT_PLAN_COLUMNS == ["customer_id", "plan_id", "plan_name", "start_date", "first_start_date"]
