@@ -4,6 +4,7 @@
     python -m bizlytics run retail_category_leaders /data/tables
     python -m bizlytics run weekly_platform_share /data/tables --out /data/reports/platform_share
     python -m bizlytics sql retail_totals
+    python -m bizlytics explain retail_penetration /data/tables
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--rows", type=int, default=50, help="rows to print")
     show_sql = sub.add_parser("sql", help="print the reference SQL of a job")
     show_sql.add_argument("name")
+    explain = sub.add_parser("explain", help="print the formatted physical plan of a job")
+    explain.add_argument("name")
+    explain.add_argument("data_dir")
+    explain.add_argument("--master", help="Spark master, e.g. local[8]; omit under spark-submit")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -38,6 +43,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = build_session(master=args.master)
     result = JOBS[args.name][0](spark, args.data_dir)
+    if args.command == "explain":
+        result.explain("formatted")
+        return 0
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
