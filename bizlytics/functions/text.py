@@ -43,12 +43,14 @@ def leading_integer_text(value) -> Column:
 def id_list_pieces(value) -> Column:
     """Split a comma-separated id list into trimmed, non-blank text pieces.
 
-    Missing lists give NULL.  Order and repeats are kept.
+    Missing lists give NULL.  Order and repeats are kept.  Built from
+    ``split`` on a comma with its surrounding white space and
+    ``array_remove`` of blanks, so it stays inside generated code.
     """
     col = as_column(value)
-    pieces = F.transform(F.split(col, ","), lambda p: F.trim(p))
-    kept = F.filter(pieces, lambda p: p != "")
-    return F.when(is_missing(col), F.lit(None)).otherwise(kept)
+    trimmed = F.regexp_replace(col, r"^\s+|\s+$", "")
+    pieces = F.array_remove(F.split(trimmed, r"\s*,\s*"), "")
+    return F.when(is_missing(col), F.lit(None)).otherwise(pieces)
 
 
 def parse_id_list(value) -> Column:
@@ -57,16 +59,15 @@ def parse_id_list(value) -> Column:
     A piece that is not an integer becomes a NULL element, which the caller
     uses to quarantine the row (see ``id_list_is_valid``).
     """
-    return F.transform(id_list_pieces(value), lambda p: p.try_cast("int"))
+    return id_list_pieces(value).try_cast("array<int>")
 
 
 def id_list_is_valid(value) -> Column:
     """True when every piece of the list parses as an integer (or it is missing)."""
     parsed = parse_id_list(value)
-    return F.coalesce(F.forall(parsed, lambda x: x.isNotNull()), F.lit(True))
+    return F.coalesce(F.size(F.array_compact(parsed)) == F.size(parsed), F.lit(True))
 
 
 def safe_id_list(value) -> Column:
     """Parsed ids with unparseable pieces dropped; an empty array when missing."""
-    return F.coalesce(F.filter(parse_id_list(value), lambda x: x.isNotNull()),
-                      F.array().cast("array<int>"))
+    return F.coalesce(F.array_compact(parse_id_list(value)), F.array().cast("array<int>"))

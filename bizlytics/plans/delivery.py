@@ -518,10 +518,17 @@ FROM items LEFT JOIN p USING (pizza_id) LEFT JOIN ls USING (rid)
 
 
 def ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total quantity of each ingredient over all delivered items."""
-    used = delivered_items(spark, data_dir).select(F.explode(_topping_counts()).alias("p"))
-    totals = used.groupBy(F.col("p.topping_id").alias("topping_id")).agg(
-        F.sum("p.n").cast("long").alias("total_quantity"))
+    """Total quantity of each ingredient over all delivered items.
+
+    Recipe ids are distinct, so the recipe less the exclusions is a set
+    difference; appending the extras (repeats kept) gives one element per
+    ingredient use, which is exploded and counted with a map-side combined
+    aggregate.  No per-row lambda is needed.
+    """
+    uses = F.concat(F.array_except(_recipe(F.col("pizza_id")), safe_id_list("exclusions")),
+                    safe_id_list("extras"))
+    used = delivered_items(spark, data_dir).select(F.explode(uses).alias("topping_id"))
+    totals = used.groupBy("topping_id").agg(F.count("*").alias("total_quantity"))
     return totals.where(F.col("total_quantity") > 0).select(
         "topping_id", _lookup(TOPPING_NAMES, F.col("topping_id")).alias("topping_name"), "total_quantity")
 
