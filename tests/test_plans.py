@@ -87,3 +87,30 @@ def test_approximate_jobs_stay_within_their_bounds(spark):
     for name, p in retail.QUARTILES.items():
         ranks = [i + 1 for i, v in enumerate(revenue) if v == got[name]]
         assert ranks and min(abs(r - math.ceil(p * len(revenue))) for r in ranks) <= 0.01 * len(revenue)
+
+
+def _scan_details(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_filters_and_projections_reach_the_scan(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from bizlytics.plans import retail
+    from bizlytics.sources.tables import read_table
+    folder = data_dir("sf0.001")
+    plan = _scan_details(retail.penetration(spark, folder))
+    assert "GreaterThan(qty,0)" in plan
+    assert "ReadSchema: struct<prod_id:string,qty:int,txn_id:string>" in plan
+    start = dt.datetime(2021, 2, 1)
+    month = read_table(spark, folder, "basket_lines").where(F.col("start_txn_time") >= F.lit(start))
+    assert "GreaterThanOrEqual(start_txn_time" in _scan_details(month)
+
+
+def test_repeated_events_collapse_on_the_needed_columns_only(spark):
+    from bizlytics.plans import clickstream
+    plan = _scan_details(clickstream.top_pages(spark, data_dir("sf0.001")))
+    assert "ReadSchema: struct<visit_id:string,page_id:int,event_type:int,sequence_number:int>" in plan
+    assert "cookie_id" not in plan
