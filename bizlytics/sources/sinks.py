@@ -6,17 +6,17 @@
   the input, as two partitions of one dataset.
 * ``VersionedTable`` keeps a keyed table current under batch merges without a
   table format: every merge writes a complete new version next to the old one
-  and the newest version that finished its commit (``_SUCCESS``) is current.
-  The batch id is part of the version name, so replaying a batch is a no-op.
+  and records it in a commit log with its batch id, so replaying a batch is a
+  no-op and readers see only complete versions.
 * ``append_batch`` / ``read_latest_versions`` form an idempotent change log:
   each batch overwrites its own folder, and readers keep the latest row per key.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,60 +50,48 @@ def write_with_quarantine(df: DataFrame, accepted: str, path: str,
     return f"{path}/status={CLEAN}", f"{path}/status={QUARANTINE}"
 
 
-# --------------------------------------------------------------- file system
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
 # ----------------------------------------------------------- versioned table
-_VERSION = re.compile(r"^v=(\d{8})_b=(.+)$")
-
-
 class VersionedTable:
-    """A keyed table merged batch by batch, one complete version per merge."""
+    """A keyed table merged batch by batch, one complete version per merge.
+
+    Versions are folders ``v=<n>`` below ``path``; a small commit log
+    (``_commits``, one appended row per merge: version and batch id) says
+    which versions are complete.  A version is written before its log row,
+    so a merge stopped half way leaves an uncommitted folder that the next
+    merge overwrites, and readers only ever see committed versions.  One
+    writer at a time is assumed.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.log = f"{self.path}/_commits"
 
-    def _committed(self) -> list[tuple[int, str, str]]:
-        out = []
-        for name in list_dirs(self.spark, self.path):
-            m = _VERSION.match(name)
-            if m and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append((int(m.group(1)), m.group(2), name))
-        return sorted(out)
+    def _committed(self) -> list[tuple[int, str]]:
+        try:
+            rows = self.spark.read.schema("version int, batch_id string").parquet(self.log).collect()
+        except AnalysisException:
+            return []
+        return sorted((r["version"], r["batch_id"]) for r in rows)
 
     def merged_batches(self) -> set[str]:
-        return {batch for _, batch, _ in self._committed()}
+        return {batch for _, batch in self._committed()}
 
     def current(self, schema=None) -> DataFrame | None:
         committed = self._committed()
         if not committed:
             return None
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(f"{self.path}/{committed[-1][2]}")
+        return reader.parquet(f"{self.path}/v={committed[-1][0]:08d}")
 
     def commit(self, df: DataFrame, batch_id: str) -> str:
-        """Write ``df`` as the next version, tagged with ``batch_id``."""
+        """Write ``df`` as the next version, then record it with ``batch_id``."""
         committed = self._committed()
         version = committed[-1][0] + 1 if committed else 1
-        target = f"{self.path}/v={version:08d}_b={batch_id}"
+        target = f"{self.path}/v={version:08d}"
         df.write.mode("overwrite").parquet(target)
+        entry = self.spark.createDataFrame([(version, batch_id)], "version int, batch_id string")
+        entry.coalesce(1).write.mode("append").parquet(self.log)
         return target
 
 
