@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 CLEAN, QUARANTINE = "clean", "quarantine"
@@ -103,9 +103,13 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_latest_versions(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
-    """The newest row per key across all batches of a change log."""
+    """The newest row per key across all batches of a change log.
+
+    A row-number filter per key, which Spark turns into a per-task group
+    limit before the shuffle, so only one row per key and task moves.
+    """
     log = spark.read.parquet(path)
     values = [c for c in log.columns if c not in (*key, "batch_id")]
-    latest = log.groupBy(*key).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("__row"))
-    return latest.select(*key, *[F.col("__row")[c].alias(c) for c in values])
+    newest = Window.partitionBy(*key).orderBy(F.desc("batch_id"))
+    ranked = log.withColumn("__n", F.row_number().over(newest))
+    return ranked.where(F.col("__n") == 1).select(*key, *values)
