@@ -2,7 +2,9 @@
 
 Each entry maps a question's name to its job ``(spark, data_dir) -> DataFrame``
 and, where one exists, the DuckDB statement that states the same result over
-the raw tables registered as views under their own names.
+the raw tables registered as views under their own names.  Incremental jobs
+(batch merges, streams) take their input as batches or a source folder and
+are used through ``plans.ledger``, ``plans.subscription`` and ``streaming``.
 """
 
 from __future__ import annotations
