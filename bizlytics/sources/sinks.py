@@ -66,13 +66,17 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.log = f"{self.path}/_commits"
+        self._log_rows: list[tuple[int, str]] | None = None
 
     def _committed(self) -> list[tuple[int, str]]:
-        try:
-            rows = self.spark.read.schema("version int, batch_id string").parquet(self.log).collect()
-        except AnalysisException:
-            return []
-        return sorted((r["version"], r["batch_id"]) for r in rows)
+        """Committed (version, batch id) pairs, read once per instance."""
+        if self._log_rows is None:
+            try:
+                rows = self.spark.read.schema("version int, batch_id string").parquet(self.log).collect()
+                self._log_rows = sorted((r["version"], r["batch_id"]) for r in rows)
+            except AnalysisException:
+                self._log_rows = []
+        return self._log_rows
 
     def merged_batches(self) -> set[str]:
         return {batch for _, batch in self._committed()}
@@ -92,6 +96,7 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(target)
         entry = self.spark.createDataFrame([(version, batch_id)], "version int, batch_id string")
         entry.coalesce(1).write.mode("append").parquet(self.log)
+        self._log_rows = committed + [(version, batch_id)]
         return target
 
 
