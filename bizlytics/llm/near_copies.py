@@ -41,7 +41,7 @@ PICKED = 2
 VALUES = 128
 MARGIN = 0.18
 NEIGHBOURS = 4
-BLOCK = 512
+BLOCK = 2048
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
