@@ -37,9 +37,12 @@ WIDTH = 1 << 16
 
 
 def bigrams(ids: np.ndarray) -> np.ndarray:
-    """Each token with the one before it; the end token stands before the first."""
-    ids = ids.astype(np.int64)
-    return np.append(END, ids[:-1]) * WIDTH + ids
+    """Each token with the one before it.  Texts end with the end token, so the one
+    before a text's first token is an end token too, and many texts in a row give
+    the same bigrams as each by itself."""
+    before = np.empty(len(ids), np.uint32)
+    before[:1], before[1:] = END, ids[:-1]
+    return before * np.uint32(WIDTH) + ids
 
 
 def loss(counts: np.ndarray, keys: np.ndarray, unigrams: np.ndarray, histories: np.ndarray,
@@ -77,11 +80,15 @@ def lm_scores(docs: DataFrame, target: DataFrame, ranks_path: str, key: str = "d
         .join(chosen, "id", "left").repartition(parcels, "parcel")
 
     def counted(parcel: pd.DataFrame) -> pd.DataFrame:
-        keys = np.concatenate([bigrams(np.frombuffer(ids, "<u2")) for ids in parcel["ids"]])
-        wanted = np.repeat(parcel["chosen"].notna().to_numpy(), parcel["ids"].map(len) // 2)
-        found, place, n = np.unique(keys, return_inverse=True, return_counts=True)
-        return pd.DataFrame({"parcel": parcel["parcel"].iat[0], "key": found, "n": n,
-                             "n_target": np.bincount(place, wanted, len(found)).astype(np.int64)})
+        def count(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+            return np.unique(bigrams(np.frombuffer(b"".join(texts), "<u2")), return_counts=True)
+
+        found, n = count(parcel["ids"])
+        wanted, n_wanted = count(parcel.loc[parcel["chosen"].notna(), "ids"])
+        n_target = np.zeros(len(found), np.int64)
+        n_target[np.searchsorted(found, wanted)] = n_wanted
+        return pd.DataFrame({"parcel": parcel["parcel"].iat[0], "key": found.astype(np.int64), "n": n,
+                             "n_target": n_target})
 
     listed = saved(coded.groupBy("parcel").applyInPandas(counted, "parcel int, key long, n long, n_target long"))
     totals = saved(listed.groupBy("key").agg(F.sum("n").alias("all"), F.sum("n_target").alias("target")))
@@ -101,11 +108,10 @@ def lm_scores(docs: DataFrame, target: DataFrame, ranks_path: str, key: str = "d
 
     def scored(parcel: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         last, first = tables.value
-        counts = counts.sort_values("key")
         keys = counts["key"].to_numpy()
         extra = (loss(counts["target"].to_numpy(), keys, last[1], first[1], first[3])
                  - loss(counts["all"].to_numpy(), keys, last[0], first[0], first[2]))
-        places = pd.Index(keys)
+        places = pd.Index(keys.astype(np.uint32))
         scores = [extra[places.get_indexer(bigrams(np.frombuffer(ids, "<u2")))].mean() for ids in parcel["ids"]]
         return pd.DataFrame({"id": parcel["id"], "n_tokens": parcel["ids"].map(len) // 2, "score": scores})
 

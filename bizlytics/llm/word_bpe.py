@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Distinct words held by a task before it starts a new table.
-TABLE = 400_000
+TABLE = 700_000
 #: Texts whose new words are encoded together.
 TEXTS = 500
 
@@ -33,7 +33,7 @@ def words_of(text: str | None) -> list[str]:
 
 
 class WordTable:
-    """Ids and pieces, each joined by spaces, and the number of ids of every word."""
+    """Ids and pieces of every word, each joined by spaces."""
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
@@ -43,16 +43,14 @@ class WordTable:
         self.names = [str(i) for i in range(len(self.pieces))]
         self.ids: dict[str, str] = {}
         self.text: dict[str, str] = {}
-        self.size: dict[str, int] = {}
 
     def add(self, texts: list[list[str]]) -> None:
         if len(self.ids) > TABLE:
-            for table in (self.ids, self.text, self.size):
-                table.clear()
+            self.ids.clear()
+            self.text.clear()
         new = list(set(chain.from_iterable(texts)) - self.ids.keys())
         for word, found in zip(new, self.coder.encode_batch_fast(new, add_special_tokens=False)):
             ids = found.ids
-            self.size[word] = len(ids)
             self.ids[word] = " ".join([self.names[i] for i in ids])
             self.text[word] = " ".join([self.pieces[i] for i in ids])
 
@@ -67,6 +65,10 @@ def encoded(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str
     def result(value: str) -> str:
         return hashlib.sha256(value.encode()).hexdigest() if digests else value
 
+    def joined(values: dict[str, str], texts: list[list[str]]) -> list[str]:
+        # words of nothing but white space have no ids
+        return [" ".join(filter(None, map(values.__getitem__, words))) for words in texts]
+
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import os
 
@@ -77,12 +79,10 @@ def encoded(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str
                 part = batch.iloc[at:at + TEXTS]
                 texts = [words_of(t) for t in part["text"]]
                 table.add(texts)
+                ids = joined(table.ids, texts)
                 yield pd.DataFrame({
-                    "key": part["key"],
-                    "n_tokens": [sum(map(table.size.__getitem__, words)) for words in texts],
-                    # words of nothing but white space have no ids
-                    "ids": [result(" ".join(filter(None, map(table.ids.__getitem__, words)))) for words in texts],
-                    "decoded": [result(" ".join(filter(None, map(table.text.__getitem__, words)))) for words in texts]})
+                    "key": part["key"], "n_tokens": [i.count(" ") + 1 if i else 0 for i in ids],
+                    "ids": list(map(result, ids)), "decoded": list(map(result, joined(table.text, texts)))})
 
     return docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInPandas(
         encode, "key long, n_tokens long, ids string, decoded string").withColumnRenamed("key", key)
