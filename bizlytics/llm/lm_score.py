@@ -63,7 +63,11 @@ def lm_scores(docs: DataFrame, target: DataFrame, ranks_path: str, key: str = "d
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
     parcels = max(1, round((docs.agg(F.sum(F.length(text))).first()[0] or 0) / PARCEL))
-    chosen = target.select(F.col(key).alias("id"), F.lit(True).alias("chosen")).distinct()
+
+    def parcel(spread):
+        return F.pmod(F.xxhash64(F.col(key).cast("long"), spread), F.lit(parcels)).cast("int").alias("parcel")
+
+    chosen = target.select(F.col(key).cast("long").alias("id"), parcel(F.lit(None).cast("int")))
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import tiktoken
@@ -75,22 +79,22 @@ def lm_scores(docs: DataFrame, target: DataFrame, ranks_path: str, key: str = "d
             yield batch.assign(ids=ids)
 
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"),
-                       F.pmod(F.xxhash64(key, F.length(text)), F.lit(parcels)).cast("int").alias("parcel"))
-    coded = rows.mapInPandas(tokens, "id long, parcel int, ids binary") \
-        .join(chosen, "id", "left").repartition(parcels, "parcel")
+                       parcel(F.when(F.col(key).isNull(), F.length(text))))
+    coded = rows.mapInPandas(tokens, "id long, parcel int, ids binary")
 
-    def counted(parcel: pd.DataFrame) -> pd.DataFrame:
+    def counted(parcel: pd.DataFrame, chosen: pd.DataFrame) -> pd.DataFrame:
         def count(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
             return np.unique(bigrams(np.frombuffer(b"".join(texts), "<u2")), return_counts=True)
 
         found, n = count(parcel["ids"])
-        wanted, n_wanted = count(parcel.loc[parcel["chosen"].notna(), "ids"])
+        wanted, n_wanted = count(parcel.loc[parcel["id"].isin(chosen["id"].dropna()), "ids"])
         n_target = np.zeros(len(found), np.int64)
         n_target[np.searchsorted(found, wanted)] = n_wanted
-        return pd.DataFrame({"parcel": parcel["parcel"].iat[0], "key": found.astype(np.int64), "n": n,
+        return pd.DataFrame({"parcel": [*parcel["parcel"][:1]] * len(found), "key": found.astype(np.int64), "n": n,
                              "n_target": n_target})
 
-    listed = saved(coded.groupBy("parcel").applyInPandas(counted, "parcel int, key long, n long, n_target long"))
+    listed = saved(coded.groupBy("parcel").cogroup(chosen.groupBy("parcel")).applyInPandas(
+        counted, "parcel int, key long, n long, n_target long"))
     totals = saved(listed.groupBy("key").agg(F.sum("n").alias("all"), F.sum("n_target").alias("target")))
 
     def per_token(token) -> dict[int, tuple]:
