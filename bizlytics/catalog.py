@@ -77,6 +77,7 @@ JOBS = {
     "weekly_impact_by_dimension": (weekly.impact_by_dimension, weekly.IMPACT_BY_DIMENSION_SQL),
     "delivery_clean_orders": (delivery.clean_orders, delivery.CLEAN_ORDERS_SQL),
     "delivery_clean_runs": (delivery.clean_runs, delivery.CLEAN_RUNS_SQL),
+    "delivery_signup_weeks": (delivery.signup_weeks, delivery.SIGNUP_WEEKS_SQL),
     "delivery_volume": (delivery.volume, delivery.VOLUME_SQL),
     "delivery_completed_by_runner": (delivery.completed_by_runner, delivery.COMPLETED_BY_RUNNER_SQL),
     "delivery_completed_by_item": (delivery.completed_by_item, delivery.COMPLETED_BY_ITEM_SQL),

@@ -14,7 +14,7 @@ MISSING_TOKENS = ("", "null")
 def is_missing(value) -> Column:
     """True when the text is NULL, blank, or the word 'null' in any case."""
     col = as_column(value)
-    return col.isNull() | F.lower(F.trim(col)).isin(*MISSING_TOKENS)
+    return col.isNull() | F.lower(F.trim(col, F.lit(" \t\n\r\f\v"))).isin(*MISSING_TOKENS)
 
 
 def clean_missing(value) -> Column:

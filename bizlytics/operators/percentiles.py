@@ -9,12 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _range_slices(spark) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def nearest_rank(df: DataFrame, by: Sequence[str], value: str,
-                 percentiles: dict[str, float], slices: int | None = None) -> DataFrame:
+                 percentiles: dict[str, float], slice_width: int = 4096) -> DataFrame:
     """Observed value at position ceil(p × n) of each group's ascending order.
 
     Exact and distributed, with no assumption on how many distinct values
@@ -22,8 +18,9 @@ def nearest_rank(df: DataFrame, by: Sequence[str], value: str,
 
     1. rows are reduced to a histogram (group, value, count), combined
        map-side, so repeated values cost nothing further;
-    2. the histogram is range-partitioned on (group, value) into ``slices``
-       ordered slices, and each slice's total count is computed;
+    2. values are cut into ordered slices ``slice_width`` wide, and each slice's
+       total count is computed; a slice follows from the value alone, so it is
+       the same however often Spark computes it;
     3. the totals of earlier slices of the same group (a tiny table: one row
        per group and slice) give each slice its starting rank, and a running
        count inside each slice completes every value's cumulative rank;
@@ -34,9 +31,8 @@ def nearest_rank(df: DataFrame, by: Sequence[str], value: str,
     the rows is spread over many slices.
     """
     by = list(by)
-    slices = slices or _range_slices(df.sparkSession)
     hist = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("__c"))
-    ranged = hist.repartitionByRange(slices, *by, value).withColumn("__slice", F.spark_partition_id())
+    ranged = hist.withColumn("__slice", F.floor(F.col(value) / slice_width))
     totals = ranged.groupBy(*by, "__slice").agg(F.sum("__c").alias("__slice_total"))
     earlier = Window.partitionBy(*by).orderBy("__slice") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)

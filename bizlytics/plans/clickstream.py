@@ -343,9 +343,9 @@ def summarize_visits(unique: DataFrame, page_names: DataFrame, campaigns=CAMPAIG
     return finish_visits(named.groupBy("visit_id").agg(*visit_aggregates()), campaigns)
 
 
-def visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_summary(spark: SparkSession, data_dir: str, campaigns=CAMPAIGNS) -> DataFrame:
     """One summary row per visit, written to the shared folder and read back."""
-    summary = summarize_visits(unique_events(spark, data_dir, VISIT_INPUT), pages(spark, data_dir))
+    summary = summarize_visits(unique_events(spark, data_dir, VISIT_INPUT), pages(spark, data_dir), campaigns)
     path = shared_dir(spark, "clickstream_visit_summary")
     summary.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

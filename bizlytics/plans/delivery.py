@@ -16,6 +16,8 @@ row, never exploded and regrouped, so identical items stay separate.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ TOPPING_NAMES = {1: "Bacon", 2: "BBQ Sauce", 3: "Beef", 4: "Cheese", 5: "Chicken
 RECIPES = {1: (1, 2, 3, 4, 5, 6, 8, 10), 2: (4, 6, 7, 9, 11, 12)}
 
 PICKUP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-DISTANCE_SCALE = 6  # decimal places kept from distance text
+DISTANCE_SCALE = 18  # decimal places kept from distance text
 
 
 # ------------------------------------------------------------------ helpers
@@ -52,8 +54,8 @@ def _lookup(mapping: dict, key: Column) -> Column:
     return F.try_element_at(F.create_map(*pairs), key)
 
 
-def _recipe(pizza: Column) -> Column:
-    pairs = [x for k, v in RECIPES.items() for x in (F.lit(k), F.array(*[F.lit(i) for i in v]))]
+def _recipe(pizza: Column, recipes: dict) -> Column:
+    pairs = [x for k, v in recipes.items() for x in (F.lit(k), F.array(*[F.lit(i) for i in v]))]
     return F.coalesce(F.try_element_at(F.create_map(*pairs), pizza), F.array().cast("array<int>"))
 
 
@@ -61,10 +63,10 @@ def _name_or_digits(mapping: dict, key: Column) -> Column:
     return F.coalesce(_lookup(mapping, key), key.cast("string"))
 
 
-def _sorted_names(ids: Column) -> Column:
+def _sorted_names(ids: Column, topping_names: dict) -> Column:
     """Topping names of ``ids`` sorted by lower-case then exact name, repeats kept."""
-    keyed = F.transform(ids, lambda i: F.struct(F.lower(_name_or_digits(TOPPING_NAMES, i)).alias("k"),
-                                                _name_or_digits(TOPPING_NAMES, i).alias("n")))
+    keyed = F.transform(ids, lambda i: F.struct(F.lower(_name_or_digits(topping_names, i)).alias("k"),
+                                                _name_or_digits(topping_names, i).alias("n")))
     return F.transform(F.array_sort(keyed), lambda s: s["n"])
 
 
@@ -97,7 +99,7 @@ def runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.select(
         "order_id", "runner_id",
         parse_pickup("pickup_time").alias("pickup_time"),
-        distance.try_cast(f"decimal(20,{DISTANCE_SCALE})").alias("distance_exact"),
+        distance.try_cast(f"decimal(38,{DISTANCE_SCALE})").alias("distance_exact"),
         distance.try_cast("double").alias("distance"),
         leading_integer_text("duration").try_cast("int").alias("duration"),
         clean_missing("cancellation").alias("cancellation"))
@@ -131,14 +133,19 @@ delivered AS (SELECT * FROM runs WHERE cancellation IS NULL)
 
 
 # ------------------------------------------------------------ cleaning jobs
+def _raw_text(columns: list[str], valid: Column) -> list[Column]:
+    """The text of ``columns`` as delivered, for quarantined rows only."""
+    return [F.when(~valid, F.col(c)).alias(f"{c}_text") for c in columns]
+
+
 def clean_orders_frame(raw: DataFrame) -> DataFrame:
     """Items with modifier lists as integer arrays and a validity flag."""
+    valid = id_list_is_valid("exclusions") & id_list_is_valid("extras")
     return raw.select(
         "order_id", "customer_id", "pizza_id",
         parse_id_list("exclusions").alias("exclusions"),
         parse_id_list("extras").alias("extras"),
-        "order_time",
-        (id_list_is_valid("exclusions") & id_list_is_valid("extras")).alias("__valid"))
+        "order_time", *_raw_text(["exclusions", "extras"], valid), valid.alias("__valid"))
 
 
 def write_clean_orders(spark: SparkSession, data_dir: str, out_path: str) -> tuple[str, str]:
@@ -150,7 +157,7 @@ def write_clean_orders(spark: SparkSession, data_dir: str, out_path: str) -> tup
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned item table, written to the shared folder and read back."""
     clean_path, _ = write_clean_orders(spark, data_dir, shared_dir(spark, "delivery_clean_orders"))
-    return spark.read.parquet(clean_path)
+    return spark.read.parquet(clean_path).drop("exclusions_text", "extras_text")
 
 
 CLEAN_ORDERS_SQL = f"""
@@ -166,6 +173,9 @@ FROM customer_orders
 """
 
 
+RUN_TEXTS = ["pickup_time", "distance", "duration"]
+
+
 def clean_runs_frame(raw: DataFrame) -> DataFrame:
     """One typed run per order and a flag for rows whose measures can't be read."""
     dedup = raw.distinct()
@@ -178,7 +188,7 @@ def clean_runs_frame(raw: DataFrame) -> DataFrame:
     return dedup.select("order_id", "runner_id", pickup.alias("pickup_time"),
                         distance.alias("distance"), duration.alias("duration"),
                         clean_missing("cancellation").alias("cancellation"),
-                        readable.alias("__valid"))
+                        *_raw_text(RUN_TEXTS, readable), readable.alias("__valid"))
 
 
 def write_clean_runs(spark: SparkSession, data_dir: str, out_path: str) -> tuple[str, str]:
@@ -189,7 +199,7 @@ def write_clean_runs(spark: SparkSession, data_dir: str, out_path: str) -> tuple
 def clean_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned run table, written to the shared folder and read back."""
     clean_path, _ = write_clean_runs(spark, data_dir, shared_dir(spark, "delivery_clean_runs"))
-    return spark.read.parquet(clean_path)
+    return spark.read.parquet(clean_path).drop(*[f"{c}_text" for c in RUN_TEXTS])
 
 
 CLEAN_RUNS_SQL = RUNS_CTE + """
@@ -377,7 +387,7 @@ def speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """km per hour of every delivered order, exact to 2 places."""
     timed = delivered_runs(spark, data_dir).where(
         F.col("distance_exact").isNotNull() & (F.col("duration") > 0))
-    kmh = half_up_decimal_ratio(F.col("distance_exact") * 60, F.col("duration"), DISTANCE_SCALE, 2)
+    kmh = half_up_decimal_ratio(F.col("distance_exact"), F.col("duration"), DISTANCE_SCALE, 2, multiplier=60)
     return timed.select("runner_id", "order_id", kmh.alias("avg_speed"))
 
 
@@ -430,14 +440,15 @@ QUALIFY row_number() OVER (PARTITION BY modifier ORDER BY total DESC, topping_id
 """
 
 
-def item_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_labels(spark: SparkSession, data_dir: str, pizza_names: dict = PIZZA_NAMES,
+                topping_names: dict = TOPPING_NAMES) -> DataFrame:
     """'Pizza - Exclude a, b - Extra c' label per ordered item."""
     excl, extra = safe_id_list("exclusions"), safe_id_list("extras")
     label = F.concat(
-        _name_or_digits(PIZZA_NAMES, F.col("pizza_id")),
-        F.when(F.size(excl) > 0, F.concat(F.lit(" - Exclude "), F.array_join(_sorted_names(excl), ", ")))
+        _name_or_digits(pizza_names, F.col("pizza_id")),
+        F.when(F.size(excl) > 0, F.concat(F.lit(" - Exclude "), F.array_join(_sorted_names(excl, topping_names), ", ")))
         .otherwise(F.lit("")),
-        F.when(F.size(extra) > 0, F.concat(F.lit(" - Extra "), F.array_join(_sorted_names(extra), ", ")))
+        F.when(F.size(extra) > 0, F.concat(F.lit(" - Extra "), F.array_join(_sorted_names(extra, topping_names), ", ")))
         .otherwise(F.lit("")))
     return items(spark, data_dir).select("order_id", label.alias("order_item"))
 
@@ -475,9 +486,9 @@ FROM items LEFT JOIN p USING (pizza_id) LEFT JOIN exs USING (rid) LEFT JOIN xts
 """
 
 
-def _topping_counts() -> Column:
+def _topping_counts(recipes: dict) -> Column:
     """Array of (topping_id, count) for the item after exclusions and extras."""
-    recipe, excl, extra = _recipe(F.col("pizza_id")), safe_id_list("exclusions"), safe_id_list("extras")
+    recipe, excl, extra = _recipe(F.col("pizza_id"), recipes), safe_id_list("exclusions"), safe_id_list("extras")
     candidates = F.array_distinct(F.concat(recipe, extra))
 
     def count(i: Column) -> Column:
@@ -488,15 +499,16 @@ def _topping_counts() -> Column:
     return F.filter(pairs, lambda p: p["n"] >= 1)
 
 
-def ingredient_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingredient_lists(spark: SparkSession, data_dir: str, pizza_names: dict = PIZZA_NAMES,
+                     topping_names: dict = TOPPING_NAMES, recipes: dict = RECIPES) -> DataFrame:
     """Alphabetical ingredient list per ordered item, repeats marked '2x'."""
     def entry(p: Column) -> Column:
-        name = _name_or_digits(TOPPING_NAMES, p["topping_id"])
+        name = _name_or_digits(topping_names, p["topping_id"])
         shown = F.when(p["n"] > 1, F.concat(p["n"].cast("string"), F.lit("x"), name)).otherwise(name)
         return F.struct(F.lower(name).alias("k"), name.alias("s"), shown.alias("shown"))
 
-    entries = F.array_sort(F.transform(_topping_counts(), entry))
-    text = F.concat(_name_or_digits(PIZZA_NAMES, F.col("pizza_id")), F.lit(": "),
+    entries = F.array_sort(F.transform(_topping_counts(recipes), entry))
+    text = F.concat(_name_or_digits(pizza_names, F.col("pizza_id")), F.lit(": "),
                     F.array_join(F.transform(entries, lambda e: e["shown"]), ", "))
     return items(spark, data_dir).select("order_id", text.alias("ingredient_list"))
 
@@ -517,7 +529,8 @@ FROM items LEFT JOIN p USING (pizza_id) LEFT JOIN ls USING (rid)
 """
 
 
-def ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingredient_usage(spark: SparkSession, data_dir: str, topping_names: dict = TOPPING_NAMES,
+                     recipes: dict = RECIPES) -> DataFrame:
     """Total quantity of each ingredient over all delivered items.
 
     Recipe ids are distinct, so the recipe less the exclusions is a set
@@ -525,12 +538,12 @@ def ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     ingredient use, which is exploded and counted with a map-side combined
     aggregate.  No per-row lambda is needed.
     """
-    uses = F.concat(F.array_except(_recipe(F.col("pizza_id")), safe_id_list("exclusions")),
+    uses = F.concat(F.array_except(_recipe(F.col("pizza_id"), recipes), safe_id_list("exclusions")),
                     safe_id_list("extras"))
     used = delivered_items(spark, data_dir).select(F.explode(uses).alias("topping_id"))
     totals = used.groupBy("topping_id").agg(F.count("*").alias("total_quantity"))
     return totals.where(F.col("total_quantity") > 0).select(
-        "topping_id", _lookup(TOPPING_NAMES, F.col("topping_id")).alias("topping_name"), "total_quantity")
+        "topping_id", _lookup(topping_names, F.col("topping_id")).alias("topping_name"), "total_quantity")
 
 
 INGREDIENT_USAGE_SQL = (RUNS_CTE.rstrip() + ",\n" + MENU_VALUES + ",\n"
@@ -549,7 +562,7 @@ def recipe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     are expanded through the recipe map; a pizza without a recipe has no row.
     """
     ordered = items(spark, data_dir).select("pizza_id").distinct()
-    exploded = ordered.select("pizza_id", F.explode(_recipe(F.col("pizza_id"))).alias("topping_id"))
+    exploded = ordered.select("pizza_id", F.explode(_recipe(F.col("pizza_id"), RECIPES)).alias("topping_id"))
     return exploded.select("pizza_id", "topping_id",
                            _name_or_digits(TOPPING_NAMES, F.col("topping_id")).alias("topping_name"))
 
@@ -559,3 +572,21 @@ SELECT DISTINCT r.pizza_id, r.topping_id, t.topping_name
 FROM rec r JOIN t USING (topping_id)
 WHERE r.pizza_id IN (SELECT pizza_id FROM customer_orders)
 """
+
+
+def signup_weeks(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2021, 1, 1)) -> DataFrame:
+    """Couriers per seven-day signup week counted from ``start`` (week 1).
+
+    Weeks before ``start`` are 0 and below; couriers without a date form one row
+    with a NULL week."""
+    days = F.date_diff(F.col("registration_date"), F.lit(start))
+    return (read_table(spark, data_dir, "runners")
+            .groupBy((F.floor(days / 7) + 1).cast("int").alias("week_number"))
+            .agg(F.count("*").alias("runner_count")))
+
+
+SIGNUP_WEEKS_SQL = """
+SELECT CAST(floor((registration_date - DATE '2021-01-01') / 7.0) + 1 AS INTEGER) AS week_number,
+       count(*) AS runner_count
+FROM runners GROUP BY ALL
+"""

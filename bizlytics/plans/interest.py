@@ -33,7 +33,7 @@ DETAIL_INTEREST = 1
 ROLLING_FIRST = dt.date(2018, 9, 1)
 ROLLING_LAST = dt.date(2019, 8, 1)
 COVERAGE_SHARE = 90  # percent of interests the coverage threshold must exceed
-RATIO_SCALE = 6
+RATIO_SCALE = 18  # decimal places kept of both sides of a ratio; doubles of this size have no more
 
 PANEL_COLUMNS = ["month_year", "interest_id", "composition", "index_value", "ranking",
                  "percentile_ranking"]

@@ -400,7 +400,7 @@ def monthly_report(spark: SparkSession, data_dir: str, month: dt.date = REPORT_M
     for name, job in (questions or report_questions()).items():
         result = job(spark, staged)
         parts.append(result.select(F.lit(month).alias("report_month"), F.lit(name).alias("question"),
-                                   F.to_json(F.struct(*result.columns)).alias("answer")))
+                                   F.to_json(F.struct(*result.columns), {"ignoreNullFields": "false"}).alias("answer")))
     report = parts[0]
     for part in parts[1:]:
         report = report.unionByName(part)

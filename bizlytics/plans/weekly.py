@@ -47,7 +47,7 @@ def _decode(code, mapping: dict[str, str]):
 def clean_rows(raw: DataFrame) -> DataFrame:
     """Typed calendar fields, decoded segment and sales per transaction."""
     week = parse_day_month_year("week_date")
-    segment = F.when(is_missing("segment"), F.lit(UNKNOWN)).otherwise(F.col("segment"))
+    segment = F.when(F.col("segment").isNull() | F.col("segment").isin("", "null"), F.lit(UNKNOWN)).otherwise(F.col("segment"))
     return (raw.withColumn("week_date", week)
             .withColumn("segment", segment)
             .select("week_date",

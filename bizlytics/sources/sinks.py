@@ -46,7 +46,8 @@ def write_with_quarantine(df: DataFrame, accepted: str, path: str,
     paths.  The flag column itself is not written."""
     flagged = df.withColumn("status", F.when(F.coalesce(F.col(accepted), F.lit(False)), F.lit(CLEAN))
                             .otherwise(F.lit(QUARANTINE))).drop(accepted)
-    overwrite_table(flagged, path, ["status", *partition_by])
+    # two folders at most for each task: no shuffle on the nearly constant status
+    flagged.write.mode("overwrite").partitionBy("status", *partition_by).parquet(path)
     return f"{path}/status={CLEAN}", f"{path}/status={QUARANTINE}"
 
 
@@ -74,7 +75,9 @@ class VersionedTable:
             try:
                 rows = self.spark.read.schema("version int, batch_id string").parquet(self.log).collect()
                 self._log_rows = sorted((r["version"], r["batch_id"]) for r in rows)
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 self._log_rows = []
         return self._log_rows
 

@@ -41,6 +41,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "runner_orders": _schema(
         ("order_id", _L), ("runner_id", _L), ("pickup_time", _S), ("distance", _S),
         ("duration", _S), ("cancellation", _S)),
+    "runners": _schema(("runner_id", _L), ("registration_date", _DATE)),
     # ledger
     "customer_transactions": _schema(
         ("customer_id", _L), ("txn_date", _DATE), ("txn_type", _S), ("txn_amount", _I)),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import itertools
 import math
 import random
@@ -30,6 +32,17 @@ def test_nearest_rank_is_observed_value_at_ceil_position(spark):
             assert got[g][name] == values[pos - 1], (g, name)
 
 
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_nearest_rank_of_many_values_does_not_depend_on_shuffle_reuse(spark, reuse):
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        df = spark.range(400_000).selectExpr("id * 7 AS v")
+        assert nearest_rank(df, [], "v", {"p": 0.5}).first()["p"] == 199_999 * 7
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+
+
 def test_nearest_rank_across_range_slices(spark):
     rng = random.Random(11)
     # one group holds most rows, values mostly distinct, so every slice is busy
@@ -37,13 +50,13 @@ def test_nearest_rank_across_range_slices(spark):
     rows += [("cold", rng.randint(0, 50)) for _ in range(40)] + [("one", 7)]
     df = spark.createDataFrame(rows, "g string, v int")
     ps = {"p25": 0.25, "p50": 0.5, "p99": 0.99}
-    for slices in (1, 3, 17):
-        got = {r["g"]: r for r in nearest_rank(df, ["g"], "v", ps, slices=slices).collect()}
+    for slices in (1, 3, 4096):
+        got = {r["g"]: r for r in nearest_rank(df, ["g"], "v", ps, slice_width=slices).collect()}
         for g in ("hot", "cold", "one"):
             values = sorted(v for k, v in rows if k == g)
             for name, p in ps.items():
                 assert got[g][name] == values[math.ceil(p * len(values)) - 1], (slices, g, name)
-    ungrouped = nearest_rank(df, [], "v", ps, slices=5).first()
+    ungrouped = nearest_rank(df, [], "v", ps, slice_width=5).first()
     values = sorted(v for _, v in rows)
     assert [ungrouped[n] for n in ps] == [values[math.ceil(p * len(values)) - 1] for p in ps.values()]
 

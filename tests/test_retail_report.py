@@ -27,5 +27,5 @@ def test_report_answers_match_the_month_on_its_own(spark):
         answers = [json.loads(r["answer"]) for r in report if r["question"] == question]
         expected = con.execute(sql).fetchall()
         columns = [d[0] for d in con.description]
-        got = [tuple(a.get(c) for c in columns) for a in answers]
+        got = [tuple(a[c] for c in columns) for a in answers]
         assert_same_rows(got, expected)

@@ -1,173 +1,159 @@
-"""Two small sample data sets with the known answer to every question.
-
-A restaurant's sales (15 lines, three customers, two members) and a pizza
-delivery's orders and courier runs (14 items, 10 runs); both are small enough
-to work every expected value out by hand.
-"""
+"""A cafe's sales and a delivery service's week, made up for these tests and
+small enough to work every expected value out by hand."""
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 
 import pytest
 
-from bizlytics.plans import delivery, loyalty
+from bizlytics.functions.numeric import half_up_decimal_ratio
+from bizlytics.plans import clickstream, delivery, ledger, loyalty, weekly
+from bizlytics.plans.interest import RATIO_SCALE
 from bizlytics.sources.tables import SCHEMAS, table_path
 
-D = dt.date
+T = dt.datetime
+
+
+def day(number: int) -> dt.date:
+    return dt.date(2022, 3, number)
 
-# ---------------------------------------------------------------- restaurant
-# menu: product -> (name, price); sushi is the bonus product
-MENU = {1: ("sushi", 10), 2: ("curry", 15), 3: ("ramen", 12)}
-MEMBERS = {"A": D(2021, 1, 7), "B": D(2021, 1, 9)}
-SALES = [("A", D(2021, 1, 1), 1), ("A", D(2021, 1, 1), 2), ("A", D(2021, 1, 7), 2),
-         ("A", D(2021, 1, 10), 3), ("A", D(2021, 1, 11), 3), ("A", D(2021, 1, 11), 3),
-         ("B", D(2021, 1, 1), 2), ("B", D(2021, 1, 2), 2), ("B", D(2021, 1, 4), 1),
-         ("B", D(2021, 1, 11), 1), ("B", D(2021, 1, 16), 3), ("B", D(2021, 2, 1), 3),
-         ("C", D(2021, 1, 1), 3), ("C", D(2021, 1, 1), 3), ("C", D(2021, 1, 7), 3)]
+
+PRICES = {"scone": 4, "pie": 9, "stew": 11}  # scones earn double points
+JOINED = {"K": day(10), "L": day(5)}
+SALES = [("K", 2, "pie"), ("K", 2, "pie"), ("K", 10, "stew"), ("K", 12, "scone"),
+         ("L", 4, "scone"), ("L", 5, "stew"), ("L", 20, "pie"),
+         ("M", 3, "scone"), ("M", 9, "scone"), ("M", 9, "stew")]
 
 
 @pytest.fixture(scope="module")
 def lines(spark):
-    rows = [(c, d, MENU[p][0], MENU[p][1], MENU[p][0] == "sushi", c in MEMBERS, MEMBERS.get(c))
-            for c, d, p in SALES]
+    rows = [(who, day(d), item, PRICES[item], item == "scone", who in JOINED, JOINED.get(who)) for who, d, item in SALES]
     return spark.createDataFrame(rows, "customer_id string, order_date date, product_name string, "
                                        "price long, bonus boolean, is_member boolean, join_date date")
 
 
-def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+def rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def test_restaurant_spend_visits_and_first_items(lines):
-    assert _rows(loyalty.total_spend(lines)) == [("A", 76), ("B", 74), ("C", 36)]
-    assert _rows(loyalty.distinct_visit_days(lines)) == [("A", 4), ("B", 6), ("C", 2)]
-    assert _rows(loyalty.first_day_items(lines)) == sorted(
-        [("A", "sushi"), ("A", "curry"), ("B", "curry"), ("C", "ramen"), ("C", "ramen")])
-    assert _rows(loyalty.most_purchased_item(lines)) == [("ramen", 8)]
-    assert _rows(loyalty.favourite_items(lines)) == sorted(
-        [("A", "ramen", 3), ("B", "curry", 2), ("B", "sushi", 2), ("B", "ramen", 2), ("C", "ramen", 3)])
+def test_cafe_spend_visits_and_items(lines):
+    assert rows(loyalty.total_spend(lines)) == [("K", 33), ("L", 24), ("M", 19)]
+    assert rows(loyalty.distinct_visit_days(lines)) == [("K", 3), ("L", 3), ("M", 2)]
+    assert rows(loyalty.first_day_items(lines)) == [("K", "pie"), ("K", "pie"), ("L", "scone"), ("M", "scone")]
+    assert rows(loyalty.most_purchased_item(lines)) == [("scone", 4)]
+    assert rows(loyalty.favourite_items(lines)) == [
+        ("K", "pie", 2), ("L", "pie", 1), ("L", "scone", 1), ("L", "stew", 1), ("M", "scone", 2)]
 
 
-def test_restaurant_membership_questions(lines):
-    assert _rows(loyalty.first_member_item(lines)) == [("A", "curry"), ("B", "sushi")]
-    assert _rows(loyalty.items_before_joining(lines)) == sorted(
-        [("A", D(2021, 1, 1), "sushi"), ("A", D(2021, 1, 1), "curry"), ("B", D(2021, 1, 4), "sushi")])
-    assert _rows(loyalty.spend_before_joining(lines)) == [("A", 2, 25), ("B", 3, 40)]
-    assert _rows(loyalty.points_earned(lines)) == [("A", 860), ("B", 940), ("C", 360)]
-    promo = dict(_rows(loyalty.promo_points_earned(lines, cutoff=D(2021, 1, 31))))
-    assert (promo["A"], promo["B"]) == (1370, 820)
-    ranked = {(r["customer_id"], r["order_date"], r["product_name"]): (r["member"], r["ranking"])
+def test_cafe_membership(lines):
+    assert rows(loyalty.first_member_item(lines)) == [("K", "stew"), ("L", "stew")]
+    assert set(rows(loyalty.items_before_joining(lines))) == {("K", day(2), "pie"), ("L", day(4), "scone")}
+    assert rows(loyalty.spend_before_joining(lines)) == [("K", 2, 18), ("L", 1, 4)]
+    assert rows(loyalty.points_earned(lines)) == [("K", 370), ("L", 280), ("M", 270)]
+    promo = dict(rows(loyalty.promo_points_earned(lines, cutoff=day(31))))
+    assert (promo["K"], promo["L"]) == (480, 390)
+    ranked = {(r["customer_id"], r["order_date"].day): (r["member"], r["ranking"])
               for r in loyalty.membership_ranking(lines).collect()}
-    assert ranked[("A", D(2021, 1, 1), "sushi")] == ("N", None)
-    assert ranked[("A", D(2021, 1, 7), "curry")] == ("Y", 1)
-    assert ranked[("A", D(2021, 1, 11), "ramen")] == ("Y", 3)
-    assert ranked[("B", D(2021, 2, 1), "ramen")] == ("Y", 3)
-    assert ranked[("C", D(2021, 1, 7), "ramen")] == ("N", None)
+    assert ranked == {("K", 2): ("N", None), ("K", 10): ("Y", 1), ("K", 12): ("Y", 2), ("L", 4): ("N", None),
+                      ("L", 5): ("Y", 1), ("L", 20): ("Y", 2), ("M", 3): ("N", None), ("M", 9): ("N", None)}
 
 
-# ------------------------------------------------------------------ delivery
-T = dt.datetime
-ORDERS = [
-    (1, 101, 1, "", "", T(2020, 1, 1, 18, 5, 2)), (2, 101, 1, "", "", T(2020, 1, 1, 19, 0, 52)),
-    (3, 102, 1, "", "", T(2020, 1, 2, 23, 51, 23)), (3, 102, 2, "", None, T(2020, 1, 2, 23, 51, 23)),
-    (4, 103, 1, "4", "", T(2020, 1, 4, 13, 23, 46)), (4, 103, 1, "4", "", T(2020, 1, 4, 13, 23, 46)),
-    (4, 103, 2, "4", "", T(2020, 1, 4, 13, 23, 46)), (5, 104, 1, "null", "1", T(2020, 1, 8, 21, 0, 29)),
-    (6, 101, 2, "null", "null", T(2020, 1, 8, 21, 3, 13)), (7, 105, 2, "null", "1", T(2020, 1, 8, 21, 20, 29)),
-    (8, 102, 1, "null", "null", T(2020, 1, 9, 23, 54, 33)), (9, 103, 1, "4", "1, 5", T(2020, 1, 10, 11, 22, 59)),
-    (10, 104, 1, "null", "null", T(2020, 1, 11, 18, 34, 49)),
-    (10, 104, 1, "2, 6", "1, 4", T(2020, 1, 11, 18, 34, 49)),
-]
-RUNS = [
-    (1, 1, "2020-01-01 18:15:34", "20km", "32 minutes", ""),
-    (2, 1, "2020-01-01 19:10:54", "20km", "27 minutes", ""),
-    (3, 1, "2020-01-03 00:12:37", "13.4km", "20 mins", None),
-    (4, 2, "2020-01-04 13:53:03", "23.4", "40", None),
-    (5, 3, "2020-01-08 21:10:57", "10", "15", None),
-    (6, 3, "null", "null", "null", "Restaurant Cancellation"),
-    (7, 2, "2020-01-08 21:30:45", "25km", "25mins", "null"),
-    (8, 2, "2020-01-10 00:15:02", "23.4 km", "15 minute", "null"),
-    (9, 2, "null", "null", "null", "Customer Cancellation"),
-    (10, 1, "2020-01-11 18:50:20", "10km", "10minutes", "null"),
-]
+ORDERS = [(21, 7, 1, None, "", T(2021, 5, 3, 12, 10)), (21, 7, 2, "9", "null", T(2021, 5, 3, 12, 10)),
+          (22, 8, 2, "", "", T(2021, 5, 4, 19, 40, 30)), (23, 7, 1, "1,2", "4, 4", T(2021, 5, 4, 20, 5)),
+          (24, 9, 2, "\t", "12", T(2021, 5, 5, 12, 55, 10))]
+RUNS = [(21, 3, "2021-05-03 12:30:45", "6.5 km", "13 minutes", None),
+        (22, 4, "2021-05-04 19:52:00", "9km", "18", ""),
+        (23, 3, "2021-05-04 20:15:20", "4", "10mins", "null"),
+        (24, 4, "null", "null", "", "Customer Cancellation")]
+COURIERS = [(3, dt.date(2020, 12, 31)), (4, dt.date(2021, 1, 1)), (5, dt.date(2021, 1, 7)), (6, dt.date(2021, 1, 8)),
+            (7, None)]
 
 
 @pytest.fixture(scope="module")
 def tables(spark):
     folder = tempfile.mkdtemp(prefix="bizlytics-delivery-")
-    spark.createDataFrame(ORDERS, SCHEMAS["customer_orders"]).write.parquet(
-        table_path(folder, "customer_orders"))
-    spark.createDataFrame(RUNS, SCHEMAS["runner_orders"]).write.parquet(table_path(folder, "runner_orders"))
+    for name, data in (("customer_orders", ORDERS), ("runner_orders", RUNS), ("runners", COURIERS)):
+        spark.createDataFrame(data, SCHEMAS[name]).write.parquet(table_path(folder, name))
     return folder
 
 
-def _dict(df, key_cols=1):
-    out = {}
-    for r in df.collect():
-        values = tuple(r)
-        key = values[0] if key_cols == 1 else values[:key_cols]
-        rest = values[key_cols:]
-        out[key] = rest[0] if len(rest) == 1 else rest
-    return out
-
-
 def test_delivery_volumes(spark, tables):
-    assert tuple(delivery.volume(spark, tables).first()) == (14, 10)
-    assert _dict(delivery.completed_by_runner(spark, tables)) == {1: 4, 2: 3, 3: 1}
-    assert _dict(delivery.completed_by_item(spark, tables)) == {1: 9, 2: 3}
-    assert _dict(delivery.customer_mix(spark, tables), 2) == {
-        (101, 1): 2, (101, 2): 1, (102, 1): 2, (102, 2): 1, (103, 1): 3, (103, 2): 1, (104, 1): 3, (105, 2): 1}
-    assert tuple(delivery.largest_order(spark, tables).first()) == (4, 3)
-    assert _dict(delivery.changed_items(spark, tables)) == {
-        101: (0, 2), 102: (0, 3), 103: (3, 0), 104: (2, 1), 105: (1, 0)}
-    assert delivery.both_changes(spark, tables).first()[0] == 1
-    assert _dict(delivery.by_hour(spark, tables)) == {11: 1, 13: 3, 18: 3, 19: 1, 21: 3, 23: 3}
-    assert _dict(delivery.by_weekday(spark, tables)) == {"Friday": 1, "Saturday": 5, "Thursday": 3,
-                                                        "Wednesday": 5}
+    ask = lambda job: rows(job(spark, tables))
+    assert ask(delivery.volume) == [(5, 4)]
+    assert ask(delivery.completed_by_runner) == [(3, 2), (4, 1)]
+    assert ask(delivery.completed_by_item) == [(1, 2), (2, 2)]
+    assert ask(delivery.customer_mix) == [(7, 1, 2), (7, 2, 1), (8, 2, 1), (9, 2, 1)]
+    assert ask(delivery.largest_order) == [(21, 2)]
+    assert ask(delivery.changed_items) == [(7, 2, 1), (8, 0, 1)]
+    assert ask(delivery.both_changes) == [(1,)]
+    assert ask(delivery.by_hour) == [(12, 3), (19, 1), (20, 1)]
+    assert ask(delivery.by_weekday) == [("Monday", 2), ("Tuesday", 2), ("Wednesday", 1)]
 
 
 def test_delivery_timings(spark, tables):
-    arrival = _dict(delivery.pickup_minutes(spark, tables))
-    assert {k: round(v, 4) for k, v in arrival.items()} == {1: 15.3333, 2: 23.4, 3: 10.0}
-    assert _dict(delivery.prep_by_size(spark, tables)) == {1: 12.0, 2: 18.0, 3: 29.0}
-    distance = _dict(delivery.distance(spark, tables))
-    # customer 103: three items of one 23.4 km order
-    assert {k: round(v, 4) for k, v in distance.items()} == {101: 20.0, 102: 16.7333, 103: 23.4, 104: 10.0,
-                                                            105: 25.0}
-    assert tuple(delivery.duration_range(spark, tables).first()) == (10, 40, 30)
-    speeds = {(r["runner_id"], r["order_id"]): r["avg_speed"] for r in delivery.speed(spark, tables).collect()}
-    assert speeds == {(1, 1): 37.5, (1, 2): 44.44, (1, 3): 40.2, (1, 10): 60.0, (2, 4): 35.1, (2, 7): 60.0,
-                      (2, 8): 93.6, (3, 5): 40.0}
-    assert _dict(delivery.success_rate(spark, tables)) == {1: 100.0, 2: 75.0, 3: 50.0}
-
-
-def test_delivery_toppings(spark, tables):
-    assert _dict(delivery.top_modifiers(spark, tables)) == {"extra": (1, 4), "exclusion": (4, 4)}
-    labels = sorted(tuple(r) for r in delivery.item_labels(spark, tables).collect())
-    assert labels == sorted([
-        (1, "Meatlovers"), (2, "Meatlovers"), (3, "Meatlovers"), (3, "Vegetarian"),
-        (4, "Meatlovers - Exclude Cheese"), (4, "Meatlovers - Exclude Cheese"),
-        (4, "Vegetarian - Exclude Cheese"), (5, "Meatlovers - Extra Bacon"), (6, "Vegetarian"),
-        (7, "Vegetarian - Extra Bacon"), (8, "Meatlovers"),
-        (9, "Meatlovers - Exclude Cheese - Extra Bacon, Chicken"), (10, "Meatlovers"),
-        (10, "Meatlovers - Exclude BBQ Sauce, Mushrooms - Extra Bacon, Cheese")])
-    lists = dict((r["order_id"], r["ingredient_list"]) for r in delivery.ingredient_lists(spark, tables).collect()
-                 if r["order_id"] in (5, 9))
-    assert lists[5] == ("Meatlovers: 2xBacon, BBQ Sauce, Beef, Cheese, Chicken, Mushrooms, Pepperoni, "
-                        "Salami")
-    assert lists[9] == "Meatlovers: 2xBacon, BBQ Sauce, Beef, 2xChicken, Mushrooms, Pepperoni, Salami"
-    usage = _dict(delivery.ingredient_usage(spark, tables))
-    assert usage[1] == ("Bacon", 12) and usage[4] == ("Cheese", 10)
-
-
-def test_cleaned_runs_and_quarantine(spark, tables):
-    out = tempfile.mkdtemp(prefix="bizlytics-runs-")
-    clean_path, quarantine_path = delivery.write_clean_runs(spark, tables, os.path.join(out, "runs"))
-    clean = {r["order_id"]: r for r in spark.read.parquet(clean_path).collect()}
-    assert len(clean) == 10
-    assert clean[3]["distance"] == 13.4 and clean[8]["duration"] == 15
-    assert clean[3]["pickup_time"] == T(2020, 1, 3, 0, 12, 37)
-    assert clean[6]["cancellation"] == "Restaurant Cancellation" and clean[6]["pickup_time"] is None
-    assert clean[7]["cancellation"] is None
+    ask = lambda job: {r[0]: round(r[-1], 4) for r in job(spark, tables).collect()}
+    assert ask(delivery.pickup_minutes) == {3: 16.6667, 4: 11.0}
+    assert ask(delivery.prep_by_size) == {1: 10.5, 2: 20.0}
+    assert ask(delivery.distance) == {7: 5.6667, 8: 9.0}
+    assert rows(delivery.duration_range(spark, tables)) == [(10, 18, 8)]
+    assert rows(delivery.speed(spark, tables)) == [(3, 21, 30.0), (3, 23, 24.0), (4, 22, 30.0)]
+    assert ask(delivery.success_rate) == {3: 100.0, 4: 50.0}
+
+
+def test_delivery_toppings_with_the_default_and_another_menu(spark, tables):
+    assert rows(delivery.top_modifiers(spark, tables)) == [("exclusion", 1, 1), ("extra", 4, 2)]
+    assert rows(delivery.item_labels(spark, tables)) == [
+        (21, "Meatlovers"), (21, "Vegetarian - Exclude Peppers"), (22, "Vegetarian"),
+        (23, "Meatlovers - Exclude Bacon, BBQ Sauce - Extra Cheese, Cheese"), (24, "Vegetarian - Extra Tomato Sauce")]
+    lists = dict(rows(delivery.ingredient_lists(spark, tables)))
+    assert lists[23] == "Meatlovers: Beef, 3xCheese, Chicken, Mushrooms, Pepperoni, Salami"
+    assert lists[24] == "Vegetarian: Cheese, Mushrooms, Onions, Peppers, 2xTomato Sauce, Tomatoes"
+    usage = {r[1]: r[2] for r in delivery.ingredient_usage(spark, tables).collect()}
+    assert (usage["Cheese"], usage["Bacon"]) == (6, 1)
+
+    names, toppings, recipes = {1: "Red", 2: "Green"}, {9: "Kale", 4: "Feta"}, {2: (9, 4)}
+    assert (21, "Green - Exclude Kale") in rows(delivery.item_labels(spark, tables, names, toppings))
+    assert dict(rows(delivery.ingredient_lists(spark, tables, names, toppings, recipes)))[22] == "Green: Feta, Kale"
+    assert rows(delivery.ingredient_usage(spark, tables, toppings, recipes)) == [(4, "Feta", 4), (9, "Kale", 1)]
+
+
+def test_signup_weeks_count_from_the_start(spark, tables):
+    assert rows(delivery.signup_weeks(spark, tables)) == [(0, 1), (1, 2), (2, 1), (None, 1)]
+    assert rows(delivery.signup_weeks(spark, tables, dt.date(2021, 1, 8))) == [(-1, 1), (0, 2), (1, 1), (None, 1)]
+
+
+def test_quarantined_rows_keep_their_text(spark, tables):
+    orders = spark.createDataFrame([(1, 1, 1, "3, x", "4", T(2021, 1, 1))], SCHEMAS["customer_orders"])
+    bad = delivery.clean_orders_frame(orders).first()
+    assert (bad["__valid"], bad["exclusions_text"]) == (False, "3, x")
+    runs = spark.createDataFrame([(1, 1, "soon", "far", "32 minutes", None)], SCHEMAS["runner_orders"])
+    bad = delivery.clean_runs_frame(runs).first()
+    assert (bad["__valid"], bad["pickup_time_text"], bad["distance_text"]) == (False, "soon", "far")
+    assert rows(delivery.clean_runs(spark, tables))[0][3:] == (6.5, 13, None)
+
+
+def test_ratios_of_doubles_are_rounded_once(spark):
+    pairs = spark.createDataFrame([(1.0049999, 1.0), (1.0, 0.0000004), (4.02, 4.0)], "a double, b double")
+    assert [r[0] for r in pairs.select(half_up_decimal_ratio("a", "b", RATIO_SCALE, 2)).collect()] == [
+        1.0, 2500000.0, 1.01]
+
+
+def test_other_segments_stay_as_they_are(spark):
+    raw = spark.createDataFrame([("2/4/18", "ASIA", "Store", s, "New", 1, 5) for s in (" ", "null", "", None, "C1")],
+                                SCHEMAS["weekly_sales"])
+    assert [r["segment"] for r in weekly.clean_rows(raw).collect()] == [" ", "unknown", "unknown", "unknown", "C1"]
+
+
+def test_balances_carry_over_months(spark):
+    moves = [(1, dt.date(2020, 1, 3), "deposit", 50), (1, dt.date(2020, 1, 9), "purchase", 70),
+             (1, dt.date(2020, 3, 1), "withdrawal", 5), (2, dt.date(2020, 2, 1), "transfer", 9)]
+    df = spark.createDataFrame(moves, SCHEMAS["customer_transactions"])
+    assert rows(ledger.closing_balances(df)) == [(1, 2020, 1, -20), (1, 2020, 3, -25), (2, 2020, 2, 0)]
+
+
+def test_visits_take_another_campaign_list(spark):
+    days = spark.createDataFrame([(dt.date(2020, 1, 2),), (dt.date(2020, 1, 9),)], "d date")
+    named = days.select(clickstream.campaign_for(days["d"], [("Winter", "2020-01-01", "2020-01-05")]))
+    assert [r[0] for r in named.collect()] == ["Winter", None]
