@@ -17,9 +17,9 @@ def before_after(df: DataFrame, time: str, measure: str, pivot: dt.date, weeks:
 
     One filter keeps only the widest span, so partitioned or sorted inputs
     prune everything else, and all spans are conditional sums of one
-    aggregate.  With ``dimensions`` the rows are unpivoted to
-    (dimension, value) first – after the filter, so only rows in the window are
-    multiplied – and the comparison is made per value.  Empty sides are 0 and
+    aggregate.  With ``dimensions`` the comparison is made per (dimension,
+    value): the rows in the window are first summed per time and combination of
+    values, and only these sums are repeated for each dimension.  Empty sides are 0 and
     the growth is NULL when the before side is 0.
     """
     widest = 7 * max(weeks)
@@ -30,6 +30,7 @@ def before_after(df: DataFrame, time: str, measure: str, pivot: dt.date, weeks:
     if dimensions:
         pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value"))
                           for d in dimensions])
+        window = window.groupBy(time, *dimensions).agg(F.sum(measure).alias(measure))
         window = window.select(t.alias(time), F.col(measure), F.explode(pairs).alias("__d")) \
             .select(time, measure, "__d.dimension", "__d.value")
         keys = ["dimension", "value"]

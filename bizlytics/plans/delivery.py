@@ -87,30 +87,38 @@ def items(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "customer_orders")
 
 
-def runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Courier runs, one row per order, with typed measures.
+def _typed_runs(raw: DataFrame, measures: tuple[str, ...]) -> DataFrame:
+    """One row per order with its id and the named measures, typed.
 
+    Rows equal in order_id are exact copies, so a distinct over the needed
+    columns alone collapses them: only these are read and shuffled.
     ``distance_exact`` keeps the distance as a decimal for exact arithmetic.
     """
-    # rows equal in order_id are exact copies: a plain distinct (hash aggregate
-    # on the row) collapses them without the sort that first() of text needs
-    raw = read_table(spark, data_dir, "runner_orders").distinct()
+    needed = {"distance" if m == "distance_exact" else m: None for m in measures}
     distance = leading_decimal_text("distance")
-    return raw.select(
-        "order_id", "runner_id",
-        parse_pickup("pickup_time").alias("pickup_time"),
-        distance.try_cast(f"decimal(38,{DISTANCE_SCALE})").alias("distance_exact"),
-        distance.try_cast("double").alias("distance"),
-        leading_integer_text("duration").try_cast("int").alias("duration"),
-        clean_missing("cancellation").alias("cancellation"))
+    typed = {
+        "runner_id": F.col("runner_id"),
+        "pickup_time": parse_pickup("pickup_time"),
+        "distance_exact": distance.try_cast(f"decimal(38,{DISTANCE_SCALE})"),
+        "distance": distance.try_cast("double"),
+        "duration": leading_integer_text("duration").try_cast("int"),
+        "cancellation": clean_missing("cancellation"),
+    }
+    return raw.select("order_id", *needed).distinct().select("order_id", *[typed[m].alias(m) for m in measures])
+
+
+def runs(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
+    """All courier runs, cancelled ones included."""
+    return _typed_runs(read_table(spark, data_dir, "runner_orders"), measures)
 
 
-def delivered_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs(spark, data_dir).where(F.col("cancellation").isNull())
+def delivered_runs(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
+    """Courier runs that were not cancelled."""
+    return _typed_runs(read_table(spark, data_dir, "runner_orders").where(is_missing("cancellation")), measures)
 
 
 def delivered_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items of orders that have a delivered run, with that run's columns."""
+    """Items of orders that have a delivered run."""
     return items(spark, data_dir).join(delivered_runs(spark, data_dir), "order_id")
 
 
@@ -221,7 +229,7 @@ SELECT count(*) AS pizza_order_count, count(DISTINCT order_id) AS order_count FR
 
 
 def completed_by_runner(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivered_runs(spark, data_dir).groupBy("runner_id").agg(
+    return delivered_runs(spark, data_dir, "runner_id").groupBy("runner_id").agg(
         F.count("*").alias("order_count"))
 
 
@@ -267,7 +275,7 @@ def changed_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Here an order counts as delivered when its distance is present and above 0.
     """
-    travelled = runs(spark, data_dir).where(F.col("distance_exact") > 0).select("order_id")
+    travelled = runs(spark, data_dir, "distance_exact").where(F.col("distance_exact") > 0).select("order_id")
     changed = ~is_missing("exclusions") | ~is_missing("extras")
     return (items(spark, data_dir).join(travelled, "order_id")
             .groupBy("customer_id").agg(F.count_if(changed).alias("at_least_1_change"),
@@ -323,7 +331,7 @@ def _minutes(start: str, end: str) -> Column:
 
 def pickup_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean whole minutes from order to pickup per courier, weighted by item."""
-    picked = runs(spark, data_dir).where(F.col("pickup_time").isNotNull())
+    picked = runs(spark, data_dir, "runner_id", "pickup_time").where(F.col("pickup_time").isNotNull())
     return (items(spark, data_dir).join(picked, "order_id")
             .groupBy("runner_id").agg(F.avg(_minutes("order_time", "pickup_time")).alias("avg_arrival_time")))
 
@@ -336,7 +344,7 @@ FROM customer_orders JOIN runs USING (order_id) WHERE pickup_time IS NOT NULL GR
 
 def prep_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean preparation minutes by order size, one vote per delivered order."""
-    picked = delivered_runs(spark, data_dir).where(F.col("pickup_time").isNotNull())
+    picked = delivered_runs(spark, data_dir, "pickup_time").where(F.col("pickup_time").isNotNull())
     per_order = (items(spark, data_dir).join(picked, "order_id")
                  .groupBy("order_id").agg(F.count("*").alias("pizza_order"),
                                           F.min("order_time").alias("order_time"),
@@ -357,7 +365,7 @@ GROUP BY pizza_order
 
 def distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean delivered distance per customer, weighted by item."""
-    counted = delivered_runs(spark, data_dir).where(F.col("distance").isNotNull())
+    counted = delivered_runs(spark, data_dir, "distance").where(F.col("distance").isNotNull())
     return (items(spark, data_dir).join(counted, "order_id")
             .groupBy("customer_id").agg(F.avg("distance").alias("avg_distance")))
 
@@ -369,7 +377,7 @@ FROM customer_orders JOIN delivered USING (order_id) WHERE distance IS NOT NULL
 
 
 def duration_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    timed = delivered_runs(spark, data_dir).where(F.col("duration").isNotNull())
+    timed = delivered_runs(spark, data_dir, "duration").where(F.col("duration").isNotNull())
     return (timed.agg(F.min("duration").alias("min_delivery_time"),
                       F.max("duration").alias("max_delivery_time"))
             .withColumn("dif_delivery_time",
@@ -385,7 +393,7 @@ FROM delivered WHERE duration IS NOT NULL
 
 def speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """km per hour of every delivered order, exact to 2 places."""
-    timed = delivered_runs(spark, data_dir).where(
+    timed = delivered_runs(spark, data_dir, "runner_id", "distance_exact", "duration").where(
         F.col("distance_exact").isNotNull() & (F.col("duration") > 0))
     kmh = half_up_decimal_ratio(F.col("distance_exact"), F.col("duration"), DISTANCE_SCALE, 2, multiplier=60)
     return timed.select("runner_id", "order_id", kmh.alias("avg_speed"))
@@ -400,7 +408,7 @@ FROM delivered WHERE distance IS NOT NULL AND duration > 0
 
 def success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered share of each courier's runs, in percent."""
-    return runs(spark, data_dir).groupBy("runner_id").agg(
+    return runs(spark, data_dir, "runner_id", "cancellation").groupBy("runner_id").agg(
         half_up_ratio(F.count_if(F.col("cancellation").isNull()), F.count("*"), 2, 100)
         .alias("success_percentage"))
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlytics.functions.calendar import parse_month_year
@@ -289,10 +289,11 @@ WHERE m >= (SELECT t FROM thr) GROUP BY month_year
 
 
 # ------------------------------------------------------- eligible interests
-def _eligible(spark: SparkSession, data_dir: str, min_months: int) -> DataFrame:
-    rows = panel(spark, data_dir)
-    keep = months_per_interest(rows).where(F.col("m") >= min_months).select("interest_id")
-    return rows.join(keep, "interest_id", "left_semi")
+def _eligible(spark: SparkSession, data_dir: str, min_months: int, measure: Column) -> DataFrame:
+    """``measure`` of every interest with ``min_months`` months or more, from one grouping."""
+    per_interest = panel(spark, data_dir).where(F.col("interest_id").isNotNull()).groupBy("interest_id").agg(
+        F.count_distinct("month_year").alias("m"), measure)
+    return per_interest.where(F.col("m") >= min_months).drop("m")
 
 
 ELIGIBLE_CTE = PANEL_CTE + f"""
@@ -303,10 +304,8 @@ ELIGIBLE_CTE = PANEL_CTE + f"""
 
 def peak_composition(spark: SparkSession, data_dir: str, min_months: int = MIN_MONTHS) -> DataFrame:
     """Top and bottom ten eligible interests by peak composition, with its month."""
-    rows = _eligible(spark, data_dir, min_months)
-    peaks = rows.groupBy("interest_id").agg(
-        F.max(F.struct("composition", (-F.unix_date("month_year")).alias("neg"), "month_year"))
-        .alias("p"))
+    peaks = _eligible(spark, data_dir, min_months, F.max(
+        F.struct("composition", (-F.unix_date("month_year")).alias("neg"), "month_year")).alias("p"))
     peaks = peaks.select("interest_id", F.col("p.month_year").alias("month_year"),
                          F.col("p.composition").alias("composition"))
     top = top_n(peaks, [F.desc("composition"), F.asc("interest_id")], 10).withColumn("side", F.lit("top"))
@@ -331,8 +330,7 @@ FROM s LEFT JOIN interest_map ON interest_id = id
 
 def best_ranked(spark: SparkSession, data_dir: str, min_months: int = MIN_MONTHS) -> DataFrame:
     """Five eligible interests with the lowest mean ranking."""
-    means = _eligible(spark, data_dir, min_months).groupBy("interest_id").agg(
-        F.avg("ranking").alias("avg_ranking"))
+    means = _eligible(spark, data_dir, min_months, F.avg("ranking").alias("avg_ranking"))
     best = top_n(means, [F.asc("avg_ranking"), F.asc("interest_id")], 5)
     return best.join(_names(spark, data_dir), "interest_id", "left").select(
         "interest_id", "interest_name", "avg_ranking")
@@ -346,8 +344,8 @@ SELECT interest_id, interest_name, avg_ranking FROM a LEFT JOIN interest_map ON
 
 
 def _volatile(spark: SparkSession, data_dir: str, min_months: int) -> DataFrame:
-    spread = _eligible(spark, data_dir, min_months).groupBy("interest_id").agg(
-        F.stddev_samp("percentile_ranking").alias("stddev_percentile"))
+    spread = _eligible(spark, data_dir, min_months,
+                       F.stddev_samp("percentile_ranking").alias("stddev_percentile"))
     return top_n(spread.where(F.col("stddev_percentile").isNotNull()),
                  [F.desc("stddev_percentile"), F.asc("interest_id")], 5)
 
