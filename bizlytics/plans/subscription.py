@@ -21,7 +21,7 @@ from bizlytics.operators.periods import bucket_counts
 from bizlytics.operators.shares import share_of_total
 from bizlytics.operators.timeline import first_time_between, state_as_of, with_next, with_position
 from bizlytics.plans.sqltext import half_up_sql
-from bizlytics.sources.sinks import VersionedTable
+from bizlytics.sources.sinks import MergedTable
 from bizlytics.sources.tables import read_table
 
 # The service's plans by id.
@@ -257,45 +257,29 @@ WHERE plan_id = 2 AND np = 1 AND year(nd) = {REPORT_YEAR}
 CURRENT_PLAN_COLUMNS = ["customer_id", "plan_id", "plan_name", "start_date", "first_start_date"]
 
 
+PLAN_CHANGE_COLUMNS = "customer_id long, plan_id int, start_date date, first_start_date date"
+
+
 def merge_plan_batch(spark: SparkSession, table_path: str, batch: DataFrame, batch_id: str) -> bool:
     """Upsert one batch of plan-change rows into the current-plan table.
 
-    Per customer the batch is reduced to its latest row and earliest start.
-    The stored row is replaced only by a later start; the first start date
-    can only move earlier.  Both rules are idempotent, and a batch id already
-    merged is skipped.  Returns whether the batch was merged.
+    Only the batch's latest plan and earliest start of each customer are
+    written.  A batch id already merged is skipped.  Returns whether the batch
+    was merged.
     """
-    book = VersionedTable(spark, table_path)
-    if batch_id in book.merged_batches():
-        return False
-    incoming = batch.groupBy("customer_id").agg(
-        F.max_by("plan_id", "start_date").alias("b_plan"), F.max("start_date").alias("b_start"),
-        F.min("start_date").alias("b_first"))
-    current = book.current()
-    if current is None:
-        merged = incoming.select("customer_id", F.col("b_plan").alias("plan_id"),
-                                 F.col("b_start").alias("start_date"),
-                                 F.col("b_first").alias("first_start_date"))
-    else:
-        both = current.join(incoming, "customer_id", "full_outer")
-        newer = F.col("b_start").isNotNull() & (F.col("start_date").isNull()
-                                                | (F.col("b_start") > F.col("start_date")))
-        merged = both.select(
-            "customer_id",
-            F.when(newer, F.col("b_plan")).otherwise(F.col("plan_id")).alias("plan_id"),
-            F.when(newer, F.col("b_start")).otherwise(F.col("start_date")).alias("start_date"),
-            F.least("first_start_date", "b_first").alias("first_start_date"))
-    merged = merged.select("customer_id", "plan_id", plan_name("plan_id").alias("plan_name"),
-                           "start_date", "first_start_date")
-    book.commit(merged, batch_id)
-    return True
+    latest = batch.groupBy("customer_id").agg(
+        F.max_by("plan_id", "start_date").alias("plan_id"), F.max("start_date").alias("latest"),
+        F.min("start_date").alias("first_start_date")).withColumnRenamed("latest", "start_date")
+    return MergedTable(spark, table_path, PLAN_CHANGE_COLUMNS).merge(latest, batch_id)
 
 
 def read_current_plans(spark: SparkSession, table_path: str) -> DataFrame:
-    current = VersionedTable(spark, table_path).current()
-    if current is None:
-        raise ValueError(f"no committed version under {table_path}")
-    return current.select(*CURRENT_PLAN_COLUMNS)
+    """Each customer's plan with the latest start over all batches, and the earliest start."""
+    plans = MergedTable(spark, table_path, PLAN_CHANGE_COLUMNS).rows().groupBy("customer_id").agg(
+        F.max_by("plan_id", "start_date").alias("plan_id"), F.max("start_date").alias("latest"),
+        F.min("first_start_date").alias("first_start_date"))
+    return plans.select("customer_id", "plan_id", plan_name("plan_id").alias("plan_name"),
+                        F.col("latest").alias("start_date"), "first_start_date")
 
 
 CURRENT_PLAN_SQL = PLANS_SQL + """

@@ -2,7 +2,7 @@
 
 from bizlytics.sources.tables import SCHEMAS, read_table
 from bizlytics.sources.sinks import (
-    VersionedTable,
+    MergedTable,
     append_batch,
     overwrite_table,
     read_latest_versions,
@@ -12,7 +12,7 @@ from bizlytics.sources.sinks import (
 __all__ = [
     "SCHEMAS",
     "read_table",
-    "VersionedTable",
+    "MergedTable",
     "append_batch",
     "overwrite_table",
     "read_latest_versions",

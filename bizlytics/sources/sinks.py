@@ -4,10 +4,9 @@
   same files, and a job stopped half way leaves no committed partial output.
 * ``write_with_quarantine`` writes accepted and rejected rows in one pass over
   the input, as two partitions of one dataset.
-* ``VersionedTable`` keeps a keyed table current under batch merges without a
-  table format: every merge writes a complete new version next to the old one
-  and records it in a commit log with its batch id, so replaying a batch is a
-  no-op and readers see only complete versions.
+* ``MergedTable`` keeps a keyed table current under batch merges without a
+  table format: every merge appends its batch's reduced rows and records the
+  batch id, so replaying a batch is a no-op and readers see only whole batches.
 * ``append_batch`` / ``read_latest_versions`` form an idempotent change log:
   each batch overwrites its own folder, and readers keep the latest row per key.
 """
@@ -51,56 +50,46 @@ def write_with_quarantine(df: DataFrame, accepted: str, path: str,
     return f"{path}/status={CLEAN}", f"{path}/status={QUARANTINE}"
 
 
-# ----------------------------------------------------------- versioned table
-class VersionedTable:
-    """A keyed table merged batch by batch, one complete version per merge.
+# -------------------------------------------------------------- merged table
+class MergedTable:
+    """A keyed table kept as the reduced rows of every batch merged into it.
 
-    Versions are folders ``v=<n>`` below ``path``; a small commit log
-    (``_commits``, one appended row per merge: version and batch id) says
-    which versions are complete.  A version is written before its log row,
-    so a merge stopped half way leaves an uncommitted folder that the next
-    merge overwrites, and readers only ever see committed versions.  One
-    writer at a time is assumed.
+    A merge writes one batch's rows as their own partition and then records the
+    batch id in a commit log, so its cost is that of the batch, not of the
+    table.  Readers combine the rows of recorded batches by key.  A merge that
+    stopped half way is not recorded; repeating it replaces what it left.  One
+    writer at a time is assumed.  ``columns`` is the rows' schema as DDL.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, columns: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.log = f"{self.path}/_commits"
-        self._log_rows: list[tuple[int, str]] | None = None
-
-    def _committed(self) -> list[tuple[int, str]]:
-        """Committed (version, batch id) pairs, read once per instance."""
-        if self._log_rows is None:
-            try:
-                rows = self.spark.read.schema("version int, batch_id string").parquet(self.log).collect()
-                self._log_rows = sorted((r["version"], r["batch_id"]) for r in rows)
-            except AnalysisException as error:
-                if error.getCondition() != "PATH_NOT_FOUND":
-                    raise
-                self._log_rows = []
-        return self._log_rows
-
-    def merged_batches(self) -> set[str]:
-        return {batch for _, batch in self._committed()}
-
-    def current(self, schema=None) -> DataFrame | None:
-        committed = self._committed()
-        if not committed:
-            return None
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(f"{self.path}/v={committed[-1][0]:08d}")
-
-    def commit(self, df: DataFrame, batch_id: str) -> str:
-        """Write ``df`` as the next version, then record it with ``batch_id``."""
-        committed = self._committed()
-        version = committed[-1][0] + 1 if committed else 1
-        target = f"{self.path}/v={version:08d}"
-        df.write.mode("overwrite").parquet(target)
-        entry = self.spark.createDataFrame([(version, batch_id)], "version int, batch_id string")
-        entry.coalesce(1).write.mode("append").parquet(self.log)
-        self._log_rows = committed + [(version, batch_id)]
-        return target
+        self.columns = columns
+        self.data, self.log = f"{path.rstrip('/')}/rows", f"{path.rstrip('/')}/commits"
+
+    def _read(self, path: str, schema: str) -> DataFrame:
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def has(self, batch_id: str) -> bool:
+        return not self._read(self.log, "batch string").where(F.col("batch") == batch_id).isEmpty()
+
+    def merge(self, rows: DataFrame, batch_id: str) -> bool:
+        """Add a batch's rows; False, and nothing written, if it was merged before."""
+        if self.has(batch_id):
+            return False
+        rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.data)
+        self.spark.createDataFrame([(batch_id,)], "batch string").coalesce(1).write.mode("append").parquet(self.log)
+        return True
+
+    def rows(self) -> DataFrame:
+        """The rows of all merged batches, several for a key that several batches hold."""
+        merged = self._read(self.log, "batch string")
+        return self._read(self.data, f"{self.columns}, batch string").join(merged, "batch", "left_semi").drop("batch")
 
 
 # ---------------------------------------------------------------- change log

@@ -7,7 +7,7 @@ import os
 import tempfile
 
 from bizlytics.plans import clickstream, ledger, subscription
-from bizlytics.sources.sinks import VersionedTable
+from bizlytics.sources.sinks import MergedTable
 from bizlytics.sources.tables import SCHEMAS
 from bizlytics.streaming.visit_stream import read_visit_table, start_visit_stream
 
@@ -34,7 +34,22 @@ def test_balance_merge_corrects_later_months_and_ignores_replays(spark):
     assert not ledger.merge_transaction_batch(spark, table, late, "b")
     got = sorted(tuple(r) for r in ledger.read_balance_table(spark, table).collect())
     assert got == [(1, 2020, 1, -100), (1, 2020, 2, 0), (1, 2020, 3, -30), (2, 2020, 1, 5)]
-    assert len(VersionedTable(spark, table).merged_batches()) == 2
+
+
+def test_stopped_merge_is_not_read_and_can_be_repeated(spark):
+    table = os.path.join(_scratch(), "balances")
+    first, second = _txns(spark, [(1, D(2020, 2, 3), "deposit", 100)]), _txns(spark, [(2, D(2020, 2, 3), "deposit", 7)])
+    ledger.merge_transaction_batch(spark, table, first, "a")
+    before = set(spark.read.parquet(f"{table}/rows").inputFiles())
+    # what a merge leaves that stopped before it was recorded
+    left = spark.createDataFrame([(2, 2020, 2, 5)], ledger.NET_COLUMNS)
+    left.write.parquet(f"{table}/rows/batch=b")
+    assert [tuple(r) for r in ledger.read_balance_table(spark, table).collect()] == [(1, 2020, 2, 100)]
+    assert ledger.merge_transaction_batch(spark, table, second, "b")
+    got = sorted(tuple(r) for r in ledger.read_balance_table(spark, table).collect())
+    assert got == [(1, 2020, 2, 100), (2, 2020, 2, 7)]
+    assert before < set(spark.read.parquet(f"{table}/rows").inputFiles())  # the first batch's files stay
+    assert MergedTable(spark, table, ledger.NET_COLUMNS).has("b")
 
 
 def test_current_plan_keeps_latest_start_and_lowers_first_start(spark):
