@@ -52,6 +52,10 @@ JOBS = {
     "subscription_days_to_annual": (subscription.days_to_annual, subscription.DAYS_TO_ANNUAL_SQL),
     "subscription_upgrade_histogram": (subscription.upgrade_histogram, subscription.UPGRADE_HISTOGRAM_SQL),
     "subscription_downgrades": (subscription.downgrades, subscription.DOWNGRADES_SQL),
+    "subscription_payments": (subscription.payments, subscription.PAYMENTS_SQL),
+    "subscription_retention": (subscription.retention, subscription.RETENTION_SQL),
+    "retail_basket_rules": (retail.basket_rules, None),
+    "ledger_node_storage": (ledger.node_storage, ledger.NODE_STORAGE_SQL),
     "ledger_nodes": (ledger.unique_nodes, ledger.UNIQUE_NODES_SQL),
     "ledger_region_profile": (ledger.region_profile, ledger.REGION_PROFILE_SQL),
     "ledger_spell_days": (ledger.spell_days, ledger.SPELL_DAYS_SQL),

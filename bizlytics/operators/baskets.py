@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,3 +61,27 @@ def top_item_set(df: DataFrame, basket: str, item: str, k: int, names: Sequence[
     counted = item_sets(df, basket, item, k).withColumnRenamed("__count", count_name)
     best = counted.orderBy(F.desc(count_name), *[F.col("__set")[i] for i in range(k)]).limit(1)
     return best.select(*[F.col("__set")[i].alias(name) for i, name in enumerate(names)], count_name)
+
+
+def association_rules(baskets: DataFrame, items: str, min_support: float, min_confidence: float) -> DataFrame:
+    """Rules from a set of items to one more item, of every size.
+
+    ``baskets`` has one row per basket with its array of distinct ``items``,
+    which may be empty.  Frequent sets are grown from distributed pattern trees,
+    so sets that are not frequent are never listed.  Both limits are lowered by
+    a hair for that search and then compared exactly, as fractions of counts.
+    """
+    def reaches(part: Column, whole: Column, least: float) -> Column:
+        limit = Fraction(str(least))
+        wide = lambda x, factor: x.cast("decimal(19,0)") * F.lit(factor).cast("decimal(19,0)")
+        return wide(part, limit.denominator) >= wide(whole, limit.numerator)
+
+    hair = 1 - 1e-9
+    model = FPGrowth(itemsCol=items, minSupport=min_support * hair, minConfidence=min_confidence * hair).fit(baskets)
+    total = baskets.agg(F.count("*")).scalar()
+    counted = model.associationRules.withColumn("total", total).withColumn(
+        "transactions", F.round(F.col("support") * F.col("total")).cast("long"))
+    return (counted.where(reaches(F.col("transactions"), F.col("total"), min_support))
+            .where(reaches(F.col("transactions"), F.round(F.col("transactions") / F.col("confidence")), min_confidence))
+            .select(F.array_sort("antecedent").alias("antecedent"), F.col("consequent")[0].alias("consequent"),
+                    "transactions", "support", "confidence", "lift"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlytics.functions.numeric import half_up_ratio
-from bizlytics.operators.baskets import top_item_set
+from bizlytics.operators.baskets import association_rules, top_item_set
 from bizlytics.operators.percentiles import approx_percentiles, nearest_rank
 from bizlytics.operators.ranking import leaders_with_ties, top_n
 from bizlytics.operators.shares import share_of_total
@@ -369,6 +369,16 @@ def report_questions() -> dict:
     }
 
 
+def basket_rules(spark: SparkSession, data_dir: str, min_support: float = 0.05,
+                 min_confidence: float = 0.6) -> DataFrame:
+    """Cross-selling rules: the product that baskets with certain products are likely to hold too."""
+    bought = F.when(F.col("qty") > 0, F.col("prod_id"))
+    baskets = read_table(spark, data_dir, "basket_lines").where("txn_id is not null").groupBy("txn_id").agg(
+        F.collect_set(bought).alias("products"))
+    return association_rules(baskets, "products", min_support, min_confidence).withColumn(
+        "antecedent", F.array_join("antecedent", ","))
+
+
 def stage_month(spark: SparkSession, data_dir: str, month: dt.date, out_dir: str) -> str:
     """Write one month of basket lines, and the product dimension, to ``out_dir``
     in the layout of the raw tables.

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlytics.functions.calendar import month_name
@@ -21,7 +21,8 @@ from bizlytics.operators.periods import bucket_counts
 from bizlytics.operators.shares import share_of_total
 from bizlytics.operators.timeline import first_time_between, state_as_of, with_next, with_position
 from bizlytics.plans.sqltext import half_up_sql
-from bizlytics.sources.sinks import MergedTable
+from bizlytics.session import shared_dir
+from bizlytics.sources.sinks import MergedTable, overwrite_table
 from bizlytics.sources.tables import read_table
 
 # The service's plans by id.
@@ -31,6 +32,10 @@ TRIAL, BASIC, PRO_MONTHLY, ANNUAL, CHURN = 0, 1, 2, 3, 4
 SNAPSHOT_DATE = dt.date(2020, 12, 31)
 STARTS_SINCE = dt.date(2021, 1, 1)
 REPORT_YEAR = 2020
+BILLED_FROM, BILLED_TO = dt.date(2020, 1, 1), dt.date(2020, 12, 31)
+RETENTION_DATE = dt.date(2021, 4, 30)
+# Price of each paid plan and the months that one payment covers.
+PRICES = {BASIC: ("9.90", 1), PRO_MONTHLY: ("19.90", 1), ANNUAL: ("199.00", 12)}
 
 
 def plan_name(plan: Column | str) -> Column:
@@ -288,3 +293,116 @@ CURRENT_PLAN_SQL = PLANS_SQL + """
         FROM subscriptions GROUP BY customer_id)
 SELECT customer_id, plan_id, plan_name, start_date, first_start_date FROM c LEFT JOIN plans USING (plan_id)
 """
+
+
+def payment_rows(subs: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Payments dated ``first`` to ``last`` that follow from plan starts.
+
+    A plan is paid on its start date and on the same day of each following
+    period until the customer's next plan start.  Payments before ``first`` are
+    only counted, for the numbering; no rows are made for them.
+    """
+    spells = with_next(subs.where(F.col("start_date") <= F.lit(last)), "customer_id", "start_date", ["start_date"])
+    period = F.when(F.col("plan_id") == ANNUAL, PRICES[ANNUAL][1]).otherwise(1)
+    due = lambda n: F.add_months("start_date", (n * F.col("period")).cast("int"))
+
+    def paid_until(end: Column) -> Column:
+        """Payments of a plan up to and including the day ``end``."""
+        months = 12 * (F.year(end) - F.year("start_date")) + F.month(end) - F.month("start_date")
+        whole = F.floor(months / F.col("period")).cast("int")
+        return F.when(F.col("plan_id").isin(*PRICES) & (end >= F.col("start_date")),
+                      whole + (due(whole) <= end).cast("int")).otherwise(0)
+
+    day_before = lambda date: F.date_sub(date, 1)
+    final = F.least(day_before(F.col("next_start_date")), F.lit(last))
+    counted = spells.withColumn("period", period).withColumns({
+        "payments": paid_until(final), "before": paid_until(F.least(final, day_before(F.lit(first))))})
+    earlier = Window.partitionBy("customer_id").orderBy("start_date").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = counted.withColumn("earlier", F.coalesce(F.sum("payments").over(earlier), F.lit(0)))
+    price = F.create_map(*[x for plan, (amount, _) in PRICES.items() for x in (F.lit(plan), F.lit(amount))])
+    return (numbered.where("payments > before")
+            .withColumn("n", F.explode(F.sequence(F.col("before"), F.col("payments") - 1)))
+            .select("customer_id", "plan_id", plan_name("plan_id").alias("plan_name"),
+                    due(F.col("n")).alias("payment_date"),
+                    F.try_element_at(price, "plan_id").cast("decimal(5,2)").alias("amount"),
+                    (F.col("earlier") + F.col("n") + 1).cast("int").alias("payment_number")))
+
+
+def write_payments(spark: SparkSession, data_dir: str, out_path: str, first: dt.date = BILLED_FROM,
+                   last: dt.date = BILLED_TO) -> str:
+    """Replace the payment table of the days ``first`` to ``last`` below ``out_path``.
+
+    Each span of days has its own folder, so billing it again leaves no payment twice."""
+    return overwrite_table(payment_rows(subscriptions(spark, data_dir), first, last), f"{out_path}/{first}_{last}")
+
+
+def payments(spark: SparkSession, data_dir: str, first: dt.date = BILLED_FROM, last: dt.date = BILLED_TO) -> DataFrame:
+    """Bill every customer for a span of days: write the payment table and read it back."""
+    return spark.read.parquet(write_payments(spark, data_dir, shared_dir(spark, "payments"), first, last))
+
+
+PAYMENTS_SQL = PLANS_SQL + f"""
+, prices(plan_id, amount, period) AS (
+  VALUES {", ".join(f"({k}, CAST({a} AS DECIMAL(5,2)), {m})" for k, (a, m) in PRICES.items())}),
+spells AS (SELECT *, lead(start_date) OVER (PARTITION BY customer_id ORDER BY start_date) AS next_start
+           FROM subscriptions),
+due AS (SELECT customer_id, plan_id, amount, next_start,
+               CAST(start_date + to_months(CAST(n * period AS INTEGER)) AS DATE) AS payment_date
+        FROM spells JOIN prices USING (plan_id), range(0, 200) months(n)),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY payment_date) AS payment_number
+             FROM due WHERE payment_date < coalesce(next_start, DATE '9999-12-31'))
+SELECT customer_id, plan_id, plan_name, payment_date, amount, CAST(payment_number AS INTEGER) AS payment_number
+FROM numbered JOIN plans USING (plan_id)
+WHERE payment_date BETWEEN DATE '{BILLED_FROM}' AND DATE '{BILLED_TO}'
+"""
+
+
+def retention(spark: SparkSession, data_dir: str, as_of: dt.date = RETENTION_DATE) -> DataFrame:
+    """Share of each monthly trial cohort on a paid plan at the end of every month up to ``as_of``.
+
+    A paid plan adds one payer in the month it starts and takes one away in the
+    month the next plan starts.  These changes are summed by cohort and month,
+    so the running totals cover a handful of rows whatever the customers' number.
+    """
+    customer = Window.partitionBy("customer_id")
+    subs = subscriptions(spark, data_dir).where(F.col("start_date") <= F.lit(as_of))
+    spells = with_next(subs, "customer_id", "start_date", ["start_date"]).withColumns({
+        "cohort_month": F.trunc(F.min(F.when(F.col("plan_id") == TRIAL, F.col("start_date"))).over(customer), "month"),
+        "position": F.row_number().over(customer.orderBy("start_date"))}).where("cohort_month is not null")
+
+    def change(date: Column, payers: Column, customers: Column) -> Column:
+        month = F.greatest(F.trunc(date, "month"), "cohort_month")
+        return F.struct(month.alias("month"), payers.alias("payers"), customers.alias("customers"))
+
+    pays = F.col("plan_id").isin(*PRICES).cast("int")
+    changes = (spells.select("cohort_month", F.explode(F.array(
+        change(F.col("start_date"), pays, (F.col("position") == 1).cast("int")),
+        change(F.col("next_start_date"), F.when(F.col("next_start_date").isNotNull(), -pays).otherwise(0), F.lit(0))))
+        .alias("c")).groupBy("cohort_month", "c.month")
+        .agg(F.sum("c.payers").alias("payers"), F.sum("c.customers").alias("customers")))
+    # the last month whose end is not after as_of
+    final = F.add_months(F.trunc(F.date_add(F.lit(as_of), 1), "month"), -1)
+    sizes = changes.groupBy("cohort_month").agg(F.sum("customers").alias("customers")).where(
+        F.col("cohort_month") <= final)
+    months = sizes.withColumn("month", F.explode(F.sequence("cohort_month", final, F.expr("interval 1 month"))))
+    so_far = Window.partitionBy("cohort_month").orderBy("month")
+    return (months.join(changes.drop("customers"), ["cohort_month", "month"], "left")
+            .withColumn("paying", F.sum(F.coalesce("payers", F.lit(0))).over(so_far))
+            .select("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+                    "customers", "paying",
+                    half_up_ratio(F.col("paying"), F.col("customers"), 1, 100).alias("retained_percentage")))
+
+
+RETENTION_SQL = f"""
+WITH cohorts AS (SELECT customer_id, CAST(date_trunc('month', min(start_date)) AS DATE) AS cohort_month
+                 FROM subscriptions WHERE plan_id = 0 GROUP BY customer_id),
+ends AS (SELECT customer_id, cohort_month, CAST(n AS INTEGER) AS months_since,
+                last_day(cohort_month + to_months(CAST(n AS INTEGER))) AS month_end
+         FROM cohorts, range(0, 200) months(n)),
+states AS (SELECT e.customer_id, cohort_month, months_since, arg_max(plan_id, start_date) AS plan_id
+           FROM ends e JOIN subscriptions s ON s.customer_id = e.customer_id AND s.start_date <= month_end
+           WHERE month_end <= DATE '{RETENTION_DATE}' GROUP BY ALL)
+SELECT cohort_month, months_since, count(*) AS customers, count(*) FILTER (plan_id IN (1, 2, 3)) AS paying,
+       {half_up_sql('count(*) FILTER (plan_id IN (1, 2, 3))', 'count(*)', 1, 100)} AS retained_percentage
+FROM states GROUP BY cohort_month, months_since
+"""
