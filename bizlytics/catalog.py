@@ -9,7 +9,7 @@ are used through ``plans.ledger``, ``plans.subscription`` and ``streaming``.
 
 from __future__ import annotations
 
-from bizlytics.plans import clickstream, delivery, interest, ledger, loyalty, retail, subscription, weekly
+from bizlytics.plans import clickstream, delivery, interest, ledger, loyalty, propensity, retail, subscription, weekly
 
 JOBS = {
     "retail_totals": (retail.totals, retail.TOTALS_SQL),
@@ -115,6 +115,7 @@ JOBS = {
     "clickstream_funnel_rates": (clickstream.funnel_rates, clickstream.FUNNEL_RATES_SQL),
     "clickstream_visit_summary": (clickstream.visit_summary, clickstream.VISIT_SUMMARY_SQL),
     "clickstream_ingest": (clickstream.ingest, clickstream.INGEST_SQL),
+    "clickstream_purchase_propensity": (propensity.purchase_propensity, None),
     "interest_clean": (interest.clean, interest.CLEAN_SQL),
     "interest_monthly_rows": (interest.monthly_rows, interest.MONTHLY_ROWS_SQL),
     "interest_null_profile": (interest.null_profile, interest.NULL_PROFILE_SQL),
