@@ -7,13 +7,15 @@ texts agree on such a pick only if they share its shingles in the same order,
 which makes agreement a sign of a small edit distance, not just of common
 content.
 
-Texts that agree on a pick are candidates.  Within a group of candidates each
-text is compared with its most similar few, and with those that connect it to
-the rest of the group (a maximum spanning tree), as estimated from min-hash
-values; so work after a group's estimates grows with its size, not with its
-pairs.  Every candidate is verified by a banded alignment of the whole texts:
-distinct shingles aligned in order, over those of either text, must reach
-``least``.
+Texts that agree on a pick are candidates if their similarity, as estimated from
+min-hash values, is not far below ``least``.  A candidate is verified by a banded
+alignment of the whole texts: distinct shingles aligned in order, over those of
+either text, must reach ``least``.  Within a group of candidates each text is
+first verified against its most similar few, and those that connect it to the
+rest of the group (a maximum spanning tree).  These links join most copies; then
+the candidates that they leave in different components are verified until each
+is in one component or found to be no link, so the result is that of verifying
+all candidates.
 
 Defined results: texts that differ in white space alone are copies.  A null
 text or one without a word is in no group.  A text under five words is one
@@ -90,8 +92,8 @@ def min_hashes(hashes: np.ndarray) -> np.ndarray:
     return out
 
 
-def candidate_pairs(columns: dict[str, np.ndarray], least: float) -> pd.DataFrame | None:
-    """Pairs worth verifying in one pair of blocks: a linear number of them."""
+def estimates(columns: dict[str, np.ndarray], least: float) -> np.ndarray:
+    """Estimated similarities in one pair of blocks; -1 where a pair is no candidate or belongs to another pair of blocks."""
     ids = columns["id"]
     values = np.frombuffer(b"".join(columns["values"]), np.uint32).reshape(len(ids), VALUES)
     alike = np.stack([(values == row).mean(1, dtype=np.float32) for row in values])
@@ -99,6 +101,16 @@ def candidate_pairs(columns: dict[str, np.ndarray], least: float) -> pd.DataFram
     np.fill_diagonal(alike, -1)
     if columns["low"][0] != columns["high"][0]:
         alike[columns["block"][:, None] == columns["block"]] = -1
+    return alike
+
+
+def ordered_pairs(a: np.ndarray, b: np.ndarray) -> pd.DataFrame | None:
+    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates() if len(a) else None
+
+
+def first_pairs(columns: dict[str, np.ndarray], least: float) -> pd.DataFrame | None:
+    """Candidates most likely to join the texts of one pair of blocks: a linear number of them."""
+    ids, alike = columns["id"], estimates(columns, least)
     few = min(NEIGHBOURS, len(ids) - 1)
     near = np.argpartition(-alike, few - 1, axis=1)[:, :few]
     a, b = np.repeat(np.arange(len(ids)), few), near.ravel()
@@ -106,8 +118,37 @@ def candidate_pairs(columns: dict[str, np.ndarray], least: float) -> pd.DataFram
         tree = spanning_tree(alike)
         a, b = np.append(a, tree[0]), np.append(b, tree[1])
     good = alike[a, b] >= 0
-    a, b = ids[a[good]], ids[b[good]]
-    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates() if len(a) else None
+    return ordered_pairs(ids[a[good]], ids[b[good]])
+
+
+def separate_links(columns: dict[str, np.ndarray], least: float) -> pd.DataFrame | None:
+    """Links that join the components of one pair of blocks, found among all its candidates.
+
+    Shingles in common are counted first: no more than those can be aligned."""
+    ids, part = columns["id"], np.unique(columns["part"], return_inverse=True)[1]
+    wanted = (estimates(columns, least) >= 0) & (part[:, None] != part)
+    used = np.flatnonzero(wanted.any(1))
+    if not len(used):
+        return None
+    ids, part, wanted = ids[used], part[used], wanted[np.ix_(used, used)]
+    texts = [np.frombuffer(columns["hashes"][i], np.uint64) for i in used]
+    sizes = np.array([len(t) for t in texts])
+    ends = np.cumsum(sizes)
+    codes = np.unique(np.concatenate(texts), return_inverse=True)[1]
+    held = np.zeros(codes.max() + 1, np.int32)
+    links = []
+    for i, own in enumerate(np.split(codes, ends[:-1])):
+        if not (wanted[i, i:] & (part[i:] != part[i])).any():
+            continue
+        held[own] = 1
+        shared = np.add.reduceat(held[codes], ends - sizes)
+        held[own] = 0
+        alike = shared / (sizes[i] + sizes - shared)
+        for k in np.flatnonzero(wanted[i, i:] & (alike[i:] >= least)) + i:
+            if part[i] != part[k] and aligned_share(texts[i], texts[k], least) >= least:
+                links.append((ids[i], ids[k]))
+                part[part == part[k]] = part[i]
+    return pd.DataFrame(links, columns=["a", "b"]) if links else None
 
 
 def spanning_tree(alike: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,11 +166,15 @@ def spanning_tree(alike: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ends[0], ends[1]
 
 
-def aligned_share(a: str, b: str, least: float) -> float:
+def distinct_shingles(text: str | None) -> np.ndarray:
+    hashes, first = shingles(text or "")
+    return hashes[first]
+
+
+def aligned_share(left: np.ndarray, right: np.ndarray, least: float) -> float:
     """Distinct shingles aligned in order over those of either text.
 
     Texts that reach ``least`` can only align positions this far apart: the band."""
-    left, right = (hashes[first] for hashes, first in map(shingles, (a, b)))
     total = len(left) + len(right)
     band = total - 2 * np.ceil(least * total / (1 + least))
     _, i, j = np.intersect1d(left, right, assume_unique=True, return_indices=True)
@@ -176,12 +221,13 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", least:
 
     members = texts.select("id", F.explode("keys").alias("pick"))
     together = in_blocks(members, ["pick"], "id", BLOCK).join(texts.select("id", "values"), "id")
-    pairs = map_groups(together, ["pick", "low", "high"], lambda c: candidate_pairs(c, least),
+    pairs = map_groups(together, ["pick", "low", "high"], lambda c: first_pairs(c, least),
                        "a long, b long").distinct()
 
     def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            good = [aligned_share(x, y, least) >= least for x, y in zip(batch["text_a"], batch["text_b"])]
+            good = [aligned_share(distinct_shingles(x), distinct_shingles(y), least) >= least
+                    for x, y in zip(batch["text_a"], batch["text_b"])]
             yield batch.loc[good, ["a", "b"]]
 
     pairs = saved(pairs)
@@ -190,6 +236,24 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", least:
     links = pairs.join(needed.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a") \
         .join(needed.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b") \
         .mapInPandas(verified, "a long, b long")
+    joined = saved(connected_components(links))
+
+    # groups so small that all their pairs were verified above have nothing left
+    parts = members.join(joined, F.col("id") == F.col("node"), "left") \
+        .select("id", "pick", F.coalesce("component", "id").alias("part"))
+    split = parts.groupBy("pick").agg(F.count("*").alias("n"), F.min("part").alias("least"), F.max("part").alias("most")) \
+        .where((F.col("n") > NEIGHBOURS + 1) & (F.col("least") < F.col("most"))).select("pick")
+    parts = saved(parts.join(split, "pick"))
+
+    @F.pandas_udf("binary")
+    def hashes_of(values: pd.Series) -> pd.Series:
+        return values.map(lambda value: distinct_shingles(value).tobytes())
+
+    whole = given.join(parts.select("id").distinct(), "id").select("id", hashes_of("text").alias("hashes")) \
+        .where(F.length("hashes") > 0).join(texts.select("id", "values"), "id")
+    apart = map_groups(in_blocks(parts, ["pick"], "id", BLOCK).join(saved(whole), "id"), ["pick", "low", "high"],
+                       lambda c: separate_links(c, least), "a long, b long")
+    links = joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(apart)
     same_text = sketches.join(copies, ["same", "sum"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
     groups = connected_components(links.union(same_text))
     return given.select("id").distinct().join(groups, F.col("id") == F.col("node"), "left").select(

@@ -169,6 +169,19 @@ def test_near_copies_of_a_reordered_text_are_no_copies(spark):
     assert near_copies(docs).where("kept").count() == 2
 
 
+def test_near_copies_are_found_behind_reordered_texts(spark):
+    # the reordered texts look most alike to both copies, but only the copies are alike in order
+    blocks = [prose(20 + i, 60) for i in range(10)]
+    turned = lambda i: sum(blocks[i:] + blocks[:i], [])
+    copy = turned(0)
+    for at in range(9, 600, 67):
+        copy[at] = "changed"
+    texts = [turned(0), copy, *map(turned, range(1, 10))]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["group_id"] for r in near_copies(docs).collect()}
+    assert found[1] == 0
+
+
 def test_scores_favour_texts_like_the_target(spark, odd):
     docs = spark.createDataFrame([(i, " ".join(prose(i, 80)) if i % 2 else "0 1 " * 80) for i in range(20)],
                                  "doc_id long, text string")
