@@ -5,7 +5,8 @@ shingle counts as another one.  Each of several random orders picks the
 ``picked`` shingles that come first in it and keeps them in text order.  Two
 texts agree on such a pick only if they share its shingles in the same order,
 which makes agreement a sign of a small edit distance, not just of common
-content.
+content.  Picks are also made from first occurrences alone, so that texts which
+differ in how often a passage repeats can agree.
 
 Texts that agree on a pick are candidates if their similarity, as estimated from
 min-hash values, is not far below ``least``.  A candidate is verified by a banded
@@ -202,11 +203,12 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", least:
         for batch in batches:
             rows = []
             for name, value in zip(batch["id"], batch["text"]):
-                hashes, _ = shingles(value or "")
+                hashes, first = shingles(value or "")
                 if len(hashes):
                     same = mixed(hashes + np.arange(len(hashes), dtype=np.uint64)).sum(dtype=np.uint64)
                     rows.append((name, int(same.view(np.int64)), int(hashes.sum(dtype=np.uint64).view(np.int64)),
-                                 order_sketches(hashes).view(np.int64), min_hashes(hashes).tobytes()))
+                                 np.union1d(order_sketches(hashes), order_sketches(hashes[first])).view(np.int64),
+                                 min_hashes(hashes[first]).tobytes()))
                 else:
                     rows.append((name, None, None, None, None))
             yield pd.DataFrame(rows, columns=["id", "same", "sum", "keys", "values"]).astype(

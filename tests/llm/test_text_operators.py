@@ -182,6 +182,12 @@ def test_near_copies_are_found_behind_reordered_texts(spark):
     assert found[1] == 0
 
 
+def test_near_copies_may_repeat_a_passage_more_often(spark):
+    words, line = prose(6, 150), prose(7, 12)
+    docs = spark.createDataFrame([(1, " ".join(words + line)), (2, " ".join(words + line * 40))], "doc_id long, text string")
+    assert near_copies(docs).where("kept").count() == 1
+
+
 def test_scores_favour_texts_like_the_target(spark, odd):
     docs = spark.createDataFrame([(i, " ".join(prose(i, 80)) if i % 2 else "0 1 " * 80) for i in range(20)],
                                  "doc_id long, text string")
