@@ -5,7 +5,9 @@ it, fewer the further away they are, discounted by the share of its text that
 lies in links.  The element with the most points holds the article; it is kept
 with those of its siblings that are not mostly links.  Menus, notices,
 adverts, forms, reader comments and the like give and get no points and are
-never part of the text.
+never part of the text.  Where only a class, id or role says so, a block that
+holds most of the page's points is kept: such names also occur on containers of
+the article ("has-sidebar", "comments-open").
 
 Defined results: null, empty or text-free pages give an empty text.
 """
@@ -27,7 +29,7 @@ tbody td tfoot th thead tr ul""".split())
 #: Elements that never hold article text.
 UNWANTED = set("""aside button canvas datalist dialog embed footer form head iframe input label menu nav noscript object
 script select style svg template textarea title""".split())
-#: Words in a class, id or role that mark such an element.
+#: Words in a class, id or role that mark such an element, unless it holds most of the page.
 UNWANTED_WORDS = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
 complementary consent contentinfo cookie cookies dialog disqus footer gdpr login masthead menu modal nav navbar
 navigation newsletter notice notices outbrain overlay pager pagination popup privacy promo promoted promotion related
@@ -46,7 +48,7 @@ class PageTree(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.unwanted = ["page"], [-1], [False]
+        self.tags, self.parents, self.unwanted, self.marked = ["page"], [-1], [False], [False]
         self.open = [0]
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self.parts: list[str] = []
@@ -92,7 +94,9 @@ class PageTree(HTMLParser):
         inside = self.open[-1]
         self.tags.append(tag)
         self.parents.append(inside)
-        self.unwanted.append(self.unwanted[inside] or self.is_unwanted(tag, attrs))
+        marked = self.is_marked(tag, attrs)
+        self.marked.append(marked and tag in BLOCK)
+        self.unwanted.append(self.unwanted[inside] or self.is_unwanted(tag, attrs) or marked and tag not in BLOCK)
         self.open.append(len(self.tags) - 1)
 
     def is_unwanted(self, tag: str, attrs: list) -> bool:
@@ -102,13 +106,39 @@ class PageTree(HTMLParser):
             return False
         if tag == "header":
             return not any(self.tags[i] in ("article", "main") for i in self.open)
-        for name, value in attrs:
-            if name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
-            if name in ("class", "id", "role") and value:
-                if any(part.lower() in UNWANTED_WORDS for part in NAME_PARTS.findall(value)):
-                    return True
-        return False
+        return any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
+
+    def is_marked(self, tag: str, attrs: list) -> bool:
+        return tag not in ("html", "body", "article", "main", "header") and any(
+            part.lower() in UNWANTED_WORDS for name, value in attrs if name in ("class", "id", "role") and value
+            for part in NAME_PARTS.findall(value))
+
+    def around(self, at: int) -> list[int]:
+        """An element and those that hold it, inner ones first."""
+        found = []
+        while at >= 0:
+            found.append(at)
+            at = self.parents[at]
+        return found
+
+    def drop_marked(self) -> None:
+        """Drop marked elements, inner ones first, that hold at most half of the points
+        left or stand beside an article."""
+        held, dropped = [0.0] * len(self.tags), set()
+        for at, text, in_links in self.blocks:
+            for element in self.around(at):
+                held[element] += worth(text, in_links)
+        articles = [i for i, tag in enumerate(self.tags) if tag in ("article", "main") and held[i]
+                    and not any(self.marked[k] for k in self.around(i))]
+        for element in range(len(self.tags) - 1, 0, -1):
+            if self.marked[element]:
+                around = self.around(element)
+                if 2 * held[element] <= held[0] or any(i not in around for i in articles):
+                    dropped.add(element)
+                    points = held[element]
+                    for i in around:
+                        held[i] -= points
+        self.blocks = [block for block in self.blocks if dropped.isdisjoint(self.around(block[0]))]
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in VOID:
@@ -121,23 +151,29 @@ class PageTree(HTMLParser):
                 self.in_links += len(data.strip())
 
 
+def worth(text: str, in_links: int) -> float:
+    """Points that a block of text gives."""
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - in_links / len(text))
+
+
 def main_text(html: str | None) -> str:
     if not html:
         return ""
     tree = PageTree()
     tree.feed(html)
     tree.close()
+    tree.drop_marked()
     if not tree.blocks:
         return ""
     points = dict.fromkeys(range(len(tree.tags)), 0.0)
     size, linked = [0] * len(tree.tags), [0] * len(tree.tags)
     for at, text, in_links in tree.blocks:
-        worth = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - in_links / len(text))
+        given = worth(text, in_links)
         # a paragraph's own element is skipped: what stands around it is scored
         around = tree.parents[at] if tree.tags[at] in ("p", "pre", "li", "td", "dd", "h1", "h2", "h3") else at
         share = 1.0
         while around >= 0:
-            points[around] += worth * share
+            points[around] += given * share
             share = share / 2 if share == 1 else share * 2 / 3
             around = tree.parents[around]
         while at >= 0:

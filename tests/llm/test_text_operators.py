@@ -221,6 +221,15 @@ def test_secrets_are_found_and_dates_left_alone(spark):
     assert [r[0] for r in found] == ["secret:13:53"]
 
 
+def test_page_in_a_container_named_after_its_surroundings():
+    for name in ("content has-sidebar", "post comments-open"):
+        page = (f"<body><nav>Home</nav><div class='{name}'><h2>Title</h2><p>One, two, three, four.</p><p>More, of, it.</p>"
+                "<div class=sidebar><p>Also read</p></div></div>")
+        assert main_text(page) == "Title\n\nOne, two, three, four.\n\nMore, of, it."
+    page = "<body><article><p>Short.</p></article><div class=comments><p>long, long, long, long reply</p></div>"
+    assert main_text(page) == "Short."
+
+
 def test_page_text_by_hand():
     page = ("<html><body><nav><a href=/>Home</a></nav><header><h1>Site</h1></header><div class='cookie-notice'>We, use, "
             "cookies</div><div id=main-text><h2>T &amp; U</h2><p>Hello <a href=x>there</a>,\n big  world<p>Second<br>line"
