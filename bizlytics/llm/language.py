@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .sampling import attach_text, smallest_hashes
+from .sampling import attach_text, smallest_hashes_of_each
 
 #: Columns of the presence matrix; n-grams are hashed to them.
 WIDTH = 1 << 14
@@ -62,16 +62,17 @@ def unpacked(bits: np.ndarray) -> np.ndarray:
 
 
 def fit_language(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
-                 max_documents: int = 3000, landmarks: int = 96, ridge: float = 1e-3) -> LanguageModel:
-    """Fit on at most ``max_documents`` documents with a known language, chosen by
-    hash; landmarks are spread evenly over the languages."""
+                 max_documents: int = 750, landmarks: int = 96, ridge: float = 1e-3) -> LanguageModel:
+    """Fit on at most ``max_documents`` documents of each known language, chosen by
+    hash, so that rare languages are learnt too.  Landmarks are spread evenly over
+    the languages, one for each at least, and all languages weigh the same."""
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
         return pd.Series([np.packbits(presence([t])[0] > 0).tobytes() for t in texts])
 
     known = docs.where(F.col(lang).isNotNull())
-    chosen = smallest_hashes(known.select(key), key, max_documents)
+    chosen = smallest_hashes_of_each(known, key, lang, max_documents)
     rows = (attach_text(known.select(key, F.col(text).alias("_text"), F.col(lang).alias("_lang")), chosen, key)
             .where(F.col("_text").rlike(r"\p{L}")).select("_lang", packed("_text").alias("_bits")).toPandas())
     if rows.empty:
@@ -80,7 +81,7 @@ def fit_language(docs: DataFrame, key: str = "doc_id", text: str = "text", lang:
     bits = np.frombuffer(b"".join(rows["_bits"]), np.uint8).reshape(len(rows), -1)
     languages = sorted(rows["_lang"].unique())
     turn = rows.groupby("_lang").cumcount().to_numpy()
-    marks = bits[np.argsort(turn, kind="stable")[:landmarks]]
+    marks = bits[np.argsort(turn, kind="stable")[:max(landmarks, len(languages))]]
 
     held = unpacked(marks)
     kernel = np.concatenate([unpacked(bits[i:i + BLOCK]) @ held.T for i in range(0, len(bits), BLOCK)]).astype(float)
@@ -89,8 +90,10 @@ def fit_language(docs: DataFrame, key: str = "doc_id", text: str = "text", lang:
     to_coordinates = vectors[:, kept] / np.sqrt(values[kept])
     points = kernel @ to_coordinates
     targets = np.where(rows["_lang"].to_numpy()[:, None] == np.array(languages, object), 1.0, -1.0)
-    gram = points.T @ points + ridge * len(points) * np.eye(points.shape[1])
-    return LanguageModel(languages, marks, to_coordinates @ np.linalg.solve(gram, points.T @ targets))
+    counts = rows.groupby("_lang")["_lang"].transform("size").to_numpy()
+    weighted = points * (len(rows) / len(languages) / counts)[:, None]
+    gram = weighted.T @ points + ridge * len(points) * np.eye(points.shape[1])
+    return LanguageModel(languages, marks, to_coordinates @ np.linalg.solve(gram, weighted.T @ targets))
 
 
 def predicted_language(model: LanguageModel, text: str | Column = "text") -> Column:

@@ -59,6 +59,19 @@ def test_language_of_held_out_documents(spark):
     assert found.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] >= 0.95
 
 
+def test_a_rare_language_is_learnt(spark):
+    from bizlytics.llm.language import fit_language, predicted_language
+
+    # about a dozen documents, those that a sample by hash over all languages takes last
+    rare = F.xxhash64(F.col("doc_id").cast("string"), F.lit("sample")) > 2**63 - 2**51
+    docs = spark.range(99_000).withColumnRenamed("id", "doc_id").select(
+        "doc_id", F.when(rare, "xx").otherwise("en").alias("lang"),
+        F.when(rare, F.concat(F.lit("zuqo vyxa kwizu "), "doc_id")).otherwise(F.concat(F.lit("the old river "), "doc_id")).alias("text"))
+    found = predicted_language(fit_language(docs))["lang_pred"]
+    assert {r[0] for r in docs.where("lang = 'xx'").select(found).collect()} == {"xx"}
+    assert {r[0] for r in docs.where("doc_id < 7").select(found).collect()} == {"en"}
+
+
 def test_scores_of_odd_texts_and_without_training_rows(spark, odd):
     from bizlytics.llm.crf_quality import fit_quality, quality_score
     from bizlytics.llm.language import fit_language, predicted_language
