@@ -234,6 +234,17 @@ def test_secrets_are_found_and_dates_left_alone(spark):
     assert [r[0] for r in found] == ["secret:13:53"]
 
 
+def test_rare_secrets_are_learnt_among_many_numbers(spark):
+    from bizlytics.llm.pii import fit_secrets
+
+    # made-up keys and part numbers
+    texts = [" ".join(str(10**12 + 7919 * (300 * i + j)) for j in range(300)) for i in range(400)]
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(12)]
+    docs = spark.createDataFrame([(t,) for t in texts + [f"the token is {k}" for k in keys]], "text string")
+    found = docs.select(listed(personal_spans(fit_secrets(docs)), ["secret"]).alias("s")).where("s <> ''").collect()
+    assert [r[0] for r in found] == ["secret:13:53"] * 12
+
+
 def test_page_in_a_container_named_after_its_surroundings():
     for name in ("content has-sidebar", "post comments-open"):
         page = (f"<body><nav>Home</nav><div class='{name}'><h2>Title</h2><p>One, two, three, four.</p><p>More, of, it.</p>"
