@@ -14,6 +14,7 @@ from .language import fit_language, predicted_language
 from .lm_score import lm_scores
 from .near_copies import near_copies
 from .packing import pack, token_pieces
+from .periodic_runs import periodic_runs
 from .pii import KINDS, fit_secrets, listed, personal_spans
 from .rules import fit_rules, rule_verdict
 from .vector_links import linked_vectors
@@ -101,3 +102,17 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     pieces = token_pieces(read_table(spark, data_dir, "documents"),
                           vocabulary("byte_bpe_50k.tiktoken", tokenizer_dir))
     return pack(pieces.drop("ids")).withColumnRenamed("id", "doc_id")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document the number of periodic runs, the longest one (ties: the first, then
+    the shortest period), and digests of all runs and of the text without repeats."""
+    found = docs.select("doc_id", periodic_runs().alias("found")).select("doc_id", "found.*")
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("shorter"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"),
+        (-F.col("longest.shorter")).alias("length"), F.col("longest.period").alias("period"),
+        F.floor(-1000 * F.col("longest.shorter") / F.col("longest.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
