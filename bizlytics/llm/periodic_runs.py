@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 #: Longest period found by comparing words at each lag.
 SHORT = 4
 #: Words whose runs are searched at once (a longer text is searched alone).
-BLOCK = 1 << 21
+BLOCK = 1 << 16
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -110,8 +110,9 @@ def seeded_stretches(words: np.ndarray, hashes: np.ndarray, least: int) -> Itera
             yield lag, begin, end
 
 
-def find_runs(words: np.ndarray, least_length: int, least_periods: int) -> np.ndarray:
-    """Rows of start, length and period of all runs in an array of word numbers."""
+def find_runs(words: np.ndarray, longest: int, least_length: int, least_periods: int) -> np.ndarray:
+    """Rows of start, length and period of all runs in an array of word numbers, none
+    of which is longer than ``longest``."""
     found = []
     for lag in range(1, SHORT + 1):
         starts, ends = short_stretches(words, lag)
@@ -119,7 +120,7 @@ def find_runs(words: np.ndarray, least_length: int, least_periods: int) -> np.nd
         found += [(lag, a, b) for a, b in zip(starts[long].tolist(), ends[long].tolist())]
     hashes, span = mixed(words.astype(np.uint64)), 1
     least = SHORT
-    while least_periods * (least + 1) <= len(words):
+    while least_periods * (least + 1) <= longest:
         while span < 2 * least:
             hashes, span = mixed(hashes[:-span]) + hashes[span:], span * 2
         found += [s for s in seeded_stretches(words, hashes, least)
@@ -152,7 +153,7 @@ def runs_of_texts(texts: list[list[bytes]], least_length: int, least_periods: in
     every[:] = [word for words in texts for word in (*words, None)]
     numbers = pd.factorize(every)[0].astype(np.int64)
     numbers[ends - 1] = -np.arange(1, len(texts) + 1)
-    runs = find_runs(numbers, least_length, least_periods)
+    runs = find_runs(numbers, int(sizes.max()) - 1, least_length, least_periods)
     owner = np.searchsorted(ends, runs[:, 0], side="right")
     runs[:, 0] -= (ends - sizes)[owner]
     return np.split(runs, np.searchsorted(owner, np.arange(1, len(texts))))
