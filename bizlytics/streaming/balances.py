@@ -27,8 +27,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bizlytics.plans.ledger import BALANCE_KEY, signed_amount
 from bizlytics.plans.subscription import CURRENT_PLAN_COLUMNS, plan_name
-from bizlytics.sources.sinks import append_batch, read_latest_versions
 from bizlytics.sources.tables import SCHEMAS
+from bizlytics.streaming.upserts import read_upserts, start_upserts
 
 BALANCE_SCHEMA = "customer_id long, year_number int, month_number int, closing_balance long"
 BALANCE_STATE = "months array<int>, nets array<long>"
@@ -83,26 +83,13 @@ def current_plan_updates(subscriptions: DataFrame) -> DataFrame:
                                "start_date", "first_start_date")
 
 
-def _start(updates: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool,
-           interval: str) -> StreamingQuery:
-    changes = f"{out_dir.rstrip('/')}/changes"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, changes, batch_id)
-
-    writer = (updates.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
-
-
 def start_balance_stream(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
                          files_per_batch: int = 1, available_now: bool = True,
                          interval: str = "1 minute") -> StreamingQuery:
     """Merge transaction files arriving under ``source`` into the balance table."""
     stream = (spark.readStream.schema(SCHEMAS["customer_transactions"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
-    return _start(balance_updates(stream), out_dir, checkpoint_dir, available_now, interval)
+    return start_upserts(balance_updates(stream), out_dir, checkpoint_dir, available_now, interval)
 
 
 def start_current_plan_stream(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
@@ -111,16 +98,14 @@ def start_current_plan_stream(spark: SparkSession, source: str, out_dir: str, ch
     """Merge plan-change files arriving under ``source`` into the current-plan table."""
     stream = (spark.readStream.schema(SCHEMAS["subscriptions"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
-    return _start(current_plan_updates(stream), out_dir, checkpoint_dir, available_now, interval)
+    return start_upserts(current_plan_updates(stream), out_dir, checkpoint_dir, available_now, interval)
 
 
 def read_balances(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current closing balances: the newest row per customer and month."""
-    latest = read_latest_versions(spark, f"{out_dir.rstrip('/')}/changes", BALANCE_KEY)
-    return latest.select(*BALANCE_KEY, "closing_balance")
+    return read_upserts(spark, out_dir, BALANCE_KEY).select(*BALANCE_KEY, "closing_balance")
 
 
 def read_current_plans(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current plan per customer: the newest row per customer."""
-    latest = read_latest_versions(spark, f"{out_dir.rstrip('/')}/changes", ["customer_id"])
-    return latest.select(*CURRENT_PLAN_COLUMNS)
+    return read_upserts(spark, out_dir, ["customer_id"]).select(*CURRENT_PLAN_COLUMNS)

@@ -1,20 +1,9 @@
 """Keep the per-visit summary current from a stream of click events.
 
-Events are read as files arrive, in arrival order, and may be up to 72 hours
-late relative to their event time; repeated deliveries of an event may land
-in different micro-batches.
-
-* Repeats are removed by Spark's streaming de-duplication on
-  (visit_id, sequence_number, event time).  Its state is bounded by an
-  event-time watermark set a little beyond the lateness bound, so no event is
-  ever treated as late while keys older than the bound are purged.
-* The per-visit measures are a streaming aggregation in update mode: its state
-  keeps one partial row per visit, so a late event updates the visit it
-  belongs to rather than producing a second row.
-* Each micro-batch's changed visits are written by ``foreachBatch`` into their
-  own change-log folder named by batch id.  A batch replayed after a restart
-  rewrites the same folder, so nothing is counted twice; readers take the
-  newest row per visit (``read_visit_table``) or compact the log.
+The state of a visit is the set of its events, so repeated deliveries count once,
+in whichever batches they arrive, and events may arrive in any order and at any
+time after they happened.  Visits that have been idle leave the state; events that
+still arrive for one are combined with its stored rows on reading.
 """
 
 from __future__ import annotations
@@ -23,54 +12,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bizlytics.plans.clickstream import CAMPAIGNS, VISIT_COLUMNS, finish_visits, visit_aggregates
-from bizlytics.sources.sinks import append_batch, read_latest_versions
+from bizlytics.operators.funnel import CART_ADD, CLICK, IMPRESSION, PURCHASE, VIEW
+from bizlytics.plans.clickstream import CAMPAIGNS, VISIT_COLUMNS, finish_visits
 from bizlytics.sources.tables import SCHEMAS
-
-LATENESS_HOURS = 72
-# margin over the lateness bound: covers the watermark's strict comparison and
-# a daylight-saving shift when event times are read in a local session zone
-WATERMARK_MARGIN_HOURS = 2
+from bizlytics.streaming.upserts import PERIOD, partial_rows, read_upserts, start_upserts
 
 
-def visit_updates(events: DataFrame, pages: DataFrame, campaigns=CAMPAIGNS,
-                  lateness_hours: int = LATENESS_HOURS) -> DataFrame:
-    """Streaming plan: de-duplicated events aggregated per visit."""
-    stamped = events.withColumn("__event_ts", F.col("event_time").cast("timestamp"))
-    unique = (stamped.withWatermark("__event_ts", f"{lateness_hours + WATERMARK_MARGIN_HOURS} hours")
-              .dropDuplicates(["visit_id", "sequence_number", "__event_ts"]))
-    named = unique.join(pages.select("page_id", "page_name"), "page_id", "left")
-    return finish_visits(named.groupBy("visit_id").agg(*visit_aggregates()), campaigns)
+def visit_updates(events: DataFrame, pages: DataFrame, period: str = PERIOD) -> DataFrame:
+    """Streaming plan: the distinct events of each visit."""
+    named = events.join(pages.select("page_id", "page_name"), "page_id", "left")
+    return partial_rows(named, "visit_id", [
+        F.max("user_id").alias("user_id"), F.min("event_time").alias("visit_start_time"),
+        F.collect_set(F.struct("sequence_number", "event_type", "page_name")).alias("events")], period)
 
 
-def start_visit_stream(spark: SparkSession, source_dir: str, pages_path: str, out_dir: str,
-                       checkpoint_dir: str, campaigns=CAMPAIGNS, files_per_batch: int = 1,
-                       available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
-    """Start the stream from raw event files in ``source_dir``.
-
-    With ``available_now`` the query processes every file present and stops;
-    otherwise it keeps running on ``interval``.  ``checkpoint_dir`` must be a
-    shared folder; restarting with the same folder resumes where it stopped.
-    """
+def start_visit_stream(spark: SparkSession, source: str, pages_path: str, out_dir: str, checkpoint_dir: str,
+                       files_per_batch: int = 1, available_now: bool = True, interval: str = "1 minute",
+                       period: str = PERIOD) -> StreamingQuery:
+    """Start the stream from the raw event files in ``source``, a folder or a pattern."""
     events = (spark.readStream.schema(SCHEMAS["web_events"])
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+              .option("maxFilesPerTrigger", files_per_batch).parquet(source))
     pages = spark.read.schema(SCHEMAS["page_hierarchy"]).parquet(pages_path)
-    updates = visit_updates(events, pages, campaigns)
-    changes = f"{out_dir.rstrip('/')}/changes"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, changes, batch_id)
-
-    writer = (updates.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
-
-
-def read_visit_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current visit summary: the newest row of each visit in the change log."""
-    latest = read_latest_versions(spark, f"{out_dir.rstrip('/')}/changes", ["visit_id"])
-    return latest.select(*VISIT_COLUMNS)
+    return start_upserts(visit_updates(events, pages, period), out_dir, checkpoint_dir, available_now, interval)
+
+
+def read_visit_table(spark: SparkSession, out_dir: str, campaigns=CAMPAIGNS) -> DataFrame:
+    """Current visit summary, with the same columns as the batch job's."""
+    parts = read_upserts(spark, out_dir, ["visit_id", "period"])
+    visits = parts.groupBy("visit_id").agg(
+        F.max("user_id").alias("user_id"), F.min("visit_start_time").alias("visit_start_time"),
+        F.array_distinct(F.flatten(F.collect_list("events"))).alias("events"))
+    count = lambda kind: F.size(F.filter("events", lambda e: e["event_type"] == kind)).cast("long")
+    cart = F.filter("events", lambda e: (e["event_type"] == CART_ADD) & e["page_name"].isNotNull())
+    measured = visits.select(
+        "visit_id", "user_id", "visit_start_time", count(VIEW).alias("page_views"), count(CART_ADD).alias("cart_adds"),
+        (count(PURCHASE) > 0).cast("int").alias("purchase"), count(IMPRESSION).alias("impression"),
+        count(CLICK).alias("click"),
+        F.transform(cart, lambda e: F.struct(e["sequence_number"], e["page_name"].alias("page_name"))).alias("cart"))
+    return finish_visits(measured, campaigns).select(*VISIT_COLUMNS)
 
 
 def compact_visit_table(spark: SparkSession, out_dir: str, snapshot_path: str) -> str:

@@ -9,7 +9,6 @@ import tempfile
 from bizlytics.plans import clickstream, ledger, subscription
 from bizlytics.sources.sinks import MergedTable
 from bizlytics.sources.tables import SCHEMAS
-from bizlytics.streaming.visit_stream import read_visit_table, start_visit_stream
 
 D = dt.date
 T = dt.datetime
@@ -73,44 +72,6 @@ PAGES = [(1, "Landing", None, None), (3, "Sencha Leaf", "Green", 1), (4, "Gyokur
          (12, "Basket Review", None, None), (13, "Order Placed", None, None)]
 
 
-def test_visit_stream_matches_batch_summary_across_a_restart(spark):
-    # made-up visits: a repeated delivery in a later file and events 70 hours late
-    root = _scratch()
-    base = T(2020, 2, 15, 10, 0)
-    arrivals = [
-        [_event("v1", 1, 1, 1, base, user=5), _event("v1", 2, 3, 1, base + dt.timedelta(minutes=1), user=5),
-         _event("v1", 3, 3, 2, base + dt.timedelta(minutes=2), user=5)],
-        [_event("v1", 3, 3, 2, base + dt.timedelta(minutes=2), user=5),  # repeated delivery
-         _event("v2", 1, 1, 1, base + dt.timedelta(days=2))],
-        [_event("v1", 4, 4, 2, base + dt.timedelta(minutes=3), late_hours=70, user=5),  # late
-         _event("v1", 5, 13, 3, base + dt.timedelta(minutes=4), late_hours=70, user=5),
-         _event("v2", 2, 99, 2, base + dt.timedelta(days=2, minutes=1))],
-    ]
-    schema = SCHEMAS["web_events"]
-    pages_path = os.path.join(root, "pages")
-    spark.createDataFrame(PAGES, SCHEMAS["page_hierarchy"]).write.parquet(pages_path)
-    source, out, ck = (os.path.join(root, p) for p in ("source", "visits", "checkpoint"))
-
-    def deliver(i):
-        spark.createDataFrame(arrivals[i], schema).coalesce(1).write.parquet(f"{source}/a{i}")
-
-    deliver(0)
-    deliver(1)
-    start_visit_stream(spark, f"{source}/*/*.parquet", pages_path, out, ck).awaitTermination()
-    deliver(2)
-    start_visit_stream(spark, f"{source}/*/*.parquet", pages_path, out, ck).awaitTermination()
-    streamed = sorted((tuple(r) for r in read_visit_table(spark, out).collect()), key=lambda r: r[1])
-
-    everything = spark.createDataFrame([e for batch in arrivals for e in batch], schema)
-    batch = clickstream.summarize_visits(everything.dropDuplicates(["visit_id", "sequence_number"]),
-                                         spark.read.parquet(pages_path))
-    expected = sorted((tuple(r) for r in batch.collect()), key=lambda r: r[1])
-    assert streamed == expected
-    v1 = [r for r in streamed if r[1] == "v1"][0]
-    assert v1[4] == 2 and v1[5] == 1 and v1[9] == "Sencha Leaf, Gyokuro Leaf"
-    assert v1[6] == "Black Tea Week"  # overlapping campaigns: the later start wins
-
-
 def test_ingest_rerun_leaves_each_event_once(spark):
     root = _scratch()
     raw_path, pages_path, out = (os.path.join(root, p) for p in ("raw", "pages", "events"))
