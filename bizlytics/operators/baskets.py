@@ -63,6 +63,35 @@ def top_item_set(df: DataFrame, basket: str, item: str, k: int, names: Sequence[
     return best.select(*[F.col("__set")[i].alias(name) for i, name in enumerate(names)], count_name)
 
 
+def commonest_triple(contents: DataFrame, items: str, weight: str, names: Sequence[str],
+                     first_pairs: int = 256) -> DataFrame:
+    """The three items that most baskets hold together; ties go to the smallest names.
+
+    ``contents`` has distinct ``items`` in an array and the number of baskets that hold
+    just these as ``weight``.  No triple is commoner than its rarest pair.  So the best
+    triple with one of the commonest pairs gives a bound, and only pairs that reach it are
+    extended: large baskets are never expanded into all their triples.  No row without
+    a basket of three items.
+    """
+    held = F.array_sort(items)
+    baskets = contents.select(F.xxhash64(held).alias("basket"), held.alias("items"), F.col(weight).alias("n")) \
+        .where(F.size("items") > 2)
+    paired = baskets.select("basket", "n", F.explode(_combinations(F.col("items"), 2)).alias("pair"))
+    pairs = paired.groupBy("pair").agg(F.sum("n").alias("held"))
+
+    def triples(chosen: DataFrame) -> DataFrame:
+        """Triples with one of the chosen pairs; some come once for each such pair."""
+        rows = paired.join(chosen.select("pair"), "pair").select("basket", "pair").join(baskets, "basket")
+        return rows.select("pair", "n", F.explode("items").alias("third")) \
+            .where(~F.array_contains("pair", F.col("third"))).groupBy("pair", "third").agg(F.sum("n").alias("n"))
+
+    bound = triples(pairs.orderBy(F.desc("held"), "pair").limit(first_pairs)).agg(F.max("n")).scalar()
+    found = triples(pairs.where(F.col("held") >= bound)) \
+        .select(F.array_sort(F.array_append("pair", F.col("third"))).alias("set"), "n")
+    best = found.orderBy(F.desc("n"), "set").limit(1)
+    return best.select(*[F.col("set")[i].alias(name) for i, name in enumerate(names)], F.col("n").alias(weight))
+
+
 def association_rules(baskets: DataFrame, items: str, min_support: float, min_confidence: float) -> DataFrame:
     """Rules from a set of items to one more item, of every size.
 

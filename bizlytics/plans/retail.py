@@ -13,23 +13,37 @@ and every published ratio is rounded once, exactly, half away from zero.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlytics.functions.numeric import half_up_ratio
-from bizlytics.operators.baskets import association_rules, top_item_set
+from bizlytics.operators.baskets import association_rules, commonest_triple
 from bizlytics.operators.percentiles import approx_percentiles, nearest_rank
 from bizlytics.operators.ranking import leaders_with_ties, top_n
 from bizlytics.operators.shares import share_of_total
 from bizlytics.plans.sqltext import half_up_sql
 from bizlytics.session import shared_dir
-from bizlytics.sources.tables import read_table, table_path
+from bizlytics.sources.tables import read_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 # --------------------------------------------------------------------- inputs
+class Sales(NamedTuple):
+    """What the questions are asked of: two summaries of the lines, and the products.
+
+    ``by_product`` has one row per product sold, with its names and its lines' summed
+    measures.  ``baskets`` has one row per transaction.
+    """
+    by_product: DataFrame
+    baskets: DataFrame
+    products: DataFrame
+
+
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basket lines with integral revenue and discount measures."""
     df = read_table(spark, data_dir, "basket_lines")
@@ -40,24 +54,44 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     })
 
 
-def product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines joined to their product; lines without a product are left out."""
-    products = read_table(spark, data_dir, "product_details").select(
-        "product_id", "product_name", "category_id", "category_name", "segment_id", "segment_name")
-    return lines(spark, data_dir).join(products, F.col("prod_id") == F.col("product_id"), "inner")
+def product_sales(line_df: DataFrame, products: DataFrame) -> DataFrame:
+    """Summed lines of every product; those of products without details are left out."""
+    sums = line_df.groupBy("prod_id").agg(*[F.sum(c).alias(c) for c in ("qty", "revenue", "discount_x100")])
+    names = products.select("product_id", "product_name", "category_id", "category_name", "segment_id", "segment_name")
+    return sums.join(names, F.col("prod_id") == F.col("product_id"))
 
 
 def transactions(line_df: DataFrame) -> DataFrame:
-    """One row per transaction with its revenue, discount and member flag."""
+    """One row per transaction with its measures and the products it holds.
+
+    The revenue is also summed for each member flag alone: NULL where no line has
+    the flag.  A product is held if at least one unit was bought."""
+    flag = F.col("member")
     return line_df.groupBy("txn_id").agg(
+        F.sum("qty").alias("qty"),
         F.sum("revenue").alias("revenue"),
         F.sum("discount_x100").alias("discount_x100"),
         F.count_distinct("prod_id").alias("unique_products"),
-        F.max("member").alias("member"),
-        F.min("start_txn_time").alias("start_txn_time"),
+        F.sum(F.when(flag, F.col("revenue"))).alias("revenue_true"),
+        F.sum(F.when(~flag, F.col("revenue"))).alias("revenue_false"),
+        F.sum(F.when(flag.isNull(), F.col("revenue"))).alias("revenue_null"),
+        F.array_sort(F.collect_set(F.when(F.col("qty") > 0, F.col("prod_id")))).alias("held"),
     )
 
 
+def question(answer: Callable[[Sales], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """Turn a question about ``Sales`` into a job over a data folder.
+
+    The question itself stays reachable as ``job.answer``."""
+    @functools.wraps(answer)
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        line_df, products = lines(spark, data_dir), read_table(spark, data_dir, "product_details")
+        return answer(Sales(product_sales(line_df, products), transactions(line_df), products))
+
+    job.answer = answer
+    return job
+
+
 def _measures(prefix_quantity: str = "total_quantity", revenue: str = "total_revenue",
               discount: str = "total_discount"):
     return [
@@ -68,11 +102,11 @@ def _measures(prefix_quantity: str = "total_quantity", revenue: str = "total_rev
 
 
 # ----------------------------------------------------------------- the jobs
-def totals(spark: SparkSession, data_dir: str) -> DataFrame:
+@question
+def totals(sales: Sales) -> DataFrame:
     """Store-wide units, gross revenue, discount and number of transactions."""
-    return lines(spark, data_dir).agg(
-        *_measures("quantity_sold", "total_revenue", "total_discount_amount"),
-        F.count_distinct("txn_id").alias("unique_transactions"))
+    return sales.baskets.agg(*_measures("quantity_sold", "total_revenue", "total_discount_amount"),
+                             F.count("*").alias("unique_transactions"))
 
 
 TOTALS_SQL = f"""
@@ -84,9 +118,10 @@ FROM basket_lines
 """
 
 
-def product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+@question
+def product_totals(sales: Sales) -> DataFrame:
     """Units, gross revenue and discount per product name."""
-    return product_lines(spark, data_dir).groupBy("product_name").agg(
+    return sales.by_product.groupBy("product_name").agg(
         *_measures("quantity_sold", "total_revenue", "total_discount_amount"))
 
 
@@ -99,10 +134,10 @@ GROUP BY product_name
 """
 
 
-def basket_size(spark: SparkSession, data_dir: str) -> DataFrame:
+@question
+def basket_size(sales: Sales) -> DataFrame:
     """Mean number of distinct products per transaction, to a whole number."""
-    txns = transactions(lines(spark, data_dir))
-    return txns.agg(half_up_ratio(F.sum("unique_products"), F.count("*"), 0)
+    return sales.baskets.agg(half_up_ratio(F.sum("unique_products"), F.count("*"), 0)
                     .alias("avg_unique_products"))
 
 
@@ -112,10 +147,10 @@ FROM (SELECT txn_id, count(DISTINCT prod_id) AS n FROM basket_lines GROUP BY txn
 """
 
 
-def basket_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+@question
+def basket_quartiles(sales: Sales) -> DataFrame:
     """Nearest-rank quartiles of gross revenue per transaction."""
-    txns = transactions(lines(spark, data_dir))
-    out = nearest_rank(txns, [], "revenue", QUARTILES)
+    out = nearest_rank(sales.baskets, [], "revenue", QUARTILES)
     return out.select(*[F.col(c).cast("long").alias(c) for c in QUARTILES])
 
 
@@ -129,17 +164,17 @@ FROM r
 """
 
 
-def basket_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+@question
+def basket_quartiles_approx(sales: Sales) -> DataFrame:
     """Quartiles of transaction revenue from a mergeable quantile sketch."""
-    txns = transactions(lines(spark, data_dir))
-    out = approx_percentiles(txns, [], "revenue", QUARTILES)
+    out = approx_percentiles(sales.baskets, [], "revenue", QUARTILES)
     return out.select(*[F.col(c).cast("long").alias(c) for c in QUARTILES])
 
 
-def basket_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+@question
+def basket_discount(sales: Sales) -> DataFrame:
     """Mean discount amount per transaction, to a whole number."""
-    txns = transactions(lines(spark, data_dir))
-    return txns.agg(half_up_ratio(F.sum("discount_x100"), F.count("*") * 100, 0)
+    return sales.baskets.agg(half_up_ratio(F.sum("discount_x100"), F.count("*") * 100, 0)
                     .alias("avg_discount"))
 
 
@@ -149,40 +184,49 @@ FROM (SELECT txn_id, sum(qty * price * discount) AS d FROM basket_lines GROUP BY
 """
 
 
-def member_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def by_member(baskets: DataFrame) -> DataFrame:
+    """Per member flag the transactions with a line of it and the revenue of those
+    lines, beside the number of all transactions.
+
+    A transaction whose lines differ in the flag counts under each of their flags."""
+    flags = {"true": True, "false": False, "null": None}
+    totals_row = baskets.agg(F.count("*").alias("all"), *[f(f"revenue_{name}").alias(f"{label}_{name}") for name in flags
+                                                          for label, f in (("count", F.count), ("sum", F.sum))])
+    rows = F.array(*[F.struct(F.lit(flag).cast("boolean").alias("member"), F.col(f"count_{name}").alias("transactions"),
+                              F.col(f"sum_{name}").alias("revenue")) for name, flag in flags.items()])
+    return totals_row.select("all", F.inline(rows)).where("transactions > 0")
+
+
+@question
+def member_split(sales: Sales) -> DataFrame:
     """Transactions by member flag and their share of all transactions."""
-    txns = transactions(lines(spark, data_dir))
-    counts = txns.groupBy("member").agg(F.count("*").alias("transactions"))
-    return share_of_total(counts, [], "transactions", "percentage", 2)
+    return by_member(sales.baskets).select(
+        "member", "transactions", half_up_ratio("transactions", "all", 2, 100).alias("percentage"))
 
 
 MEMBER_SPLIT_SQL = f"""
-WITH t AS (SELECT txn_id, max(member) AS member FROM basket_lines GROUP BY txn_id),
-g AS (SELECT member, count(*) AS transactions FROM t GROUP BY member)
-SELECT member, transactions,
-       {half_up_sql('transactions', '(SELECT count(*) FROM t)', 2, 100)} AS percentage
-FROM g
+SELECT member, count(DISTINCT txn_id) AS transactions,
+       {half_up_sql('count(DISTINCT txn_id)', '(SELECT count(DISTINCT txn_id) FROM basket_lines)', 2, 100)} AS percentage
+FROM basket_lines GROUP BY member
 """
 
 
-def member_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean gross revenue per transaction for members and non-members."""
-    txns = transactions(lines(spark, data_dir))
-    return txns.groupBy("member").agg(
-        half_up_ratio(F.sum("revenue"), F.count("*"), 0).alias("avg_revenue"))
+@question
+def member_revenue(sales: Sales) -> DataFrame:
+    """Mean gross revenue per transaction of the lines with each member flag."""
+    return by_member(sales.baskets).select("member", half_up_ratio("revenue", "transactions", 0).alias("avg_revenue"))
 
 
 MEMBER_REVENUE_SQL = f"""
-SELECT member, {half_up_sql('sum(revenue)', 'count(*)', 0)} AS avg_revenue
-FROM (SELECT txn_id, max(member) AS member, sum(qty * price) AS revenue
-      FROM basket_lines GROUP BY txn_id)
-GROUP BY member
+SELECT member, {half_up_sql('sum(qty * price)', 'count(DISTINCT txn_id)', 0)} AS avg_revenue
+FROM basket_lines GROUP BY member
 """
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+@question
+def top_products(sales: Sales) -> DataFrame:
     """The three products with the highest gross revenue."""
-    per_product = product_lines(spark, data_dir).groupBy("product_name").agg(
+    per_product = sales.by_product.groupBy("product_name").agg(
         F.sum("revenue").cast("long").alias("total_revenue"))
     return top_n(per_product, [F.desc("total_revenue"), F.asc("product_name")], 3)
 
@@ -194,9 +238,10 @@ GROUP BY product_name ORDER BY total_revenue DESC, product_name LIMIT 3
 """
 
 
-def segment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+@question
+def segment_totals(sales: Sales) -> DataFrame:
     """Units, revenue and discount per product segment."""
-    return product_lines(spark, data_dir).groupBy("segment_id", "segment_name").agg(*_measures())
+    return sales.by_product.groupBy("segment_id", "segment_name").agg(*_measures())
 
 
 SEGMENT_TOTALS_SQL = f"""
@@ -208,25 +253,27 @@ GROUP BY segment_id, segment_name
 """
 
 
-def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+@question
+def category_totals(sales: Sales) -> DataFrame:
     """Units, revenue and discount per product category."""
-    return product_lines(spark, data_dir).groupBy("category_id", "category_name").agg(*_measures())
+    return sales.by_product.groupBy("category_id", "category_name").agg(*_measures())
 
 
 CATEGORY_TOTALS_SQL = SEGMENT_TOTALS_SQL.replace("segment", "category")
 
 
-def _leaders(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
-    units = product_lines(spark, data_dir).groupBy(level, "product_name").agg(
+def _leaders(sales: Sales, level: str) -> DataFrame:
+    units = sales.by_product.groupBy(level, "product_name").agg(
         F.sum("qty").cast("long").alias("total_quantity_sold"))
     best = leaders_with_ties(units, [level], "total_quantity_sold")
     return best.select(level, F.col("product_name").alias("top_selling_product"),
                        "total_quantity_sold")
 
 
-def segment_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+@question
+def segment_leaders(sales: Sales) -> DataFrame:
     """Best-selling product by units in each segment, ties kept."""
-    return _leaders(spark, data_dir, "segment_name")
+    return _leaders(sales, "segment_name")
 
 
 SEGMENT_LEADERS_SQL = """
@@ -239,17 +286,19 @@ FROM u WHERE total_quantity_sold = (SELECT max(total_quantity_sold) FROM u u2
 """
 
 
-def category_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+@question
+def category_leaders(sales: Sales) -> DataFrame:
     """Best-selling product by units in each category, ties kept."""
-    return _leaders(spark, data_dir, "category_name")
+    return _leaders(sales, "category_name")
 
 
 CATEGORY_LEADERS_SQL = SEGMENT_LEADERS_SQL.replace("segment", "category")
 
 
-def product_share(spark: SparkSession, data_dir: str) -> DataFrame:
+@question
+def product_share(sales: Sales) -> DataFrame:
     """Each product's share of its segment's gross revenue."""
-    rev = product_lines(spark, data_dir).groupBy("segment_name", "product_name").agg(
+    rev = sales.by_product.groupBy("segment_name", "product_name").agg(
         F.sum("revenue").cast("long").alias("product_revenue"))
     return share_of_total(rev, ["segment_name"], "product_revenue", "revenue_percentage")
 
@@ -265,9 +314,10 @@ FROM r
 """
 
 
-def segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+@question
+def segment_share(sales: Sales) -> DataFrame:
     """Each segment's share of its category's gross revenue."""
-    rev = product_lines(spark, data_dir).groupBy("category_name", "segment_name").agg(
+    rev = sales.by_product.groupBy("category_name", "segment_name").agg(
         F.sum("revenue").cast("long").alias("segment_revenue"))
     return share_of_total(rev, ["category_name"], "segment_revenue", "revenue_percentage")
 
@@ -283,9 +333,10 @@ FROM r
 """
 
 
-def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+@question
+def category_share(sales: Sales) -> DataFrame:
     """Each category's share of total gross revenue."""
-    rev = product_lines(spark, data_dir).groupBy("category_name").agg(
+    rev = sales.by_product.groupBy("category_name").agg(
         F.sum("revenue").cast("long").alias("revenue"))
     return share_of_total(rev, [], "revenue", "revenue_percentage")
 
@@ -300,19 +351,25 @@ FROM r
 """
 
 
-def penetration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of all transactions that bought at least one unit of each product."""
-    all_lines = lines(spark, data_dir)
-    total = all_lines.agg(F.count_distinct("txn_id")).scalar()
-    products = read_table(spark, data_dir, "product_details").select("product_id", "product_name")
-    bought = (all_lines.where(F.col("qty") > 0)
-              .join(products, F.col("prod_id") == F.col("product_id"))
+def product_penetration(held: DataFrame, baskets: DataFrame, products: DataFrame) -> DataFrame:
+    """Share of ``baskets`` that hold each product; ``held`` has a row per txn_id and product_id."""
+    bought = (held.join(products.select("product_id", "product_name"), "product_id")
               .groupBy("product_name").agg(F.count_distinct("txn_id").alias("product_txns")))
-    return (bought.withColumn("total_txns", total)
+    return (bought.withColumn("total_txns", baskets.agg(F.count_distinct("txn_id")).scalar())
             .withColumn("penetration_percentage",
                         half_up_ratio(F.col("product_txns"), F.col("total_txns"), 2, 100)))
 
 
+def penetration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of all transactions that bought at least one unit of each product."""
+    all_lines = lines(spark, data_dir)
+    held = all_lines.where(F.col("qty") > 0).select("txn_id", F.col("prod_id").alias("product_id"))
+    return product_penetration(held, all_lines, read_table(spark, data_dir, "product_details"))
+
+
+penetration.answer = lambda sales: product_penetration(
+    sales.baskets.select("txn_id", F.explode("held").alias("product_id")), sales.baskets, sales.products)
+
 PENETRATION_SQL = f"""
 WITH total AS (SELECT count(DISTINCT txn_id) AS total_txns FROM basket_lines),
 b AS (SELECT product_name, count(DISTINCT txn_id) AS product_txns
@@ -324,12 +381,15 @@ FROM b, total
 """
 
 
-def top_triple(spark: SparkSession, data_dir: str) -> DataFrame:
+@question
+def top_triple(sales: Sales) -> DataFrame:
     """The commonest set of three distinct products bought in one transaction."""
-    held = (product_lines(spark, data_dir).where(F.col("qty") > 0)
-            .select("txn_id", F.col("product_name").alias("item")))
-    return top_item_set(held, "txn_id", "item", 3,
-                        ["product_1", "product_2", "product_3"], "transactions")
+    # baskets that hold the same products are counted together before products get their names
+    alike = sales.baskets.groupBy("held").agg(F.count("*").alias("transactions"))
+    named = (alike.select("held", "transactions", F.explode("held").alias("product_id"))
+             .join(sales.products.select("product_id", "product_name"), "product_id")
+             .groupBy("held", "transactions").agg(F.collect_set("product_name").alias("names")))
+    return commonest_triple(named, "names", "transactions", ["product_1", "product_2", "product_3"])
 
 
 TOP_TRIPLE_SQL = """
@@ -379,22 +439,21 @@ def basket_rules(spark: SparkSession, data_dir: str, min_support: float = 0.05,
         "antecedent", F.array_join("antecedent", ","))
 
 
-def stage_month(spark: SparkSession, data_dir: str, month: dt.date, out_dir: str) -> str:
-    """Write one month of basket lines, and the product dimension, to ``out_dir``
-    in the layout of the raw tables.
+def month_sales(spark: SparkSession, data_dir: str, month: dt.date, out_dir: str) -> Sales:
+    """Write both summaries of one month to ``out_dir`` and read them back.
 
-    The month is selected on the transaction time, a filter that reaches the
-    Parquet scan; every question of the report then reads this small staged
-    copy instead of the full history, and the staged files cut the lineage.
-    """
+    The lines of the month, selected by a filter that reaches the Parquet scan, are
+    read once for each summary, however many questions follow."""
     start = dt.datetime(month.year, month.month, 1)
     end = dt.datetime(month.year + month.month // 12, month.month % 12 + 1, 1)
-    month_lines = read_table(spark, data_dir, "basket_lines").where(
+    line_df = lines(spark, data_dir).where(
         (F.col("start_txn_time") >= F.lit(start)) & (F.col("start_txn_time") < F.lit(end)))
-    month_lines.write.mode("overwrite").parquet(table_path(out_dir, "basket_lines"))
-    read_table(spark, data_dir, "product_details").write.mode("overwrite") \
-        .parquet(table_path(out_dir, "product_details"))
-    return out_dir
+    products = read_table(spark, data_dir, "product_details")
+    summaries = {"by_product": product_sales(line_df, products), "baskets": transactions(line_df)}
+    for name, summary in summaries.items():
+        summary.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    return Sales(*[spark.read.schema(summary.schema).parquet(f"{out_dir}/{name}") for name, summary in summaries.items()],
+                 products)
 
 
 def monthly_report(spark: SparkSession, data_dir: str, month: dt.date = REPORT_MONTH,
@@ -405,16 +464,13 @@ def monthly_report(spark: SparkSession, data_dir: str, month: dt.date = REPORT_M
     row, so results of different shapes share one table that a scheduler can
     append to (for example partitioned by report_month).
     """
-    staged = stage_month(spark, data_dir, month, shared_dir(spark, f"retail_report_{month:%Y%m}"))
+    sales = month_sales(spark, data_dir, month, shared_dir(spark, f"retail_report_{month:%Y%m}"))
     parts = []
     for name, job in (questions or report_questions()).items():
-        result = job(spark, staged)
+        result = job.answer(sales)
         parts.append(result.select(F.lit(month).alias("report_month"), F.lit(name).alias("question"),
                                    F.to_json(F.struct(*result.columns), {"ignoreNullFields": "false"}).alias("answer")))
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
-    return report
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 def write_monthly_report(spark: SparkSession, data_dir: str, month: dt.date, out_path: str) -> str:

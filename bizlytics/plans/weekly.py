@@ -21,7 +21,7 @@ from bizlytics.functions.text import is_missing
 from bizlytics.operators.compare import before_after
 from bizlytics.operators.periods import missing_periods
 from bizlytics.operators.shares import share_of_total
-from bizlytics.plans.sqltext import half_up_sql, missing_sql
+from bizlytics.plans.sqltext import half_up_sql
 from bizlytics.session import shared_dir
 from bizlytics.sources.sinks import overwrite_table
 from bizlytics.sources.tables import read_table
@@ -47,7 +47,8 @@ def _decode(code, mapping: dict[str, str]):
 def clean_rows(raw: DataFrame) -> DataFrame:
     """Typed calendar fields, decoded segment and sales per transaction."""
     week = parse_day_month_year("week_date")
-    segment = F.when(F.col("segment").isNull() | F.col("segment").isin("", "null"), F.lit(UNKNOWN)).otherwise(F.col("segment"))
+    missing = F.col("segment").isNull() | F.lower("segment").isin("", "null")
+    segment = F.when(missing, F.lit(UNKNOWN)).otherwise(F.col("segment"))
     return (raw.withColumn("week_date", week)
             .withColumn("segment", segment)
             .select("week_date",
@@ -80,7 +81,7 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_CTE = f"""
 WITH c0 AS (
   SELECT CAST(strptime(week_date, '%d/%m/%y') AS DATE) AS week_date, region, platform,
-         CASE WHEN {missing_sql('segment')} THEN 'unknown' ELSE segment END AS segment,
+         CASE WHEN segment IS NULL OR lower(segment) IN ('', 'null') THEN 'unknown' ELSE segment END AS segment,
          customer_type, transactions, sales FROM weekly_sales),
 clean AS (
   SELECT week_date, CAST(weekofyear(week_date) AS INTEGER) AS week_number,
