@@ -9,6 +9,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bizlytics.session import checkpoint_base
+
 
 def _combinations(items: Column, k: int) -> Column:
     """All k-element combinations of a sorted array, as arrays, in order.
@@ -74,8 +76,9 @@ def commonest_triple(contents: DataFrame, items: str, weight: str, names: Sequen
     a basket of three items.
     """
     held = F.array_sort(items)
+    checkpoint_base(contents.sparkSession)
     baskets = contents.select(F.xxhash64(held).alias("basket"), held.alias("items"), F.col(weight).alias("n")) \
-        .where(F.size("items") > 2)
+        .where(F.size("items") > 2).checkpoint()
     paired = baskets.select("basket", "n", F.explode(_combinations(F.col("items"), 2)).alias("pair"))
     pairs = paired.groupBy("pair").agg(F.sum("n").alias("held"))
 

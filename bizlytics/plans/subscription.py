@@ -265,6 +265,19 @@ CURRENT_PLAN_COLUMNS = ["customer_id", "plan_id", "plan_name", "start_date", "fi
 PLAN_CHANGE_COLUMNS = "customer_id long, plan_id int, start_date date, first_start_date date"
 
 
+def latest_plans(rows: DataFrame) -> DataFrame:
+    """Each customer's plan with the latest start, and the earliest start."""
+    return rows.groupBy("customer_id").agg(
+        F.max_by("plan_id", "start_date").alias("plan_id"), F.max("start_date").alias("latest"),
+        F.min("first_start_date").alias("first_start_date")) \
+        .select("customer_id", "plan_id", F.col("latest").alias("start_date"), "first_start_date")
+
+
+def plan_table(spark: SparkSession, table_path: str) -> MergedTable:
+    """The merged table of plans in force."""
+    return MergedTable(spark, table_path, PLAN_CHANGE_COLUMNS, latest_plans)
+
+
 def merge_plan_batch(spark: SparkSession, table_path: str, batch: DataFrame, batch_id: str) -> bool:
     """Upsert one batch of plan-change rows into the current-plan table.
 
@@ -272,19 +285,15 @@ def merge_plan_batch(spark: SparkSession, table_path: str, batch: DataFrame, bat
     written.  A batch id already merged is skipped.  Returns whether the batch
     was merged.
     """
-    latest = batch.groupBy("customer_id").agg(
-        F.max_by("plan_id", "start_date").alias("plan_id"), F.max("start_date").alias("latest"),
-        F.min("start_date").alias("first_start_date")).withColumnRenamed("latest", "start_date")
-    return MergedTable(spark, table_path, PLAN_CHANGE_COLUMNS).merge(latest, batch_id)
+    changes = batch.select("customer_id", "plan_id", "start_date", F.col("start_date").alias("first_start_date"))
+    return plan_table(spark, table_path).merge(latest_plans(changes), batch_id)
 
 
 def read_current_plans(spark: SparkSession, table_path: str) -> DataFrame:
     """Each customer's plan with the latest start over all batches, and the earliest start."""
-    plans = MergedTable(spark, table_path, PLAN_CHANGE_COLUMNS).rows().groupBy("customer_id").agg(
-        F.max_by("plan_id", "start_date").alias("plan_id"), F.max("start_date").alias("latest"),
-        F.min("first_start_date").alias("first_start_date"))
+    plans = plan_table(spark, table_path).read()
     return plans.select("customer_id", "plan_id", plan_name("plan_id").alias("plan_name"),
-                        F.col("latest").alias("start_date"), "first_start_date")
+                        "start_date", "first_start_date")
 
 
 CURRENT_PLAN_SQL = PLANS_SQL + """

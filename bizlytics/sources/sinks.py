@@ -6,14 +6,16 @@
   the input, as two partitions of one dataset.
 * ``MergedTable`` keeps a keyed table current under batch merges without a
   table format: every merge appends its batch's reduced rows and records the
-  batch id, so replaying a batch is a no-op and readers see only whole batches.
+  batch id, so replaying a batch is a no-op and readers see only whole batches;
+  from time to time old batches are folded into one base.
 * ``append_batch`` / ``read_latest_versions`` form an idempotent change log:
   each batch overwrites its own folder, and readers keep the latest row per key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -52,19 +54,24 @@ def write_with_quarantine(df: DataFrame, accepted: str, path: str,
 
 # -------------------------------------------------------------- merged table
 class MergedTable:
-    """A keyed table kept as the reduced rows of every batch merged into it.
-
-    A merge writes one batch's rows as their own partition and then records the
-    batch id in a commit log, so its cost is that of the batch, not of the
-    table.  Readers combine the rows of recorded batches by key.  A merge that
-    stopped half way is not recorded; repeating it replaces what it left.  One
-    writer at a time is assumed.  ``columns`` is the rows' schema as DDL.
+    """A keyed table kept as the reduced rows of the batches merged into it.
+
+    A merge writes one batch's rows to a folder of their own and then records the
+    batch id with that folder, so its cost is that of the batch, not of the table.
+    ``fold`` reduces rows of several batches to one row per key, with the same
+    columns.  After ``fold_after`` merges all rows are folded into the first folder of a
+    new base, and the base is recorded; readers use the newest recorded base, so they
+    read a few folders however many batches there were, and never a part of a
+    merge or of a fold.  What was not recorded is ignored, so a stopped merge or fold can
+    simply be repeated.  One writer at a time is assumed.  Older bases stay as they are,
+    for readers still at work; remove them by a retention rule of the storage.
+    ``columns`` is the rows' schema as DDL.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: str):
-        self.spark = spark
-        self.columns = columns
-        self.data, self.log = f"{path.rstrip('/')}/rows", f"{path.rstrip('/')}/commits"
+    def __init__(self, spark: SparkSession, path: str, columns: str, fold: Callable[[DataFrame], DataFrame],
+                 fold_after: int = 16):
+        self.spark, self.path, self.columns = spark, path.rstrip("/"), columns
+        self.fold, self.fold_after = fold, fold_after
 
     def _read(self, path: str, schema: str) -> DataFrame:
         try:
@@ -74,22 +81,50 @@ class MergedTable:
                 raise
             return self.spark.createDataFrame([], schema)
 
+    def _record(self, row: tuple, schema: str, path: str) -> None:
+        self.spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(path)
+
+    def _newest_base(self) -> tuple[int, str]:
+        bases = self._read(f"{self.path}/bases", "number int, folder string")
+        newest = bases.orderBy(F.desc("number")).first()
+        return (newest["number"], f"{self.path}/{newest['folder']}") if newest else (0, f"{self.path}/base-0")
+
+    def _merged(self, base: str) -> DataFrame:
+        """Every batch merged so far and the folder that holds its rows."""
+        return self._read(f"{base}/merges", "batch string, folder string")
+
+    def _rows(self, base: str) -> tuple[DataFrame, int]:
+        folders = [r["folder"] for r in self._merged(base).select("folder").distinct().collect()]
+        if not folders:
+            return self.spark.createDataFrame([], self.columns), 0
+        return self.spark.read.schema(self.columns).parquet(*[f"{base}/{f}" for f in folders]), len(folders)
+
     def has(self, batch_id: str) -> bool:
-        return not self._read(self.log, "batch string").where(F.col("batch") == batch_id).isEmpty()
+        return not self._merged(self._newest_base()[1]).where(F.col("batch") == batch_id).isEmpty()
 
     def merge(self, rows: DataFrame, batch_id: str) -> bool:
         """Add a batch's rows; False, and nothing written, if it was merged before."""
-        if self.has(batch_id):
+        number, base = self._newest_base()
+        if not self._merged(base).where(F.col("batch") == batch_id).isEmpty():
             return False
-        rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.data)
-        self.spark.createDataFrame([(batch_id,)], "batch string").coalesce(1).write.mode("append").parquet(self.log)
+        folder = f"rows-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{base}/{folder}")
+        self._record((batch_id, folder), "batch string, folder string", f"{base}/merges")
+        if self._rows(base)[1] > self.fold_after:
+            self._start_base(number + 1, base)
         return True
 
-    def rows(self) -> DataFrame:
-        """The rows of all merged batches, several for a key that several batches hold."""
-        merged = self._read(self.log, "batch string")
-        return self._read(self.data, f"{self.columns}, batch string").join(merged, "batch", "left_semi").drop("batch")
+    def _start_base(self, number: int, old: str) -> None:
+        """Fold all rows into a new base, then let readers switch to it."""
+        name = f"base-{number}-{uuid.uuid4().hex}"
+        self.fold(self._rows(old)[0]).write.parquet(f"{self.path}/{name}/rows-folded")
+        self._merged(old).select("batch", F.lit("rows-folded").alias("folder")).coalesce(1) \
+            .write.parquet(f"{self.path}/{name}/merges")
+        self._record((number, name), "number int, folder string", f"{self.path}/bases")
+
+    def read(self) -> DataFrame:
+        """One row per key over all merged batches."""
+        return self.fold(self._rows(self._newest_base()[1])[0])
 
 
 # ---------------------------------------------------------------- change log

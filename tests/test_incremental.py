@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from bizlytics.plans import clickstream, ledger, subscription
 from bizlytics.sources.sinks import MergedTable
 from bizlytics.sources.tables import SCHEMAS
@@ -39,16 +41,32 @@ def test_stopped_merge_is_not_read_and_can_be_repeated(spark):
     table = os.path.join(_scratch(), "balances")
     first, second = _txns(spark, [(1, D(2020, 2, 3), "deposit", 100)]), _txns(spark, [(2, D(2020, 2, 3), "deposit", 7)])
     ledger.merge_transaction_batch(spark, table, first, "a")
-    before = set(spark.read.parquet(f"{table}/rows").inputFiles())
     # what a merge leaves that stopped before it was recorded
     left = spark.createDataFrame([(2, 2020, 2, 5)], ledger.NET_COLUMNS)
-    left.write.parquet(f"{table}/rows/batch=b")
+    left.write.parquet(f"{table}/base-0/rows-stopped")
     assert [tuple(r) for r in ledger.read_balance_table(spark, table).collect()] == [(1, 2020, 2, 100)]
     assert ledger.merge_transaction_batch(spark, table, second, "b")
     got = sorted(tuple(r) for r in ledger.read_balance_table(spark, table).collect())
     assert got == [(1, 2020, 2, 100), (2, 2020, 2, 7)]
-    assert before < set(spark.read.parquet(f"{table}/rows").inputFiles())  # the first batch's files stay
-    assert MergedTable(spark, table, ledger.NET_COLUMNS).has("b")
+    assert ledger.balance_table(spark, table).has("b")
+
+
+def test_old_batches_are_folded_while_readers_go_on(spark):
+    table = MergedTable(spark, os.path.join(_scratch(), "sums"), "k long, n long",
+                        lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), fold_after=3)
+    assert table.read().count() == 0 and not table.has("0")
+    readers, files = {}, []
+    for i in range(12):
+        assert table.merge(spark.createDataFrame([(i % 2, 1), (7, 10)], "k long, n long").coalesce(1), str(i))
+        readers[i] = table.read()
+        files.append(len(readers[i].inputFiles()))
+    assert max(files) <= 8 and max(files[6:]) <= max(files[:6])
+    for i, rows in readers.items():  # each still sees the table as it was
+        assert {r["k"]: r["n"] for r in rows.where("k = 7").collect()} == {7: 10 * (i + 1)}
+    # what a fold leaves that stopped before it was recorded
+    spark.createDataFrame([(7, 999)], "k long, n long").write.parquet(f"{table.path}/base-9-stopped/rows-folded")
+    assert sorted(tuple(r) for r in table.read().collect()) == [(0, 6), (1, 6), (7, 120)]
+    assert not table.merge(spark.createDataFrame([(7, 1)], "k long, n long"), "0")
 
 
 def test_current_plan_keeps_latest_start_and_lowers_first_start(spark):
