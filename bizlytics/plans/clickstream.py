@@ -28,8 +28,8 @@ from bizlytics.operators.funnel import (
 from bizlytics.operators.ranking import leaders_with_ties, top_n
 from bizlytics.plans.sqltext import half_up_sql
 from bizlytics.session import shared_dir
-from bizlytics.sources.sinks import write_with_quarantine
-from bizlytics.sources.tables import SCHEMAS, read_table, table_path
+from bizlytics.sources.sinks import CLEAN, QUARANTINE, read_if_there, write_with_quarantine
+from bizlytics.sources.tables import SCHEMAS, read_table, stream_pattern, table_path
 
 EVENT_NAMES = {1: "Page View", 2: "Add to Cart", 3: "Purchase", 4: "Ad Impression", 5: "Ad Click"}
 CHECKOUT_PAGE = 12
@@ -391,16 +391,39 @@ def ingest_frame(raw: DataFrame, page_ids: DataFrame) -> DataFrame:
                           usable.alias("__usable"))
 
 
-def write_ingest(spark: SparkSession, raw_path: str, pages_path: str, out_path: str) -> tuple[str, str]:
-    """Load raw event files into the clean event table, partitioned by day.
+EVENT_COLUMNS = [f.name for f in SCHEMAS["web_events"].fields] + ["event_date"]
 
-    The raw files are read with the declared schema.  The whole table is
-    rewritten in one job, so a rerun or a restart after a failure leaves each
-    (visit, sequence) exactly once.
+
+def write_ingest(spark: SparkSession, raw_path: str, pages_path: str, out_path: str,
+                 files_per_load: int = 10_000) -> tuple[str, str]:
+    """Load the raw event files that no earlier run has loaded, and return the paths of
+    the clean and the quarantined events, both partitioned by day and load.
+
+    A file stream keeps the record of loaded files below ``out_path``.  Each load adds a
+    partition to the days that its events happened on and leaves all others alone.  Events
+    that an earlier load brought are dropped; only the keys of these days are read for
+    that.  A load that stopped half way is repeated with the same files and replaces
+    what it left.
     """
-    raw = spark.read.schema(SCHEMAS["web_events"]).parquet(raw_path)
     page_ids = spark.read.schema(SCHEMAS["page_hierarchy"]).parquet(pages_path)
-    return write_with_quarantine(ingest_frame(raw, page_ids), "__usable", out_path, ["event_date"])
+    events_path = f"{out_path.rstrip('/')}/events"
+
+    def load(batch: DataFrame, number: int) -> None:
+        rows = ingest_frame(batch, page_ids)
+        if number:
+            days = [r["day"] for r in batch.select(F.to_date("event_time").alias("day")).distinct().collect()]
+            keys = "visit_id string, sequence_number int, event_date date, load long"
+            known = read_if_there(spark, events_path, keys).where(
+                (F.col("load") < number) & (F.col("event_date").isin(days) | F.col("event_date").isNull()))
+            rows = rows.join(known.select("visit_id", "sequence_number"), ["visit_id", "sequence_number"], "left_anti")
+        write_with_quarantine(rows.withColumn("load", F.lit(number).cast("long")), "__usable", events_path,
+                              ["event_date", "load"], keep_others=True)
+
+    raw = spark.readStream.schema(SCHEMAS["web_events"]).option("maxFilesPerTrigger", files_per_load) \
+        .parquet(stream_pattern(raw_path))
+    raw.writeStream.foreachBatch(load).option("checkpointLocation", f"{out_path.rstrip('/')}/loaded") \
+        .trigger(availableNow=True).start().awaitTermination()
+    return f"{events_path}/status={CLEAN}", f"{events_path}/status={QUARANTINE}"
 
 
 def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -408,8 +431,8 @@ def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     clean_path, _ = write_ingest(spark, table_path(data_dir, "web_events"),
                                  table_path(data_dir, "page_hierarchy"),
                                  shared_dir(spark, "clickstream_events"))
-    cols = [f.name for f in SCHEMAS["web_events"].fields] + ["event_date"]
-    return spark.read.parquet(clean_path).select(*cols[:-1], F.col("event_date").cast("date"))
+    schema = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in SCHEMAS["web_events"].fields)
+    return read_if_there(spark, clean_path, f"{schema} event_date date").select(*EVENT_COLUMNS)
 
 
 INGEST_SQL = UNIQUE_CTE + """

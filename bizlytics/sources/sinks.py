@@ -24,6 +24,16 @@ from pyspark.sql import functions as F
 CLEAN, QUARANTINE = "clean", "quarantine"
 
 
+def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Replace the table at ``path`` in one committed job.
 
@@ -40,15 +50,21 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     return path
 
 
-def write_with_quarantine(df: DataFrame, accepted: str, path: str,
-                          partition_by: Sequence[str] = ()) -> tuple[str, str]:
+def write_with_quarantine(df: DataFrame, accepted: str, path: str, partition_by: Sequence[str] = (),
+                          keep_others: bool = False) -> tuple[str, str]:
     """Write rows whose boolean column ``accepted`` holds to ``<path>/status=clean``
     and the rest to ``<path>/status=quarantine``, in a single job; returns both
-    paths.  The flag column itself is not written."""
+    paths.  The flag column itself is not written.
+
+    The write replaces all rows at ``path``, or with ``keep_others`` only the partitions
+    that ``df`` has rows for."""
     flagged = df.withColumn("status", F.when(F.coalesce(F.col(accepted), F.lit(False)), F.lit(CLEAN))
                             .otherwise(F.lit(QUARANTINE))).drop(accepted)
-    # two folders at most for each task: no shuffle on the nearly constant status
-    flagged.write.mode("overwrite").partitionBy("status", *partition_by).parquet(path)
+    if partition_by:
+        # a few well-sized files for each partition; without one, two folders for each task are few enough
+        flagged = flagged.hint("rebalance", *partition_by)
+    flagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static") \
+        .partitionBy("status", *partition_by).parquet(path)
     return f"{path}/status={CLEAN}", f"{path}/status={QUARANTINE}"
 
 
@@ -73,25 +89,17 @@ class MergedTable:
         self.spark, self.path, self.columns = spark, path.rstrip("/"), columns
         self.fold, self.fold_after = fold, fold_after
 
-    def _read(self, path: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], schema)
-
     def _record(self, row: tuple, schema: str, path: str) -> None:
         self.spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(path)
 
     def _newest_base(self) -> tuple[int, str]:
-        bases = self._read(f"{self.path}/bases", "number int, folder string")
+        bases = read_if_there(self.spark, f"{self.path}/bases", "number int, folder string")
         newest = bases.orderBy(F.desc("number")).first()
         return (newest["number"], f"{self.path}/{newest['folder']}") if newest else (0, f"{self.path}/base-0")
 
     def _merged(self, base: str) -> DataFrame:
         """Every batch merged so far and the folder that holds its rows."""
-        return self._read(f"{base}/merges", "batch string, folder string")
+        return read_if_there(self.spark, f"{base}/merges", "batch string, folder string")
 
     def _rows(self, base: str) -> tuple[DataFrame, int]:
         folders = [r["folder"] for r in self._merged(base).select("folder").distinct().collect()]

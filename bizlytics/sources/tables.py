@@ -86,3 +86,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
+
+
+def stream_pattern(path: str) -> str:
+    """``path`` in a form that file streams take, whether it is a file or a folder of files.
+
+    Streams refuse the path of a single file, but take a pattern that matches it."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return f"{folder}/{{{name}}}"

@@ -90,19 +90,32 @@ PAGES = [(1, "Landing", None, None), (3, "Sencha Leaf", "Green", 1), (4, "Gyokur
          (12, "Basket Review", None, None), (13, "Order Placed", None, None)]
 
 
-def test_ingest_rerun_leaves_each_event_once(spark):
+def test_ingest_loads_each_file_and_each_event_once(spark):
     root = _scratch()
     raw_path, pages_path, out = (os.path.join(root, p) for p in ("raw", "pages", "events"))
     at = T(2020, 3, 1, 9, 30)
     rows = [_event("v1", 1, 1, 1, at), _event("v1", 1, 1, 1, at), _event("v1", 2, 3, 2, at),
             _event("v1", 3, None, 1, at), _event("v1", 4, 3, 9, at), _event("v1", 5, 77, 1, at),
-            _event("v1", 6, 3, None, at)]
+            _event("v1", 6, 3, None, at), _event("v2", 1, 1, 1, at - dt.timedelta(days=1))]
     spark.createDataFrame(rows, SCHEMAS["web_events"]).write.parquet(raw_path)
     spark.createDataFrame(PAGES, SCHEMAS["page_hierarchy"]).write.parquet(pages_path)
     for _ in range(2):
         clean_path, quarantine_path = clickstream.write_ingest(spark, raw_path, pages_path, out)
     clean = spark.read.parquet(clean_path)
-    assert sorted(r["sequence_number"] for r in clean.collect()) == [1, 2]
+    assert sorted((r["visit_id"], r["sequence_number"]) for r in clean.collect()) == [("v1", 1), ("v1", 2), ("v2", 1)]
+    assert spark.read.parquet(quarantine_path).count() == 4
+    before = set(clean.inputFiles())
+
+    # made-up later file: repeats of loaded events, a late event and one of a new day
+    later = [rows[0], rows[3], _event("v1", 7, 3, 1, at, late_hours=70), _event("v3", 1, 1, 1, at + dt.timedelta(days=2))]
+    spark.createDataFrame(later, SCHEMAS["web_events"]).write.mode("append").parquet(raw_path)
+    # what the second load leaves if it stops half way
+    spark.createDataFrame([rows[0]], SCHEMAS["web_events"]).write.parquet(f"{clean_path}/event_date=2020-03-01/load=1")
+    clickstream.write_ingest(spark, raw_path, pages_path, out)
+    clean = spark.read.parquet(clean_path)
+    assert before < set(clean.inputFiles())  # nothing loaded before was written again
+    assert sorted((r["visit_id"], r["sequence_number"]) for r in clean.collect()) == [
+        ("v1", 1), ("v1", 2), ("v1", 7), ("v2", 1), ("v3", 1)]
     assert spark.read.parquet(quarantine_path).count() == 4
 
 
