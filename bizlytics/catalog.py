@@ -9,7 +9,9 @@ are used through ``plans.ledger``, ``plans.subscription`` and ``streaming``.
 
 from __future__ import annotations
 
-from bizlytics.plans import clickstream, delivery, interest, ledger, loyalty, propensity, retail, subscription, weekly
+from bizlytics.plans import (
+    campaigns, clickstream, delivery, interest, ledger, loyalty, propensity, retail, subscription, weekly,
+)
 
 JOBS = {
     "retail_totals": (retail.totals, retail.TOTALS_SQL),
@@ -101,6 +103,8 @@ JOBS = {
     "delivery_item_labels": (delivery.item_labels, delivery.ITEM_LABELS_SQL),
     "delivery_ingredient_lists": (delivery.ingredient_lists, delivery.INGREDIENT_LISTS_SQL),
     "delivery_ingredient_usage": (delivery.ingredient_usage, delivery.INGREDIENT_USAGE_SQL),
+    "clickstream_ad_attribution": (campaigns.ad_attribution, campaigns.AD_ATTRIBUTION_SQL),
+    "clickstream_campaign_uplift": (campaigns.campaign_uplift, campaigns.CAMPAIGN_UPLIFT_SQL),
     "clickstream_users": (clickstream.users, clickstream.USERS_SQL),
     "clickstream_monthly_visits": (clickstream.monthly_visits, clickstream.MONTHLY_VISITS_SQL),
     "clickstream_daily_visitors_approx": (clickstream.daily_visitors_approx, None),

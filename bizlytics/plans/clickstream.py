@@ -25,6 +25,7 @@ from bizlytics.operators.funnel import (
     distinct_events,
     product_funnel,
 )
+from bizlytics.operators.intervals import winner_by_day
 from bizlytics.operators.ranking import leaders_with_ties, top_n
 from bizlytics.plans.sqltext import half_up_sql
 from bizlytics.session import shared_dir
@@ -299,6 +300,18 @@ def campaign_for(day: Column, campaigns=CAMPAIGNS) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
+def with_campaign(visits: DataFrame, campaigns=CAMPAIGNS) -> DataFrame:
+    """``visits`` with the name of the campaign running on the day they started.
+
+    ``campaigns`` is a short list of (name, first day, last day), or for any number of
+    them a table with campaign_name, start_date and end_date; the same campaign wins."""
+    day = F.to_date("visit_start_time")
+    if not isinstance(campaigns, DataFrame):
+        return visits.withColumn("campaign_name", campaign_for(day, campaigns))
+    winners = winner_by_day(campaigns, "start_date", "end_date", ["start_date", "campaign_name"], "__day")
+    return visits.join(winners.drop("start_date"), day == F.col("__day"), "left")
+
+
 def visit_aggregates() -> list[Column]:
     """Per-visit measures over de-duplicated events carrying ``page_name``.
 
@@ -323,10 +336,10 @@ def visit_aggregates() -> list[Column]:
 def finish_visits(per_visit: DataFrame, campaigns=CAMPAIGNS) -> DataFrame:
     """Final visit columns: campaign by start date and the ordered cart text."""
     cart = F.array_sort("cart")
-    return per_visit.select(
+    return with_campaign(per_visit, campaigns).select(
         "user_id", "visit_id", "visit_start_time", "page_views", "cart_adds",
         F.coalesce(F.col("purchase"), F.lit(0)).cast("int").alias("purchase"),
-        campaign_for(F.to_date("visit_start_time"), campaigns).alias("campaign_name"),
+        "campaign_name",
         "impression", "click",
         F.when(F.size(cart) > 0, F.array_join(F.transform(cart, lambda c: c["page_name"]), ", "))
         .alias("cart_products"))

@@ -26,6 +26,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("event_type", _I), ("sequence_number", _I), ("event_time", _TS), ("received_at", _TS)),
     "page_hierarchy": _schema(
         ("page_id", _I), ("page_name", _S), ("product_category", _S), ("product_id", _I)),
+    "campaign_identifier": _schema(
+        ("campaign_id", _L), ("campaign_name", _S), ("product_id", _L), ("start_date", _DATE), ("end_date", _DATE)),
     # retail
     "basket_lines": _schema(
         ("prod_id", _S), ("qty", _I), ("price", _I), ("discount", _I), ("member", _B),
