@@ -7,10 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
 from ..sources.tables import read_table
 from .crf_quality import fit_quality, quality_score
 from .html_text import page_text
 from .language import fit_language, predicted_language
+from .line_dedup import LineIndex
 from .lm_score import lm_scores
 from .near_copies import near_copies
 from .packing import pack, token_pieces
@@ -63,6 +65,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copies(read_table(spark, data_dir, "documents"))
 
 
+def frequent_lines_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document, those dropped as common to many, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    index = LineIndex(spark, shared_dir(spark, "line_index"))
+    index.add(docs, "documents")
+    return index.cleaned(docs).select("doc_id", "lines.n_lines", "lines.n_dropped",
+                                      F.sha2("lines.kept", 256).alias("kept_sha256"))
+
+
 def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and component of every embedding."""
     return linked_vectors(read_table(spark, data_dir, "embeddings"))
