@@ -5,9 +5,15 @@ it, fewer the further away they are, discounted by the share of its text that
 lies in links.  The element with the most points holds the article; it is kept
 with those of its siblings that are not mostly links.  Menus, notices,
 adverts, forms, reader comments and the like give and get no points and are
-never part of the text.  Where only a class, id or role says so, a block that
-holds most of the page's points is kept: such names also occur on containers of
-the article ("has-sidebar", "comments-open").
+never part of the text, however long they are.
+
+Often only a class, id or role says what an element is, and such names also occur
+on containers of the article.  A name such as "has-sidebar" or "comments-open" says
+what an element has, not what it is, and marks nothing.  Nor is an element dropped
+that the page's article stands in: its first article or main element that
+fewest marked elements surround, or its heading if all paragraphs are surrounded.
+
+The time grows in proportion to the page, however deeply its elements are nested.
 
 Defined results: null, empty or text-free pages give an empty text.
 """
@@ -29,12 +35,14 @@ tbody td tfoot th thead tr ul""".split())
 #: Elements that never hold article text.
 UNWANTED = set("""aside button canvas datalist dialog embed footer form head iframe input label menu nav noscript object
 script select style svg template textarea title""".split())
-#: Words in a class, id or role that mark such an element, unless it holds most of the page.
+#: Words in a class, id or role that mark such an element.
 UNWANTED_WORDS = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
 complementary consent contentinfo cookie cookies dialog disqus footer gdpr login masthead menu modal nav navbar
 navigation newsletter notice notices outbrain overlay pager pagination popup privacy promo promoted promotion related
 reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe subscription taboola
 toolbar widget""".split())
+#: Words that turn such a name into a property of the element.
+PROPERTY_WORDS = set("closed disabled enabled free has no non off on open with without".split())
 #: A new element of the first kind ends an open one of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -44,12 +52,17 @@ SPACES = re.compile(r"\s+")
 
 
 class PageTree(HTMLParser):
-    """Elements with their parents, and the blocks of text between block elements."""
+    """Elements with their parents, and the blocks of text between block elements.
+
+    An element has a higher number than its parent."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.unwanted, self.marked = ["page"], [-1], [False], [False]
+        self.tags, self.parents = ["page"], [-1]
+        # of each element: is it unwanted, marked by name, in a link, in an article; the block element around it
+        self.unwanted, self.marked, self.in_link, self.in_article, self.block = [False], [False], [False], [False], [0]
         self.open = [0]
+        self.depths: dict[str, list[int]] = {"page": [0]}  # where in ``open`` each tag stands
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self.parts: list[str] = []
         self.in_links = 0
@@ -57,10 +70,7 @@ class PageTree(HTMLParser):
     def end_block(self) -> None:
         text = SPACES.sub(" ", "".join(self.parts)).strip()
         if text:
-            at = self.open[-1]
-            while self.tags[at] not in BLOCK and self.parents[at] >= 0:
-                at = self.parents[at]
-            self.blocks.append((at, text, min(self.in_links, len(text))))
+            self.blocks.append((self.block[self.open[-1]], text, min(self.in_links, len(text))))
         self.parts, self.in_links = [], 0
 
     def close(self) -> None:
@@ -69,15 +79,15 @@ class PageTree(HTMLParser):
 
     def close_until(self, tags: set[str], scope: set[str]) -> None:
         """Close the nearest open element of ``tags``, unless one of ``scope`` is nearer."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.tags[self.open[depth]]
-            if tag in tags:
-                if any(self.tags[i] in BLOCK for i in self.open[depth:]):
-                    self.end_block()
-                del self.open[depth:]
-                return
-            if tag in scope:
-                return
+        nearest = lambda kinds: max((self.depths[tag][-1] for tag in kinds if self.depths.get(tag)), default=0)
+        depth = nearest(tags)
+        if depth and depth >= nearest(scope):
+            closed = self.open[depth:]
+            if any(self.tags[i] in BLOCK for i in closed):
+                self.end_block()
+            for i in closed:
+                self.depths[self.tags[i]].pop()
+            del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
@@ -91,13 +101,17 @@ class PageTree(HTMLParser):
             self.end_block()
         if tag in VOID:
             return
-        inside = self.open[-1]
-        self.tags.append(tag)
-        self.parents.append(inside)
+        inside, element = self.open[-1], len(self.tags)
         marked = self.is_marked(tag, attrs)
         self.marked.append(marked and tag in BLOCK)
         self.unwanted.append(self.unwanted[inside] or self.is_unwanted(tag, attrs) or marked and tag not in BLOCK)
-        self.open.append(len(self.tags) - 1)
+        self.tags.append(tag)
+        self.parents.append(inside)
+        self.in_link.append(self.in_link[inside] or tag == "a")
+        self.in_article.append(self.in_article[inside] or tag in ("article", "main"))
+        self.block.append(element if tag in BLOCK else self.block[inside])
+        self.depths.setdefault(tag, []).append(len(self.open))
+        self.open.append(element)
 
     def is_unwanted(self, tag: str, attrs: list) -> bool:
         if tag in UNWANTED:
@@ -105,40 +119,37 @@ class PageTree(HTMLParser):
         if tag in ("html", "body", "article", "main"):
             return False
         if tag == "header":
-            return not any(self.tags[i] in ("article", "main") for i in self.open)
+            return not self.in_article[self.open[-1]]
         return any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
 
     def is_marked(self, tag: str, attrs: list) -> bool:
-        return tag not in ("html", "body", "article", "main", "header") and any(
-            part.lower() in UNWANTED_WORDS for name, value in attrs if name in ("class", "id", "role") and value
-            for part in NAME_PARTS.findall(value))
-
-    def around(self, at: int) -> list[int]:
-        """An element and those that hold it, inner ones first."""
-        found = []
-        while at >= 0:
-            found.append(at)
-            at = self.parents[at]
-        return found
+        if tag in ("html", "body", "header"):
+            return False
+        names = [{part.lower() for part in NAME_PARTS.findall(name)} for kind, value in attrs
+                 if kind in ("class", "id", "role") and value for name in value.split()]
+        return any(name & UNWANTED_WORDS and not name & PROPERTY_WORDS for name in names)
 
     def drop_marked(self) -> None:
-        """Drop marked elements, inner ones first, that hold at most half of the points
-        left or stand beside an article."""
-        held, dropped = [0.0] * len(self.tags), set()
-        for at, text, in_links in self.blocks:
-            for element in self.around(at):
-                held[element] += worth(text, in_links)
-        articles = [i for i, tag in enumerate(self.tags) if tag in ("article", "main") and held[i]
-                    and not any(self.marked[k] for k in self.around(i))]
-        for element in range(len(self.tags) - 1, 0, -1):
-            if self.marked[element]:
-                around = self.around(element)
-                if 2 * held[element] <= held[0] or any(i not in around for i in articles):
-                    dropped.add(element)
-                    points = held[element]
-                    for i in around:
-                        held[i] -= points
-        self.blocks = [block for block in self.blocks if dropped.isdisjoint(self.around(block[0]))]
+        """Drop the blocks in marked elements, but for those that the article stands in."""
+        marks = [0]
+        for element in range(1, len(self.tags)):
+            marks.append(marks[self.parents[element]] + self.marked[element])
+        filled = {at for at, _, _ in self.blocks}
+        for at in range(len(self.tags) - 1, 0, -1):
+            if at in filled:
+                filled.add(self.parents[at])
+        homes = [i for i in filled if self.tags[i] in ("article", "main") and not self.marked[i]]
+        if not homes and all(marks[at] for at, _, _ in self.blocks if self.tags[at] == "p"):
+            homes = [i for i in filled if self.tags[i] == "h1"]
+        home = min(homes, key=lambda i: (marks[i], i), default=0)
+        around = set()
+        while home > 0:
+            around.add(home)
+            home = self.parents[home]
+        dropped = [False]
+        for element in range(1, len(self.tags)):
+            dropped.append(dropped[self.parents[element]] or self.marked[element] and element not in around)
+        self.blocks = [block for block in self.blocks if not dropped[block[0]]]
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in VOID:
@@ -147,7 +158,7 @@ class PageTree(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.unwanted[self.open[-1]]:
             self.parts.append(data)
-            if any(self.tags[i] == "a" for i in self.open):
+            if self.in_link[self.open[-1]]:
                 self.in_links += len(data.strip())
 
 
@@ -165,22 +176,22 @@ def main_text(html: str | None) -> str:
     tree.drop_marked()
     if not tree.blocks:
         return ""
-    points = dict.fromkeys(range(len(tree.tags)), 0.0)
-    size, linked = [0] * len(tree.tags), [0] * len(tree.tags)
+    elements = range(len(tree.tags))
+    points, nearer, size, linked = ([0.0] * len(elements) for _ in range(4))
     for at, text, in_links in tree.blocks:
-        given = worth(text, in_links)
         # a paragraph's own element is skipped: what stands around it is scored
-        around = tree.parents[at] if tree.tags[at] in ("p", "pre", "li", "td", "dd", "h1", "h2", "h3") else at
-        share = 1.0
-        while around >= 0:
-            points[around] += given * share
-            share = share / 2 if share == 1 else share * 2 / 3
-            around = tree.parents[around]
-        while at >= 0:
-            size[at] += len(text)
-            linked[at] += in_links
-            at = tree.parents[at]
-    best = max(points, key=lambda i: (points[i] * (1 - linked[i] / max(size[i], 1)), -i))
+        inner = tree.tags[at] in ("p", "pre", "li", "td", "dd", "h1", "h2", "h3")
+        nearer[tree.parents[at] if inner else at] += worth(text, in_links)
+        size[at] += len(text)
+        linked[at] += in_links
+    for i in reversed(elements[1:]):
+        above = tree.parents[i]
+        # all of the points to the nearest element, a half to the next, then two thirds of the last
+        points[above] += nearer[i] / 2 + points[i] * 2 / 3
+        size[above] += size[i]
+        linked[above] += linked[i]
+    points = [a + b for a, b in zip(points, nearer)]
+    best = max(elements, key=lambda i: (points[i] * (1 - linked[i] / max(size[i], 1)), -i))
     # a section of an article stands for the whole article
     above = best
     while above >= 0:
@@ -189,15 +200,11 @@ def main_text(html: str | None) -> str:
         above = tree.parents[above]
     kept = {best}
     if tree.tags[best] not in ("article", "main", "page"):
-        kept |= {i for i in range(len(tree.tags)) if tree.parents[i] == tree.parents[best]
-                 and 2 * linked[i] <= size[i]}
-    chosen = []
-    for at, text, _ in tree.blocks:
-        while at >= 0 and at not in kept:
-            at = tree.parents[at]
-        if at >= 0:
-            chosen.append(text)
-    return "\n\n".join(chosen)
+        kept |= {i for i in elements if tree.parents[i] == tree.parents[best] and 2 * linked[i] <= size[i]}
+    for i in elements[1:]:
+        if tree.parents[i] in kept:
+            kept.add(i)
+    return "\n\n".join(text for at, text, _ in tree.blocks if at in kept)
 
 
 def page_text(html: str | Column = "html") -> Column:

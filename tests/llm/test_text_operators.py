@@ -7,6 +7,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -254,6 +255,28 @@ def test_page_in_a_container_named_after_its_surroundings():
     assert main_text(page) == "Short."
 
 
+def test_comments_and_notices_stay_out_however_long():
+    long = "<p>long, long, long, long reply that goes on and on</p>" * 60
+    article = "<h2>Title</h2><p>Short, first.</p><p>Short, second.</p>"
+    expected = "Title\n\nShort, first.\n\nShort, second."
+    for name in ("comments", "cookie-notice", "sidebar", "widget newsletter"):
+        assert main_text(f"<body><div>{article}</div><div class='{name}'>{long}</div>") == expected
+        assert main_text(f"<body><div class=has-{name}>{article}<div class='{name}'>{long}</div></div>") == expected
+    # the heading, or an article element, shows which marked element holds the article
+    page = f"<body><div class=sidebar-layout><h1>Title</h1>{article[14:]}<div class=comments>{long}</div></div>"
+    assert main_text(page) == expected
+    page = (f"<body><div class=sidebar-layout><article>{article}</article>"
+            f"<div class=comments><article class=comment>{long}</article></div></div>")
+    assert main_text(page) == expected
+
+
+def test_deeply_nested_page_takes_time_in_proportion():
+    for tag in ("div", "font", "a"):
+        started = time.process_time()
+        assert main_text(f"<{tag}>x, y" * 60_000)[:4] == "x, y"
+        assert time.process_time() - started < 20
+
+
 def test_page_text_by_hand():
     page = ("<html><body><nav><a href=/>Home</a></nav><header><h1>Site</h1></header><div class='cookie-notice'>We, use, "
             "cookies</div><div id=main-text><h2>T &amp; U</h2><p>Hello <a href=x>there</a>,\n big  world<p>Second<br>line"
