@@ -20,8 +20,8 @@ all candidates.
 
 Defined results: texts that differ in white space alone are copies.  A null
 text or one without a word is in no group.  A text under five words is one
-shingle.  Repeated ids count as one document if their texts are equal, and
-join their groups otherwise.
+shingle.  Rows that repeat both id and text count as one document; different texts
+with one id are different documents.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .groups import connected_components, in_blocks, map_groups, saved
@@ -192,12 +192,19 @@ def aligned_share(left: np.ndarray, right: np.ndarray, least: float) -> float:
     return matched / (total - matched) if total else 0.0
 
 
+def document_number(key: str, text: str) -> Column:
+    """A number for each pair of key and text (a 64-bit hash)."""
+    return F.xxhash64(key, text)
+
+
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
-    """One row per document: its key, ``group_id`` (the smallest key of its group)
-    and ``kept``, true for one document of each group.
+    """One row per document: its key, ``group_id`` (the smallest key of its group),
+    ``kept``, true for one document of each group, and ``document``.
 
-    Rows with a null key are left out."""
-    given = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"))
+    Different texts with the same key are different documents; ``document``, the value of
+    ``document_number``, tells them apart.  Rows with a null key are left out."""
+    given = docs.where(F.col(key).isNotNull()).select(
+        document_number(key, text).alias("id"), F.col(key).alias("key"), F.col(text).alias("text"))
 
     def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -214,7 +221,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", least:
             yield pd.DataFrame(rows, columns=["id", "same", "sum", "keys", "values"]).astype(
                 {"same": "Int64", "sum": "Int64"})
 
-    sketches = saved(given.mapInPandas(
+    sketches = saved(given.select("id", "text").mapInPandas(
         sketched, "id long, same long, sum long, keys array<long>, values binary"))
     # equal texts: one of them stands for all from here on
     copies = saved(sketches.where("same is not null").groupBy("same", "sum").agg(F.min("id").alias("first")))
@@ -258,6 +265,9 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", least:
     links = joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(apart)
     same_text = sketches.join(copies, ["same", "sum"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
     groups = connected_components(links.union(same_text))
-    return given.select("id").distinct().join(groups, F.col("id") == F.col("node"), "left").select(
-        F.col("id").alias(key), F.coalesce("component", "id").alias("group_id"),
-        (F.coalesce("component", "id") == F.col("id")).alias("kept"))
+    placed = given.select("id", "key").distinct().join(groups, F.col("id") == F.col("node"), "left") \
+        .select("id", "key", F.coalesce("component", "id").alias("component"))
+    first = placed.groupBy("component").agg(F.min(F.struct("key", "id")).alias("first"))
+    return placed.join(first, "component").select(
+        F.col("key").alias(key), F.col("first.key").alias("group_id"), (F.col("first.id") == F.col("id")).alias("kept"),
+        F.col("id").alias("document"))

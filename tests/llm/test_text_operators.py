@@ -177,6 +177,18 @@ def test_near_copies_against_brute_force(spark):
     assert near_copies(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    one, other = prose(11, 200), prose(12, 200)
+    near = lambda words: " ".join(words[:100] + ["changed"] + words[101:])
+    rows = [(5, " ".join(one)), (5, " ".join(other)), (5, " ".join(other)), (7, near(one)), (8, near(other)), (9, "x y z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_copies(docs).collect()
+    assert sorted((r["doc_id"], r["group_id"]) for r in found) == [(5, 5), (5, 5), (7, 5), (8, 5), (9, 9)]
+    assert sorted(r["doc_id"] for r in found if r["kept"]) == [5, 5, 9]
+    left = corpus_pipeline.keep_one_copy(spark, docs, "")
+    assert left.columns == docs.columns and sorted(map(tuple, left.collect())) == sorted({rows[0], rows[1], rows[5]})
+
+
 def test_near_copies_of_a_reordered_text_are_no_copies(spark):
     words = prose(5, 200)
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[100:] + words[:100]))], "doc_id long, text string")
