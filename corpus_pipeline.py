@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bizlytics.llm.crf_quality import fit_quality, quality_score
 from bizlytics.llm.jobs import GOOD_SCORE, vocabulary
-from bizlytics.llm.near_copies import near_copies
+from bizlytics.llm.near_copies import document_number, near_copies
 from bizlytics.llm.packing import pack, token_pieces
 from bizlytics.llm.pii import fit_secrets, personal_spans, redacted
 from bizlytics.llm.rules import fit_rules, rule_verdict
@@ -34,9 +34,12 @@ def keep_usual(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, and those without an id."""
-    first = near_copies(docs).where("kept").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]) \
+    """Keep one document of each group of near copies, and those without an id.
+
+    Different texts with one id are different documents."""
+    first = near_copies(docs).where("kept").select("document")
+    numbered = docs.withColumn("document", document_number("doc_id", "text"))
+    return numbered.join(first, "document", "left_semi").dropDuplicates(["document"]).drop("document") \
         .unionByName(docs.where("doc_id is null"))
 
 
