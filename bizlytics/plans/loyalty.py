@@ -9,11 +9,10 @@ multiple of three are members, joining on 1997-01-01 plus ``key % 730`` days.
 Because the join date is a pure expression of the key, "before joining" and
 "after joining" are row filters, never joins.
 
-Questions about a customer's first or last date are answered with a grouped
-minimum or maximum joined back to the lines, not with a window over every line
-of a customer: the aggregate combines map-side and adaptive execution can
-split a very active customer in the join, whereas a window would sort all of
-that customer's lines in one task.
+Questions about single dates of a customer work on the customer's days: equal
+lines of a day are counted together, and each day keeps the list of its
+items.  The three tables are thus joined once, no task sorts all lines of a very
+active customer, and the lines come back by repeating each item by its count.
 """
 
 from __future__ import annotations
@@ -66,6 +65,20 @@ WITH lines AS (
 """
 
 
+def shopping_days(lines: DataFrame, *details: str) -> DataFrame:
+    """One row per customer and date with ``bought``: the lines' ``details`` and how often each occurs."""
+    day = ["customer_id", "join_date", "order_date"]
+    counted = lines.groupBy(*day, *details).agg(F.count("*").cast("int").alias("times"))
+    return counted.groupBy(*day).agg(F.collect_list(F.struct(*details, "times")).alias("bought"))
+
+
+def lines_of_days(days: DataFrame) -> DataFrame:
+    """The lines of ``shopping_days`` again, one row each."""
+    kept = [c for c in days.columns if c != "bought"]
+    items = days.select(*kept, F.inline("bought"))
+    return items.withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times")))).drop("times")
+
+
 def total_spend(lines: DataFrame) -> DataFrame:
     """Total list price of everything each customer bought."""
     return lines.groupBy("customer_id").agg(
@@ -100,11 +113,9 @@ SELECT customer_id, count(DISTINCT order_date) AS total_days FROM lines GROUP BY
 
 def first_day_items(lines: DataFrame) -> DataFrame:
     """Every line each customer bought on their first purchase date."""
-    first = lines.groupBy(F.col("customer_id").alias("first_customer")).agg(
-        F.min("order_date").alias("first_date"))
-    return (lines.join(first, F.col("customer_id").eqNullSafe(F.col("first_customer"))
-                       & (F.col("order_date") == F.col("first_date")))
-            .select("customer_id", "product_name"))
+    days = shopping_days(lines.where("order_date is not null"), "product_name")
+    first = days.groupBy("customer_id").agg(F.min_by("bought", "order_date").alias("bought"))
+    return lines_of_days(first)
 
 
 def first_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,11 +193,9 @@ SELECT customer_id, product_name FROM (
 def items_before_joining(lines: DataFrame) -> DataFrame:
     """All lines of each member's last purchase date strictly before joining."""
     before = lines.where(F.col("order_date") < F.col("join_date"))
-    last = before.groupBy(F.col("customer_id").alias("last_customer")).agg(
-        F.max("order_date").alias("last_date"))
-    return (before.join(last, (F.col("customer_id") == F.col("last_customer"))
-                        & (F.col("order_date") == F.col("last_date")))
-            .select("customer_id", "order_date", "product_name"))
+    last = shopping_days(before, "product_name").groupBy("customer_id").agg(
+        F.max("order_date").alias("last_date"), F.max_by("bought", "order_date").alias("bought"))
+    return lines_of_days(last.withColumnRenamed("last_date", "order_date"))
 
 
 def last_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,21 +273,17 @@ def membership_ranking(lines: DataFrame) -> DataFrame:
     """Every line flagged Y/N for membership at the time, with the date rank of
     member lines within the customer (lines of one date share a rank).
 
-    The rank is computed on (customer, date) counts: 1 plus the member lines on
-    earlier dates.  The window therefore spans a customer's distinct dates,
-    not their lines, and the result is joined back to the lines.
+    The rank is 1 plus the member lines on earlier dates, so the window spans a
+    customer's dates, not their lines.
     """
     is_y = F.coalesce(F.col("order_date") >= F.col("join_date"), F.lit(False))
-    flagged = lines.withColumn("member", F.when(is_y, "Y").otherwise("N"))
-    per_day = (flagged.where(F.col("member") == "Y")
-               .groupBy("customer_id", "order_date").agg(F.count("*").alias("n")))
-    earlier = Window.partitionBy("customer_id").orderBy("order_date") \
+    days = shopping_days(lines, "product_name", "price").withColumn("member", F.when(is_y, "Y").otherwise("N"))
+    size = F.aggregate("bought", F.lit(0), lambda total, item: total + item["times"])
+    earlier = Window.partitionBy("customer_id", "member").orderBy("order_date") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    ranks = per_day.select("customer_id", "order_date", F.lit("Y").alias("member"),
-                           (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1).cast("int")
-                           .alias("ranking"))
-    out = flagged.join(ranks, ["customer_id", "order_date", "member"], "left")
-    return out.select("customer_id", "order_date", "product_name", "price", "member", "ranking")
+    rank = F.coalesce(F.sum("size").over(earlier), F.lit(0)) + 1
+    ranked = days.withColumn("size", size).withColumn("ranking", F.when(F.col("member") == "Y", rank).cast("int"))
+    return lines_of_days(ranked).select("customer_id", "order_date", "product_name", "price", "member", "ranking")
 
 
 def member_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,3 +114,9 @@ def test_repeated_events_collapse_on_the_needed_columns_only(spark):
     plan = _scan_details(clickstream.top_pages(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<visit_id:string,page_id:int,event_type:int,sequence_number:int>" in plan
     assert "cookie_id" not in plan
+
+
+@pytest.mark.parametrize("name", ["loyalty_first_items", "loyalty_last_before_joining", "loyalty_member_rank"])
+def test_loyalty_jobs_read_each_table_once(spark, name):
+    plan = JOBS[name][0](spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 3
