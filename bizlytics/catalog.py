@@ -10,7 +10,8 @@ are used through ``plans.ledger``, ``plans.subscription`` and ``streaming``.
 from __future__ import annotations
 
 from bizlytics.plans import (
-    campaigns, clickstream, delivery, interest, ledger, loyalty, propensity, retail, subscription, weekly,
+    campaigns, clickstream, delivery, delivery_planning, interest, ledger, loyalty, propensity, retail,
+    subscription, weekly,
 )
 
 JOBS = {
@@ -105,6 +106,13 @@ JOBS = {
     "delivery_ingredient_usage": (delivery.ingredient_usage, delivery.INGREDIENT_USAGE_SQL),
     "clickstream_ad_attribution": (campaigns.ad_attribution, campaigns.AD_ATTRIBUTION_SQL),
     "clickstream_campaign_uplift": (campaigns.campaign_uplift, campaigns.CAMPAIGN_UPLIFT_SQL),
+    "delivery_courier_load": (delivery_planning.courier_load, delivery_planning.COURIER_LOAD_SQL),
+    "delivery_menu_candidates": (delivery_planning.menu_candidates, delivery_planning.MENU_CANDIDATES_SQL),
+    "ledger_overdrafts": (ledger.overdrafts, ledger.OVERDRAFTS_SQL),
+    "subscription_revenue_bridge": (subscription.revenue_bridge, subscription.REVENUE_BRIDGE_SQL),
+    "loyalty_membership_effect": (loyalty.membership_effect, loyalty.MEMBERSHIP_EFFECT_SQL),
+    "interest_segments": (interest.segments, None),
+    "weekly_sales_forecast": (weekly.sales_forecast, None),
     "clickstream_users": (clickstream.users, clickstream.USERS_SQL),
     "clickstream_monthly_visits": (clickstream.monthly_visits, clickstream.MONTHLY_VISITS_SQL),
     "clickstream_daily_visitors_approx": (clickstream.daily_visitors_approx, None),

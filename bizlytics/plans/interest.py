@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from bizlytics.functions.calendar import parse_month_year
 from bizlytics.functions.numeric import half_up_decimal_ratio, half_up_ratio
 from bizlytics.operators import quality
+from bizlytics.operators.clusters import nearest_group
 from bizlytics.operators.ranking import leaders_with_ties, top_n, top_n_per_group
 from bizlytics.plans.sqltext import half_up_sql
 from bizlytics.session import shared_dir
@@ -494,3 +495,29 @@ SELECT r.month_year, r.interest_name, r.max_composition, r.rolling_mean,
 FROM r LEFT JOIN ld p1 ON p1.k = r.k - 1 LEFT JOIN ld p2 ON p2.k = r.k - 2
 WHERE r.month_year BETWEEN DATE '{ROLLING_FIRST}' AND DATE '{ROLLING_LAST}'
 """
+
+
+# ---------------------------------------------------------------- segments
+SEGMENTS = 5
+
+
+def segments(spark: SparkSession, data_dir: str, segments: int = SEGMENTS, min_months: int = MIN_MONTHS) -> DataFrame:
+    """Interests that were present in enough months, divided into at most ``segments`` groups
+    that are alike in mean composition and mean ranking.
+
+    Both means are standardised, so that they weigh the same.  Segment 1 has the highest
+    mean composition.
+    """
+    means = panel(spark, data_dir).groupBy("interest_id").agg(
+        F.count_distinct("month_year").alias("months"), F.avg("composition").alias("avg_composition"),
+        F.avg("ranking").alias("avg_ranking")).where(F.col("months") >= min_months).drop("months")
+    measures = ["avg_composition", "avg_ranking"]
+    scale = means.agg(*[f(c).alias(f"{name}_{c}") for c in measures for name, f in (("mean", F.avg), ("sd", F.stddev_pop))]).first()
+    scaled = means.withColumns({f"z_{c}": (F.col(c) - scale[f"mean_{c}"]) / scale[f"sd_{c}"] if scale[f"sd_{c}"] else F.lit(0.0)
+                                for c in measures})
+    divided = scaled.withColumn("group", nearest_group(scaled, "z_avg_composition", "z_avg_ranking", segments))
+    order = Window.orderBy(F.desc("mean"), "group")  # one row per segment
+    numbers = divided.groupBy("group").agg(F.avg("avg_composition").alias("mean")) \
+        .select("group", F.row_number().over(order).alias("segment"))
+    return divided.join(numbers, "group").join(_names(spark, data_dir), "interest_id", "left") \
+        .select("interest_id", "interest_name", *measures, "segment")

@@ -22,6 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bizlytics.operators.intervals import days_of
 from bizlytics.operators.ranking import leaders_with_ties, top_n
 from bizlytics.sources.tables import read_table
 
@@ -299,3 +300,60 @@ SELECT customer_id, order_date, product_name, price, member,
                                         AS INTEGER) END AS ranking
 FROM f
 """
+
+
+EFFECT_DAYS = 90
+
+
+def membership_effect(spark: SparkSession, data_dir: str, days: int = EFFECT_DAYS) -> DataFrame:
+    """Members' spending in the ``days`` before and after joining, against that of non-members
+    over the same days, by the month in which they joined.
+
+    Non-members are the measure of what would have happened anyway: ``effect`` is the change in
+    members' spending beyond theirs.  Their sales are summed by day and then looked up for
+    each join date, so no member meets the sales of another customer.
+    """
+    daily = (sale_lines(spark, data_dir).dropna(subset=["customer_id", "order_date", "price"])
+             .groupBy("customer_id", "is_member", "join_date", "order_date").agg(F.sum("price").alias("spent")))
+    before = lambda day, joined: day.between(F.date_sub(joined, days), F.date_sub(joined, 1))
+    after = lambda day, joined: day.between(joined, F.date_add(joined, days - 1))
+    spent = lambda when: F.coalesce(F.sum(F.when(when, F.col("spent"))), F.lit(0))
+    day, joined = F.col("order_date"), F.col("join_date")
+    members = daily.where("is_member").groupBy("customer_id", "join_date").agg(
+        spent(before(day, joined)).alias("own_before"), spent(after(day, joined)).alias("own_after"))
+    per_date = members.groupBy("join_date").agg(
+        F.count("*").alias("members"), F.sum("own_before").alias("own_before"), F.sum("own_after").alias("own_after"))
+
+    others = daily.where("not is_member")
+    number = others.agg(F.nullif(F.count_distinct("customer_id"), F.lit(0))).scalar()
+    around = days_of(per_date.select("join_date", F.date_sub("join_date", days).alias("from"),
+                                     F.date_add("join_date", days - 1).alias("to")), "from", "to")
+    theirs = around.join(others.groupBy(F.col("order_date").alias("day")).agg(F.sum("spent").alias("spent")), "day") \
+        .groupBy("join_date").agg(spent(F.col("day") < joined).alias("their_before"), spent(F.col("day") >= joined).alias("their_after"))
+    # every member of a join date is set against the same non-members
+    total = lambda name: F.sum(F.col("members") * F.coalesce(name, F.lit(0))) / F.col("others")
+    means = (per_date.join(theirs, "join_date", "left").withColumn("others", number)
+             .groupBy(F.trunc("join_date", "month").alias("join_month"), "others").agg(
+                 F.sum("members").alias("members"), F.sum("own_before").alias("own_before"), F.sum("own_after").alias("own_after"),
+                 total("their_before").alias("their_before"), total("their_after").alias("their_after")))
+    mean = lambda name: F.col(name).cast("double") / F.col("members")
+    return means.select("join_month", "members", mean("own_before").alias("spend_before"), mean("own_after").alias("spend_after"),
+                        mean("their_before").alias("others_before"), mean("their_after").alias("others_after")) \
+        .withColumn("effect", (F.col("spend_after") - F.col("spend_before")) - (F.col("others_after") - F.col("others_before")))
+
+
+MEMBERSHIP_EFFECT_SQL = LINES_SQL + f"""
+, l AS (SELECT * FROM lines WHERE customer_id IS NOT NULL AND order_date IS NOT NULL AND price IS NOT NULL),
+m AS (SELECT customer_id, any_value(join_date) AS j FROM l WHERE is_member GROUP BY 1),
+own AS (SELECT m.customer_id, j, coalesce(sum(price) FILTER (order_date >= j - {EFFECT_DAYS} AND order_date < j), 0) AS sb,
+               coalesce(sum(price) FILTER (order_date >= j AND order_date < j + {EFFECT_DAYS}), 0) AS sa
+        FROM m JOIN l USING (customer_id) GROUP BY 1, 2),
+o AS (SELECT order_date, sum(price) AS spent FROM l WHERE NOT is_member GROUP BY 1),
+n AS (SELECT nullif(count(DISTINCT customer_id), 0) AS others FROM l WHERE NOT is_member),
+x AS (SELECT *, (SELECT coalesce(sum(spent), 0) FROM o WHERE order_date >= j - {EFFECT_DAYS} AND order_date < j) / others AS ob,
+             (SELECT coalesce(sum(spent), 0) FROM o WHERE order_date >= j AND order_date < j + {EFFECT_DAYS}) / others AS oa
+      FROM own, n)
+SELECT CAST(date_trunc('month', j) AS DATE) AS join_month, count(*) AS members, avg(sb) AS spend_before, avg(sa) AS spend_after,
+       avg(ob) AS others_before, avg(oa) AS others_after, avg(sa) - avg(sb) - (avg(oa) - avg(ob)) AS effect
+FROM x GROUP BY 1
+"""

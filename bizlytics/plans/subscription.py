@@ -415,3 +415,66 @@ SELECT cohort_month, months_since, count(*) AS customers, count(*) FILTER (plan_
        {half_up_sql('count(*) FILTER (plan_id IN (1, 2, 3))', 'count(*)', 1, 100)} AS retained_percentage
 FROM states GROUP BY cohort_month, months_since
 """
+
+
+# ------------------------------------------------------------ revenue bridge
+# What a year on each plan is worth; any other plan is worth nothing.
+YEARLY_VALUES = {BASIC: "118.80", PRO_MONTHLY: "238.80", ANNUAL: "199.00"}
+BRIDGE_FROM, BRIDGE_TO = dt.date(2020, 1, 1), dt.date(2021, 4, 1)
+BRIDGE_PARTS = ["new_business", "returned", "expansion", "contraction", "churned"]
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str, first: dt.date = BRIDGE_FROM, last: dt.date = BRIDGE_TO) -> DataFrame:
+    """Why recurring revenue differs between the ends of two months, for each month from ``first`` to ``last``.
+
+    A customer's value changes only in months with a plan start, so only these are
+    compared with the customer's last value before.  Opening and closing values are running
+    sums of all changes.
+    """
+    value = F.lit(0).cast("decimal(18,2)")
+    for plan, yearly in YEARLY_VALUES.items():
+        value = F.when(F.col("plan_id") == plan, F.lit(yearly).cast("decimal(18,2)")).otherwise(value)
+    starts = read_table(spark, data_dir, "subscriptions")
+    ends = starts.groupBy("customer_id", F.trunc("start_date", "month").alias("month")).agg(
+        F.max_by("plan_id", "start_date").alias("plan_id")).withColumn("value", value)
+    before = Window.partitionBy("customer_id").orderBy("month")
+    zero = F.lit(0).cast("decimal(18,2)")
+    changes = ends.select(
+        "month", "value", F.coalesce(F.lag("value").over(before), zero).alias("old"),
+        F.coalesce(F.max("value").over(before.rowsBetween(Window.unboundedPreceding, -1)), zero).alias("best"))
+    was, now = F.col("old"), F.col("value")
+    kinds = {"new_business": (was == 0) & (F.col("best") == 0), "returned": (was == 0) & (F.col("best") > 0),
+             "expansion": (was > 0) & (now > was), "contraction": (now > 0) & (now < was), "churned": (was > 0) & (now == 0)}
+    by_month = changes.groupBy("month").agg(*[F.sum(F.when(kinds[part], F.abs(now - was))).alias(part) for part in BRIDGE_PARTS])
+    calendar = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 month"))).alias("month"))
+    # one row per month from here on
+    months = by_month.unionByName(calendar, allowMissingColumns=True).groupBy("month").agg(
+        *[F.coalesce(F.sum(part), F.lit(0)).alias(part) for part in BRIDGE_PARTS])
+    change = F.col("new_business") + F.col("returned") + F.col("expansion") - F.col("contraction") - F.col("churned")
+    closing = F.sum(change).over(Window.orderBy("month"))
+    return (months.withColumn("closing", closing).withColumn("opening", F.col("closing") - change)
+            .where(F.col("month").between(F.lit(first), F.lit(last)))
+            .select("month", *[F.col(c).cast("decimal(18,2)").alias(c) for c in ("opening", *BRIDGE_PARTS, "closing")]))
+
+
+REVENUE_BRIDGE_SQL = f"""
+WITH v AS (SELECT customer_id, start_date, CASE plan_id WHEN {BASIC} THEN 118.80 WHEN {PRO_MONTHLY} THEN 238.80
+                  WHEN {ANNUAL} THEN 199.00 ELSE 0 END AS value FROM subscriptions),
+m AS (SELECT CAST(unnest(generate_series(least(DATE '{BRIDGE_FROM}', (SELECT min(start_date) FROM v)) - INTERVAL 1 MONTH,
+                                         DATE '{BRIDGE_TO}', INTERVAL 1 MONTH)) AS DATE) AS day),
+e AS (SELECT customer_id, date_trunc('month', day) AS month,
+             coalesce(arg_max(value, start_date) FILTER (start_date < date_trunc('month', day) + INTERVAL 1 MONTH), 0) AS value
+      FROM v CROSS JOIN m GROUP BY 1, 2),
+c AS (SELECT month, value, coalesce(lag(value) OVER w, 0) AS old,
+             coalesce(max(value) OVER (PARTITION BY customer_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+               AS best
+      FROM e WINDOW w AS (PARTITION BY customer_id ORDER BY month))
+SELECT CAST(month AS DATE) AS month, CAST(sum(old) AS DECIMAL(18,2)) AS opening,
+       CAST(coalesce(sum(value) FILTER (old = 0 AND best = 0), 0) AS DECIMAL(18,2)) AS new_business,
+       CAST(coalesce(sum(value) FILTER (old = 0 AND best > 0), 0) AS DECIMAL(18,2)) AS returned,
+       CAST(coalesce(sum(value - old) FILTER (old > 0 AND value > old), 0) AS DECIMAL(18,2)) AS expansion,
+       CAST(coalesce(sum(old - value) FILTER (value > 0 AND value < old), 0) AS DECIMAL(18,2)) AS contraction,
+       CAST(coalesce(sum(old) FILTER (old > 0 AND value = 0), 0) AS DECIMAL(18,2)) AS churned,
+       CAST(sum(value) AS DECIMAL(18,2)) AS closing
+FROM c WHERE month BETWEEN DATE '{BRIDGE_FROM}' AND DATE '{BRIDGE_TO}' GROUP BY 1
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlytics.functions.calendar import iso_week, parse_day_month_year, weekday_name
@@ -289,3 +289,40 @@ FROM (SELECT dimension, value,
              coalesce(sum(sales) FILTER (WHERE week_date >= DATE '{CHANGE_DATE}'), 0) AS a
       FROM u GROUP BY dimension, value)
 """
+
+
+# ---------------------------------------------------------------- forecast
+FORECAST_FROM = dt.date(2020, 3, 23)
+FORECAST_WEEKS, YEAR_OF_WEEKS = 12, 52
+
+
+def sales_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = FORECAST_FROM,
+                   weeks: int = FORECAST_WEEKS) -> DataFrame:
+    """Expected sales of every region and platform in the weeks from ``as_of``, a Monday, on,
+    beside what was then sold.
+
+    The forecast looks at the same weeks one year earlier.  One week's sales are mostly chance,
+    so two thirds of it are the series' mean over all these weeks, and one third the week itself.
+    Weeks in which nothing at all was sold a year earlier are closed: 0.  Only rows
+    dated before ``as_of`` enter it.
+    """
+    sales = clean_sales(spark, data_dir).where(F.col("week_date").isNotNull()).groupBy("region", "platform", "week_date").agg(
+        F.sum("sales").alias("sold"))
+    start = F.lit(as_of)
+    history = sales.where(F.col("week_date") < start)
+    coming = history.select("region", "platform").distinct().select(
+        "region", "platform", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))).alias("week"))
+    place = lambda first: (F.date_diff("week_date", first) / 7)
+    earlier = history.select("region", "platform", place(F.date_sub(start, 7 * YEAR_OF_WEEKS)).alias("week"), F.col("sold").alias("before"))
+    later = sales.where(F.col("week_date") >= start).select("region", "platform", place(start).alias("week"), F.col("sold").alias("actual"))
+    series = ["region", "platform"]
+    # from here on there is one row per series and coming week
+    joined = coming.join(earlier, [*series, "week"], "left").join(later, [*series, "week"], "left")
+    open_week = F.coalesce(F.max("before").over(Window.partitionBy("week")), F.lit(0)) > 0
+    whole = Window.partitionBy(*series)
+    level = F.coalesce(F.sum("before").over(whole) / F.nullif(F.count_if("open").over(whole), F.lit(0)), F.lit(0.0))
+    expected = (2 * level + F.coalesce("before", F.lit(0))) / 3
+    return joined.withColumn("open", open_week).select(
+        *series, F.date_add(start, F.col("week") * 7).alias("week_date"),
+        F.when(F.col("open"), F.greatest(expected, F.lit(0.0))).otherwise(0.0).alias("forecast"),
+        F.coalesce("actual", F.lit(0)).cast("long").alias("actual"))

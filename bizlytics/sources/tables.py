@@ -44,6 +44,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("order_id", _L), ("runner_id", _L), ("pickup_time", _S), ("distance", _S),
         ("duration", _S), ("cancellation", _S)),
     "runners": _schema(("runner_id", _L), ("registration_date", _DATE)),
+    "pizza_names": _schema(("pizza_id", _L), ("pizza_name", _S)),
+    "pizza_recipes": _schema(("pizza_id", _L), ("toppings", _S)),
     # ledger
     "customer_transactions": _schema(
         ("customer_id", _L), ("txn_date", _DATE), ("txn_type", _S), ("txn_amount", _I)),
