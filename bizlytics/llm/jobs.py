@@ -17,7 +17,7 @@ from .lm_score import lm_scores
 from .near_copies import near_copies
 from .packing import pack, token_pieces
 from .periodic_runs import periodic_runs
-from .pii import KINDS, fit_secrets, listed, personal_spans
+from .pii import KINDS, by_format, fit_secrets, listed, personal_spans
 from .rules import fit_rules, rule_verdict
 from .vector_links import linked_vectors
 from .word_bpe import encoded
@@ -83,9 +83,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans of personal data in every document."""
     docs = read_table(spark, data_dir, "documents")
     found = docs.select("doc_id", personal_spans(fit_secrets(docs)).alias("found"))
+    found = found.withColumn("base", by_format(F.col("found")))
     base = KINDS[:4]
-    return found.select("doc_id", *[F.size(F.col("found")[kind]).cast("long").alias(f"n_{kind}") for kind in base],
-                        F.sha2(listed(F.col("found"), base), 256).alias("base_sha256"),
+    return found.select("doc_id", *[F.size(F.col("base")[kind]).cast("long").alias(f"n_{kind}") for kind in base],
+                        F.sha2(listed(F.col("base"), base), 256).alias("base_sha256"),
                         listed(F.col("found"), KINDS).alias("spans"))
 
 

@@ -247,6 +247,36 @@ def test_secrets_are_found_and_dates_left_alone(spark):
     assert [r[0] for r in found] == ["secret:13:53"]
 
 
+def test_numbers_side_by_side_are_found(spark):
+    from bizlytics.llm.pii import fit_secrets
+
+    # made-up numbers: valid cards, cards with one digit changed, and telephone numbers
+    def card(i: int, change: int = 0) -> str:
+        body = f"4{i * 7919 % 10**14:014d}"
+        doubled = [int(c) * (2 if at % 2 == 0 else 1) for at, c in enumerate(body)]
+        full = body + str((-sum(d // 10 + d % 10 for d in doubled) + change) % 10)
+        return " ".join(full[at:at + 4] for at in range(0, 16, 4))
+
+    learn = [f"card {card(i)}, part {card(i, 1)}, tel +44 20 7946 {i:04d}, id +1 {i % 7}" for i in range(300)]
+    docs = spark.createDataFrame([(t,) for t in learn], "text string")
+    text = f"x {card(901)} {card(902)} {card(903, 1)}; +44 20 7946 0958 10.20.30.40 end"
+    spans = personal_spans(fit_secrets(docs))
+    found = spark.createDataFrame([(text,)], "text string").select(
+        listed(spans, ["ip", "card", "phone"]), redacted(F.col("text"), spans)).first()
+    assert found[0] == "ip:80:91,card:2:21,card:22:41,phone:63:79"
+    assert found[1] == f"x [CARD] [CARD] {card(903, 1)}; [PHONE] [IP] end"
+
+
+def test_text_with_very_many_numbers_takes_seconds(spark):
+    text = " ".join(f"{i} 10.1.{i % 250}.7, a{i}@example.org" for i in range(100_000))
+    docs = spark.createDataFrame([(text,)], "text string")
+    spans = personal_spans(SecretModel(None, 0.0))
+    started = time.monotonic()
+    found = docs.select(F.size(spans["ip"]), F.size(spans["email"]), F.length(redacted(F.col("text"), spans))).first()
+    assert tuple(found) == (100_000, 100_000, len(" ".join(f"{i} [IP], [EMAIL]" for i in range(100_000))))
+    assert time.monotonic() - started < 90
+
+
 def test_rare_secrets_are_learnt_among_many_numbers(spark):
     from bizlytics.llm.pii import fit_secrets
 
