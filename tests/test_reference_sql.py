@@ -44,5 +44,6 @@ def test_column_types_match_reference_sql(spark, name):
     duck_types = [row[1] for row in _duck(folder).execute(f"DESCRIBE {sql}").fetchall()]
     mapping = {"VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double",
                "DATE": "date", "BOOLEAN": "boolean", "TIMESTAMP": "timestamp_ntz",
-               "INTEGER[]": "array<int>", "DECIMAL(5,2)": "decimal(5,2)"}
+               "INTEGER[]": "array<int>", "DECIMAL(5,2)": "decimal(5,2)",
+               "DECIMAL(18,2)": "decimal(18,2)"}
     assert spark_types == [mapping.get(t, t) for t in duck_types]
