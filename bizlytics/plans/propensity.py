@@ -58,8 +58,12 @@ def score_visits(visits: DataFrame, path: str) -> DataFrame:
 
 
 def purchase_propensity(spark: SparkSession, data_dir: str, split: dt.date = SPLIT) -> DataFrame:
-    """Learn from visits that started before ``split`` and score all others."""
+    """Learn from visits that started before ``split`` and score all others.
+
+    Without earlier visits nothing is known, and every probability is 0.5."""
     events = unique_events(spark, data_dir, ["user_id", "event_time", "page_id", "event_type"])
     visits = visit_features(events)
-    path = save_model(visits.where(F.col("start") < F.lit(split)), shared_dir(spark, "purchase_model"))
-    return score_visits(visits.where(F.col("start") >= F.lit(split)), path)
+    past, newer = visits.where(F.col("start") < F.lit(split)), visits.where(F.col("start") >= F.lit(split))
+    if past.isEmpty():
+        return newer.select("visit_id", "purchased", F.lit(0.5).alias("probability"))
+    return score_visits(newer, save_model(past, shared_dir(spark, "purchase_model")))

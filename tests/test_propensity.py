@@ -31,3 +31,16 @@ def test_features_ignore_events_from_the_checkout_on(spark):
     assert numbers["a"] == numbers["b"]
     assert not any(numbers["c"])
     assert {visit: row["purchased"] for visit, row in found.items()} == {"a": 1, "b": 0, "c": 0, "d": 0}
+
+
+def test_without_earlier_visits_nothing_is_known(spark, tmp_path):
+    import datetime as dt
+
+    from bizlytics.plans import propensity
+    from bizlytics.sources.tables import SCHEMAS
+
+    at = dt.datetime(2030, 1, 1)
+    for i, rows in enumerate(([], [("v1", "c1", None, 1, 1, 1, at, at)])):
+        spark.createDataFrame(rows, SCHEMAS["web_events"]).write.parquet(f"{tmp_path}/{i}/web_events.parquet")
+        found = propensity.purchase_propensity(spark, f"{tmp_path}/{i}").collect()
+        assert [(r["visit_id"], r["probability"]) for r in found] == [("v1", 0.5)] * i
