@@ -3,9 +3,11 @@
 Two fixed rules reject a text outright: too few words, or mostly repeated
 phrases.  The forest judges the rest: random splits of the rules' statistics
 isolate an unusual document after few splits, so a short mean path marks an
-anomaly.  The path length below which documents are rejected comes from
-labelled rows: the one that catches the most bad documents while rejecting at
-most ``max_loss`` of the good ones.
+anomaly.  Each tree places its cuts by a small random draw from all documents, as
+large draws would hide anomalies behind each other; how many documents a leaf
+isolates is then counted over all of them.  The path length below which documents are
+rejected comes from all labelled rows held back: the one that catches the most bad
+documents while rejecting at most ``max_loss`` of the good ones.
 
 Defined results: a null text counts as one without words, which the first
 rule rejects.  Without labelled rows of both kinds the forest rejects nothing.
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,8 +25,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .groups import saved
 from .lines import DIGIT, LOWER, PUNCTUATION, SPACE, SYMBOL, UPPER, character_classes, class_counts
-from .sampling import attach_text, smallest_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOLS = "#*$%&|<>"
@@ -89,11 +92,13 @@ def unsuccessful_search(n: int) -> float:
 
 
 def grow_forest(points: np.ndarray, trees: int, sample: int, seed: int = 7) -> Forest:
-    """Trees in heap order: the children of node i are 2i + 1 and 2i + 2."""
+    """Trees in heap order: the children of node i are 2i + 1 and 2i + 2.
+
+    Paths end at their leaf's level until ``count_leaves`` completes them."""
     rng = np.random.default_rng(seed)
     height = int(np.ceil(np.log2(max(sample, 2))))
     shape = (trees, 2 ** (height + 1) - 1)
-    feature, threshold, depth = np.full(shape, -1), np.zeros(shape), np.zeros(shape)
+    feature, threshold = np.full(shape, -1), np.zeros(shape)
     for tree in range(trees):
         todo = [(0, 0, points[rng.choice(len(points), min(sample, len(points)), replace=False)])]
         while todo:
@@ -101,7 +106,6 @@ def grow_forest(points: np.ndarray, trees: int, sample: int, seed: int = 7) -> F
             low, high = (rows.min(0), rows.max(0)) if len(rows) else (np.zeros(1), np.zeros(1))
             open_features = np.flatnonzero(high > low)
             if level == height or not len(open_features):
-                depth[tree, node] = level + unsuccessful_search(len(rows))
                 continue
             chosen = rng.choice(open_features)
             # the range is widened so that values just outside it are split off too
@@ -110,51 +114,81 @@ def grow_forest(points: np.ndarray, trees: int, sample: int, seed: int = 7) -> F
             feature[tree, node], threshold[tree, node] = chosen, cut
             left = rows[:, chosen] < cut
             todo += [(2 * node + 1, level + 1, rows[left]), (2 * node + 2, level + 1, rows[~left])]
-    return Forest(feature, threshold, depth, 0.0)
+    levels = np.floor(np.log2(np.arange(shape[1]) + 1))
+    return Forest(feature, threshold, np.tile(levels, (trees, 1)), 0.0)
 
 
-def mean_path(forest: Forest, points: np.ndarray) -> np.ndarray:
-    total, at = np.zeros(len(points)), np.arange(len(points))
-    for feature, threshold, depth in zip(forest.feature, forest.threshold, forest.depth):
+def leaves(forest: Forest, points: np.ndarray) -> Iterator[np.ndarray]:
+    """For each tree, the leaf that every point reaches."""
+    at = np.arange(len(points))
+    for feature, threshold in zip(forest.feature, forest.threshold):
         node = np.zeros(len(points), np.int64)
         while (inner := feature[node] >= 0).any():
             right = points[at, np.maximum(feature[node], 0)] >= threshold[node]
             node = np.where(inner, 2 * node + 1 + right, node)
-        total += depth[node]
+        yield node
+
+
+def mean_path(forest: Forest, points: np.ndarray) -> np.ndarray:
+    total = np.zeros(len(points))
+    for depth, leaf in zip(forest.depth, leaves(forest, points)):
+        total += depth[leaf]
     return total / len(forest.feature)
 
 
+def count_leaves(forest: Forest, rows: DataFrame, total: int, sample: int) -> None:
+    """Complete the paths by the share of all ``rows`` that each leaf holds, as if
+    every tree had drawn ``sample`` documents with exactly these shares."""
+
+    def arrivals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(forest.feature.shape, np.int64)
+        for batch in batches:
+            for tree, leaf in enumerate(leaves(forest, np.array(batch["_f"].to_list()))):
+                counts[tree] += np.bincount(leaf, minlength=counts.shape[1])
+        tree, node = counts.nonzero()
+        yield pd.DataFrame({"tree": tree, "node": node, "n": counts[tree, node]})
+
+    found = rows.select("_f").mapInPandas(arrivals, "tree int, node int, n long") \
+        .groupBy("tree", "node").agg(F.sum("n").alias("n")).toPandas()
+    drawn = np.rint(found["n"] * (min(sample, total) / total))
+    forest.depth[found["tree"], found["node"]] += [unsuccessful_search(n) for n in drawn]
+
+
 def fit_rules(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-              max_documents: int = 6000, max_loss: float = 0.002, trees: int = 100, sample: int = 256) -> Forest:
-    """Grow the forest and set its threshold, from at most ``max_documents``
-    labelled documents chosen by hash.  Documents that the fixed rules reject are
-    left out.  Half of the rest grow the trees, whatever their labels, and the
-    other half sets the threshold."""
+              max_loss: float = 0.002, trees: int = 100, sample: int = 256) -> Forest:
+    """Grow the forest and set its threshold, from all labelled documents that pass
+    the fixed rules.  Half of them, by hash, grow the trees, whatever their labels,
+    and the other half sets the threshold."""
     table = character_classes()
 
-    @F.pandas_udf("_failed boolean, _f array<double>")
-    def features(texts: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("array<double>")
+    def features(texts: pd.Series) -> pd.Series:
         counts = [text_statistics(t) for t in texts]
-        return pd.DataFrame({"_failed": [base_failed(c[0], c[4]) for c in counts],
-                             "_f": [forest_features(t, c, table) for t, c in zip(texts, counts)]})
-
-    chosen = smallest_hashes(labels.where(F.col(label).isNotNull()).select(key, F.col(label).alias("_label")),
-                             key, max_documents)
-    rows = (attach_text(docs.select(key, F.col(text).alias("_text")), chosen, key)
-            .where(F.length(F.trim("_text")) > 0)
-            .select(F.xxhash64(key).alias("_key"), "_label", features("_text").alias("_s"))
-            .select("_key", "_label", "_s.*").toPandas())
-    rows = rows[~rows["_failed"].astype(bool)].sort_values("_key", ignore_index=True)
-    points = np.array(rows["_f"].to_list(), float)
-    good = rows["_label"].to_numpy(float) > 0
-    if good[1::2].sum() < 2 or good.all():
+        return pd.Series([None if base_failed(c[0], c[4]) else forest_features(t, c, table)
+                          for t, c in zip(texts, counts)], dtype=object)
+
+    @F.pandas_udf("double")
+    def path(points: pd.Series) -> pd.Series:
+        return pd.Series(mean_path(forest, np.array(points.to_list())))
+
+    # the statistics meet the labels, so that no text is shuffled
+    rated = labels.where(F.col(label).isNotNull()).select(key, (F.col(label) > 0).alias("_good"))
+    rows = saved(docs.select(key, features(text).alias("_f")).join(rated, key)
+                 .select(F.xxhash64(key).alias("_order"), "_good", "_f")).where("_f is not null")
+    growing, held_back = rows.where("_order % 2 = 0"), rows.where("_order % 2 <> 0")
+    counts = {(r["grows"], r["_good"]): r["count"]
+              for r in rows.groupBy((F.col("_order") % 2 == 0).alias("grows"), "_good").count().collect()}
+    total, good = counts.get((True, True), 0) + counts.get((True, False), 0), counts.get((False, True), 0)
+    if not total or good < 2 or all(is_good for _, is_good in counts):
         return Forest(np.full((1, 1), -1), np.zeros((1, 1)), np.ones((1, 1)), 0.0)
-    forest = grow_forest(points[::2], trees, sample)
-    path, good = mean_path(forest, points[1::2]), good[1::2]
+    drawn = growing.orderBy("_order", "_f").limit(trees * sample).toPandas()
+    forest = grow_forest(np.array(drawn["_f"].to_list()), trees, sample)
+    count_leaves(forest, growing, total, sample)
+    paths = saved(held_back.select("_good", path("_f").alias("path")))
     # the longest path below which at most max_loss of the good documents lie
-    limit = np.sort(path[good])[int(max_loss * good.sum())]
-    caught = path[~good & (path < limit)]
-    forest.least_path = float((caught.max() + limit) / 2) if len(caught) else 0.0
+    limit = paths.where("_good").orderBy("path").offset(int(max_loss * good)).limit(1).first()["path"]
+    caught = paths.where(~F.col("_good") & (F.col("path") < limit)).agg(F.max("path")).first()[0]
+    forest.least_path = (caught + limit) / 2 if caught is not None else 0.0
     return forest
 
 

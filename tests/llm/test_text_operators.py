@@ -91,6 +91,19 @@ def test_scores_of_odd_texts_and_without_training_rows(spark, odd):
     assert odd.limit(0).select(quality_score(quality)).count() == 0
 
 
+def test_rules_learn_from_every_labelled_document(spark):
+    from bizlytics.llm.rules import fit_rules, rule_verdict
+
+    # made-up texts; the bad ones are those that a sample by hash takes last
+    bad = F.xxhash64(F.col("doc_id").cast("string"), F.lit("sample")) > 2**63 - 2**58
+    words = F.transform(F.sequence(F.lit(1), F.lit(60)), lambda i: F.concat(F.lit("meadow"), i, F.when(bad, "#$%").otherwise("")))
+    docs = spark.range(9000).withColumnRenamed("id", "doc_id").select(
+        "doc_id", F.array_join(words, " ").alias("text"), (~bad).cast("int").alias("quality"))
+    verdict = rule_verdict(fit_rules(docs.drop("quality"), docs.drop("text")))["kept"]
+    found = {tuple(r) for r in docs.select("quality", verdict).distinct().collect()}
+    assert found == {(0, False), (1, True)}
+
+
 def test_rule_statistics_by_hand():
     # the window a b c occurs twice, so six of eight words are repeated; one line repeats
     assert text_statistics("a b c x a b c y") == (8, 8, 0, 0, 6)
