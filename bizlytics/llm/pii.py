@@ -18,14 +18,13 @@ Defined results: a null text counts as empty.  Positions are code points.
 
 from __future__ import annotations
 
-import functools
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .groups import saved
@@ -161,42 +160,42 @@ def settled_candidates(texts: DataFrame) -> DataFrame:
     return secrets.union(rows[0]).union(rows[1]).groupBy("kind", "label", "hit").agg(F.min("before").alias("before"))
 
 
-def fit_secrets(docs: DataFrame, text: str = "text", max_candidates: int = 4000, precision: float = 0.99) -> SecretModel:
-    """Fit the trees on at most ``max_candidates`` distinct candidates whose form settles
-    what they are: up to half of them secrets or not, the rest card and telephone numbers
-    or not, with as many of each label.  They are chosen by hash from all documents; so neither
-    many copies nor many harmless strings crowd out rare secrets.  Two thirds grow the
-    trees and the rest sets the threshold, where each counts for as many as it was chosen
-    from."""
+def fit_secrets(docs: DataFrame, text: str = "text", precision: float = 0.99) -> SecretModel:
+    """Fit the trees on all distinct candidates whose form settles what they are.
+
+    Each kind and label weighs the same in the trees, so that neither many copies nor many
+    harmless strings crowd out rare secrets.  Two thirds, by hash, grow the trees and the
+    rest sets the threshold, where each candidate counts once."""
     texts = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9]"))
-    settled = saved(settled_candidates(texts).withColumn("order", F.xxhash64("hit")))
-    most = {"secret": max_candidates // 4, "card": max_candidates // 8, "phone": max_candidates // 8}
-    counts = {(r["kind"], r["label"]): r["count"] for r in settled.groupBy("kind", "label").count().collect()}
-    stands_for = {(kind, label): max(count / most[kind], 1.0) for (kind, label), count in counts.items()}
-    turn = F.row_number().over(Window.partitionBy("kind", "label").orderBy("order", "hit"))
     features = F.when(F.col("kind") == "secret", span_features("secret", F.col("hit"), F.col("before")))
     for kind in PARTS:
         features = features.when(F.col("kind") == kind, span_features(kind, F.col("hit"), F.col("before")))
-    chosen = [settled.where((F.col("kind") == kind) & (F.col("label") == label)).orderBy("order", "hit").limit(most[kind])
-              for kind, label in counts]
+    # in a fixed order, so that the trees come out the same in every run
+    settled = saved(settled_candidates(texts).withColumn("order", F.xxhash64("hit")).sortWithinPartitions("order", "kind", "hit")
+                    .select("kind", "label", "order", features.alias("numbers")))
+    grows = F.pmod("order", F.lit(3)) > 0
+    counts = {(r["kind"], r["label"]): r["count"] for r in settled.where(grows).groupBy("kind", "label").count().collect()}
     if len({label for _, label in counts}) < 2:
         return SecretModel(None, 0.0)
-    rows = saved(functools.reduce(DataFrame.union, chosen).select("kind", "label", turn.alias("turn"), features.alias("numbers")))
-    rows = rows.withColumn("features", array_to_vector("numbers"))
-    to_grow, to_set = rows.where("turn % 3 <> 0"), rows.where("turn % 3 = 0")
-    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=3).fit(to_grow)
+    weight = F.lit(0.0)
+    for (kind, label), count in counts.items():
+        weight = F.when((F.col("kind") == kind) & (F.col("label") == label), sum(counts.values()) / len(counts) / count).otherwise(weight)
+    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=3, weightCol="weight").fit(
+        settled.where(grows).select("label", weight.alias("weight"), array_to_vector("numbers").alias("features")))
     parts = [(weight, tree_expression(tree.toDebugString.splitlines()[1:]))
              for weight, tree in zip(trees.treeWeights, trees.trees)]
 
     def margin(features: Column) -> Column:
         return sum((weight * tree(features) for weight, tree in parts), F.lit(0.0))
 
-    scored = to_set.select("kind", "label", margin(F.col("numbers")).alias("margin")).orderBy(F.desc("margin"), "label").collect()
-    right, count, least = 0.0, 0.0, float("inf")
+    # the few trees can only give a limited number of different margins
+    scored = settled.where(~grows).groupBy(margin(F.col("numbers")).alias("margin")).agg(
+        F.sum("label").alias("right"), F.count("*").alias("count")).where("margin > 0").orderBy(F.desc("margin")).collect()
+    right, count, least = 0.0, 0, float("inf")
     for row in scored:
-        count += stands_for[row["kind"], row["label"]]
-        right += row["label"] * stands_for[row["kind"], row["label"]]
-        if right >= precision * count and row["margin"] > 0:
+        count += row["count"]
+        right += row["right"]
+        if right >= precision * count:
             least = row["margin"]
     return SecretModel(margin, least)
 

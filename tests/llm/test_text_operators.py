@@ -301,6 +301,21 @@ def test_rare_secrets_are_learnt_among_many_numbers(spark):
     assert [r[0] for r in found] == ["secret:13:53"] * 12
 
 
+def test_secrets_are_learnt_from_every_candidate(spark):
+    from bizlytics.llm.pii import fit_secrets
+
+    # made-up keys of two forms; those of the second form come last in the order of their hashes
+    digest = F.translate(F.sha1(F.col("id").cast("string")), "45678", "abcde")
+    digests = spark.range(6000).select(digest.alias("hit"))
+    late = spark.range(40_000).select(F.concat(F.lit("AKIA7"), F.upper(F.substring(digest, 1, 15))).alias("hit")) \
+        .where(F.xxhash64("hit") > 2**63 - 2**58)
+    parts = spark.range(6000).select(F.concat(F.lit("number-of-item-"), "id").alias("hit"))
+    docs = digests.union(late).union(parts).select(F.concat(F.lit("see "), "hit").alias("text"))
+    accepted = listed(personal_spans(fit_secrets(docs)), ["secret"]) != ""
+    found = docs.select(F.col("text").startswith("see number").alias("harmless"), accepted.alias("accepted")).distinct()
+    assert {tuple(r) for r in found.collect()} == {(True, False), (False, True)}
+
+
 def test_page_in_a_container_named_after_its_surroundings():
     for name in ("content has-sidebar", "post comments-open"):
         page = (f"<body><nav>Home</nav><div class='{name}'><h2>Title</h2><p>One, two, three, four.</p><p>More, of, it.</p>"
