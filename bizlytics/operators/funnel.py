@@ -11,6 +11,20 @@ VIEW, CART_ADD, PURCHASE, IMPRESSION, CLICK = 1, 2, 3, 4, 5
 
 
 EVENT_KEY = ("visit_id", "sequence_number")
+#: About how many events one task takes.
+TASK_EVENTS = 500_000
+
+
+def by_visit(events: DataFrame) -> DataFrame:
+    """``events`` hash-partitioned by visit.
+
+    A large table gets more partitions than the session's setting, so that a task's
+    memory does not grow with the table.  The count needs no more than the columns that filter the events."""
+    spark = events.sparkSession
+    partitions = events.count() // TASK_EVENTS + 1
+    if partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return events.repartition(partitions, "visit_id")
+    return events.repartition("visit_id")
 
 
 def distinct_events(events: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -26,7 +40,7 @@ def distinct_events(events: DataFrame, columns: Sequence[str] | None = None) ->
     """
     if columns is not None:
         events = events.select(*EVENT_KEY, *[c for c in columns if c not in EVENT_KEY])
-    return events.repartition("visit_id").distinct()
+    return by_visit(events).distinct()
 
 
 def with_visit_purchase(events: DataFrame) -> DataFrame:
