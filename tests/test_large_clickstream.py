@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from bizlytics.operators import funnel
-from bizlytics.plans import clickstream, propensity
+from bizlytics.plans import campaigns, clickstream, propensity
 from conftest import assert_same_rows, data_dir
 
 JOBS = [
     propensity.purchase_propensity,
     clickstream.visit_summary,
+    campaigns.campaign_uplift,
 ]
 
 
