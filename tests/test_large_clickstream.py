@@ -13,6 +13,7 @@ JOBS = [
     propensity.purchase_propensity,
     clickstream.visit_summary,
     campaigns.campaign_uplift,
+    clickstream.category_funnel,
 ]
 
 
