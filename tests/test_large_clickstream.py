@@ -14,6 +14,7 @@ JOBS = [
     clickstream.visit_summary,
     campaigns.campaign_uplift,
     clickstream.category_funnel,
+    clickstream.funnel_leaders,
 ]
 
 
