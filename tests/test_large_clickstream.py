@@ -15,6 +15,7 @@ JOBS = [
     campaigns.campaign_uplift,
     clickstream.category_funnel,
     clickstream.funnel_leaders,
+    clickstream.funnel_rates,
 ]
 
 
