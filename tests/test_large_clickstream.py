@@ -16,6 +16,7 @@ JOBS = [
     clickstream.category_funnel,
     clickstream.funnel_leaders,
     clickstream.funnel_rates,
+    clickstream.funnel,
 ]
 
 
