@@ -17,6 +17,7 @@ JOBS = [
     clickstream.funnel_leaders,
     clickstream.funnel_rates,
     clickstream.funnel,
+    clickstream.top_products,
 ]
 
 
