@@ -18,12 +18,14 @@ TASK_EVENTS = 500_000
 def by_visit(events: DataFrame) -> DataFrame:
     """``events`` hash-partitioned by visit.
 
-    A large table gets more partitions than the session's setting, so that a task's
-    memory does not grow with the table.  The count needs no more than the columns that filter the events."""
-    spark = events.sparkSession
+    A large table gets a set number of partitions, at least one per core, so that a
+    task's memory does not grow with the table.  Without that number adaptive execution
+    would join small partitions again until about one per core is left, whatever the
+    session's setting.  The count needs no more than the columns that filter the events."""
     partitions = events.count() // TASK_EVENTS + 1
-    if partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
-        return events.repartition(partitions, "visit_id")
+    if partitions > 1:
+        cores = events.sparkSession.sparkContext.defaultParallelism
+        return events.repartition(max(partitions, cores), "visit_id")
     return events.repartition("visit_id")
 
 

@@ -33,3 +33,32 @@ def test_results_do_not_depend_on_the_partitions(spark, monkeypatch, job):
     expected = job(spark, data_dir("sf0.001")).collect()
     monkeypatch.setattr(funnel, "TASK_EVENTS", 300)
     assert_same_rows(job(spark, data_dir("sf0.001")).collect(), expected)
+
+
+#: Jobs that deal their events out by visit.
+SPREAD_JOBS = [
+    clickstream.visit_summary,
+]
+
+
+@pytest.fixture
+def many_shuffle_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("job", SPREAD_JOBS, ids=lambda job: job.__name__)
+def test_small_partitions_are_not_joined_again(spark, monkeypatch, many_shuffle_partitions, job):
+    largest, by_visit = [], funnel.by_visit
+
+    def watched(events):
+        spread = by_visit(events)
+        largest.append(spread.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return spread
+
+    monkeypatch.setattr(funnel, "TASK_EVENTS", 300)
+    monkeypatch.setattr(funnel, "by_visit", watched)
+    job(spark, data_dir("sf0.001")).collect()
+    assert largest and max(largest) < 2 * 300
