@@ -41,6 +41,7 @@ SPREAD_JOBS = [
     clickstream.category_funnel,
     clickstream.funnel_leaders,
     clickstream.funnel_rates,
+    clickstream.funnel,
 ]
 
 
