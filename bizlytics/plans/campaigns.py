@@ -76,7 +76,9 @@ def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = campaigns.withColumn("from_date", F.date_sub("start_date", F.when(span > 0, span)))
     during = F.col("day") >= F.col("start_date")
     total = lambda count, part: F.coalesce(F.sum(F.when(part, F.col(count))), F.lit(0)).cast("long")
-    sums = days_of(dated, "from_date", "end_date").join(daily, ["product_id", "day"]).groupBy("campaign_id").agg(
+    # daily has a row per product and recorded day; the campaigns' days are many more, so they stay where they are
+    spans = days_of(dated.repartition("campaign_id"), "from_date", "end_date")
+    sums = spans.join(F.broadcast(daily), ["product_id", "day"]).groupBy("campaign_id").agg(
         total("seen", during).alias("views"), total("seen", ~during).alias("views_before"),
         total("sold", during).alias("purchases"), total("sold", ~during).alias("purchases_before"))
     counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("views", "views_before", "purchases", "purchases_before")]
