loyalty_member_rank: shuffle the sale lines once to group them by day

Symptom: Ranking member lines wrote and read 54 MB of shuffle data for 600,000 sale lines, most of it after the joins.
Evidence: The joined lines were shuffled three times: to count equal lines, to list them by day, and to rank each customer's days. Counting before the shuffle hardly made them fewer.
Fix: Partition the lines by customer and date first. Counting and listing then both run on that one shuffle, and a very active customer is still spread over many tasks by date.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 564 -> 431 s, shuffle 3.44 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 779 -> 839 MB; at 6 GB of input CPU 2268 -> 1755 s, shuffle 24.57 -> 18.27 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.11 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 742 -> 705 MB; with hot keys, at 1 GB of input CPU 456 -> 463 s, shuffle 2.98 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 745 -> 805 MB.

@@ -278,7 +278,9 @@ def membership_ranking(lines: DataFrame) -> DataFrame:
     customer's dates, not their lines.
     """
     is_y = F.coalesce(F.col("order_date") >= F.col("join_date"), F.lit(False))
-    days = shopping_days(lines, "product_name", "price").withColumn("member", F.when(is_y, "Y").otherwise("N"))
+    # one shuffle serves both groupings of shopping_days
+    by_day = lines.repartition("customer_id", "order_date")
+    days = shopping_days(by_day, "product_name", "price").withColumn("member", F.when(is_y, "Y").otherwise("N"))
     size = F.aggregate("bought", F.lit(0), lambda total, item: total + item["times"])
     earlier = Window.partitionBy("customer_id", "member").orderBy("order_date") \
         .rowsBetween(Window.unboundedPreceding, -1)

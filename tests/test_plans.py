@@ -120,3 +120,10 @@ def test_repeated_events_collapse_on_the_needed_columns_only(spark):
 def test_loyalty_jobs_read_each_table_once(spark, name):
     plan = JOBS[name][0](spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 3
+
+
+def test_member_rank_shuffles_the_lines_once_by_day_and_once_by_customer(spark):
+    from bizlytics.plans import loyalty
+    lines = spark.createDataFrame([], "customer_id long, order_date date, join_date date, product_name string, price long")
+    plan = loyalty.membership_ranking(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2

@@ -60,6 +60,17 @@ def test_cafe_membership(lines):
                       ("L", 5): ("Y", 1), ("L", 20): ("Y", 2), ("M", 3): ("N", None), ("M", 9): ("N", None)}
 
 
+def test_cafe_membership_of_odd_lines(spark, lines):
+    odd = [(None, day(3), "pie", None), (None, day(3), "pie", None), ("K", None, "pie", day(10)),
+           ("K", day(11), None, day(10)), ("K", day(11), None, day(10)), ("K", day(12), "stew", day(10))]
+    sold = spark.createDataFrame([(who, on, item, 9, joined) for who, on, item, joined in odd],
+                                 "customer_id string, order_date date, product_name string, price long, join_date date")
+    assert rows(loyalty.membership_ranking(sold)) == sorted([
+        (None, day(3), "pie", 9, "N", None), (None, day(3), "pie", 9, "N", None), ("K", None, "pie", 9, "N", None),
+        ("K", day(11), None, 9, "Y", 1), ("K", day(11), None, 9, "Y", 1), ("K", day(12), "stew", 9, "Y", 3)], key=str)
+    assert rows(loyalty.membership_ranking(lines.limit(0))) == []
+
+
 ORDERS = [(21, 7, 1, None, "", T(2021, 5, 3, 12, 10)), (21, 7, 2, "9", "null", T(2021, 5, 3, 12, 10)),
           (22, 8, 2, "", "", T(2021, 5, 4, 19, 40, 30)), (23, 7, 1, "1,2", "4, 4", T(2021, 5, 4, 20, 5)),
           (24, 9, 2, "\t", "12", T(2021, 5, 5, 12, 55, 10))]
