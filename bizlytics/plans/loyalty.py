loyalty_first_items: drop later purchase dates before the shuffle

Symptom: Finding each customer's first purchases wrote and read 40 MB of shuffle data for 600,000 sale lines, of which 61,147 are returned.
Evidence: All joined lines were shuffled twice to group them by day, and every day once more to pick the first one of each customer.
Fix: Keep the lines of a customer's first date with a rank filter, which Spark also applies before the shuffle. Grouping by day then needs no further shuffle and sees only those lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 434 -> 303 s, shuffle 2.77 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 736 -> 668 MB; at 6 GB of input CPU 1933 -> 1198 s, shuffle 21.59 -> 11.96 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 742 -> 642 MB; with hot keys, at 1 GB of input CPU 415 -> 279 s, shuffle 2.25 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 702 -> 702 MB.

@@ -113,10 +113,15 @@ SELECT customer_id, count(DISTINCT order_date) AS total_days FROM lines GROUP BY
 
 
 def first_day_items(lines: DataFrame) -> DataFrame:
-    """Every line each customer bought on their first purchase date."""
-    days = shopping_days(lines.where("order_date is not null"), "product_name")
-    first = days.groupBy("customer_id").agg(F.min_by("bought", "order_date").alias("bought"))
-    return lines_of_days(first)
+    """Every line each customer bought on their first purchase date.
+
+    Spark also applies the rank filter before the shuffle (``WindowGroupLimit``), so each task
+    passes on only the earliest date it holds of a customer.
+    """
+    by_date = Window.partitionBy("customer_id").orderBy("order_date")
+    dated = lines.where("order_date is not null").withColumn("date_rank", F.rank().over(by_date))
+    first = shopping_days(dated.where("date_rank = 1"), "product_name")
+    return lines_of_days(first).select("customer_id", "product_name")
 
 
 def first_items(spark: SparkSession, data_dir: str) -> DataFrame:

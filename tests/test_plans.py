@@ -127,3 +127,11 @@ def test_member_rank_shuffles_the_lines_once_by_day_and_once_by_customer(spark):
     lines = spark.createDataFrame([], "customer_id long, order_date date, join_date date, product_name string, price long")
     plan = loyalty.membership_ranking(lines)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_first_items_drop_later_dates_before_their_only_shuffle(spark):
+    from bizlytics.plans import loyalty
+    lines = spark.createDataFrame([], "customer_id long, order_date date, join_date date, product_name string")
+    plan = loyalty.first_day_items(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "WindowGroupLimit" in plan.split("Exchange hashpartitioning")[1]

@@ -60,6 +60,16 @@ def test_cafe_membership(lines):
                       ("L", 5): ("Y", 1), ("L", 20): ("Y", 2), ("M", 3): ("N", None), ("M", 9): ("N", None)}
 
 
+def test_cafe_first_items_of_odd_lines(spark, lines):
+    odd = [(None, day(3), "pie", None), (None, day(3), "pie", None), (None, day(4), "stew", None),
+           ("K", None, "stew", day(10)), ("K", day(2), None, day(10)), ("K", day(2), None, day(10)),
+           ("K", day(2), "pie", day(10)), ("L", None, "pie", day(5))]
+    sold = spark.createDataFrame(odd, "customer_id string, order_date date, product_name string, join_date date")
+    assert rows(loyalty.first_day_items(sold)) == sorted(
+        [(None, "pie"), (None, "pie"), ("K", None), ("K", None), ("K", "pie")], key=str)
+    assert rows(loyalty.first_day_items(lines.limit(0))) == []
+
+
 def test_cafe_membership_of_odd_lines(spark, lines):
     odd = [(None, day(3), "pie", None), (None, day(3), "pie", None), ("K", None, "pie", day(10)),
            ("K", day(11), None, day(10)), ("K", day(11), None, day(10)), ("K", day(12), "stew", day(10))]
