op13_anchor_tree_bounds: score the anchors of one tree depth together

Symptom: Mining hard negatives for 513 anchors among 51,282 vectors took 33 CPU seconds, 22 of them in Python.
Evidence: Profiled outside Spark, most of the time went into copying the rows left for each single anchor before scoring them, testing all of them against every window, and building the result from tuples.
Fix: Bound the anchors of one depth of the tree together and score them in one matrix product. Only rows that fit an anchor's span reach its windows, and the result is built from arrays.
Effect: at 0.6 GB of input CPU 217 -> 162 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 2313 -> 1543 s, shuffle 1.30 -> 1.30 GB, spill 1.21 -> 1.22 GB, read 0.26 -> 0.26 GB, longest task 175 -> 108 s, peak JVM execution memory of a task 1185 -> 1185 MB; with hot keys, at 0.6 GB of input CPU 177 -> 162 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -7,8 +7,8 @@ of other labels whose score lies in a window below that of the positive.
 Scoring every row against every anchor is avoided by a spanning tree over the
 anchors that joins each to a near one.  A row's scores at two joined anchors
 differ at most by the length of the edge times the length of the row's vector.
-So the score at the parent bounds that at the child, and only rows whose bounds
-meet a window of the child are scored again.
+So the score at the parent bounds that at the child.  Anchors of one depth are
+scored together, with only the rows whose bounds meet a window of one of them.
 
 The anchors, a stated set of queries, meet all other rows in blocks: a task holds
 one block of rows and one chunk of anchors, and passes on a few best rows of each
@@ -35,8 +35,8 @@ from .groups import saved
 
 #: Most rows in a block and anchors in a chunk; both are held by one task.
 ROWS, ANCHORS = 1 << 16, 1 << 14
-#: Anchors joined by one tree, and rows whose bounds are held at once.
-TREE, SLICE = 512, 4096
+#: Anchors joined by one tree, those of them scored together, and rows whose bounds are held at once.
+TREE, TOGETHER, SLICE = 512, 64, 4096
 
 
 def matrix(vectors: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,29 +113,48 @@ class Windows:
                     self.lows[i] = int(scores_i[best[-1]])
 
 
+def tree_levels(points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The edges of the spanning tree as arrays of children, parents and lengths, parents first.
+
+    Each triple holds up to ``TOGETHER`` edges of one depth.  The first is the root, at no distance."""
+    depths, levels = {-1: -1}, []
+    for child, parent, length in spanning_tree(points):
+        depths[child] = depths[parent] + 1
+        if depths[child] == len(levels):
+            levels.append([])
+        levels[depths[child]].append((child, parent, length if parent >= 0 else 0.0))
+    return [tuple(np.array(column) for column in zip(*level[start:start + TOGETHER]))
+            for level in levels for start in range(0, len(level), TOGETHER)]
+
+
 def tree_negatives(anchors: dict, vectors: np.ndarray, rows: dict, row_vectors: np.ndarray,
                    windows: list[Windows]) -> None:
-    """Put the rows of other labels into the windows of the anchors of one tree."""
+    """Put the rows of other labels into the windows of the anchors of one tree.
+
+    Anchors of one depth are scored in one product, with the rows whose bounds meet
+    a window of any of them."""
     lengths = np.linalg.norm(row_vectors.astype(float), axis=1)
-    edges = list(spanning_tree(vectors))
+    levels = tree_levels(vectors)
     # widens the bounds a little, since lengths and large scores are rounded
     rounding = 1e-9 * np.abs(vectors).max() * vectors.shape[1]
     for start in range(0, len(lengths), SLICE):
         part = slice(start, start + SLICE)
         ids, labels, block, length = rows["id"][part], rows["label"][part], row_vectors[part], lengths[part]
-        low, high = np.empty((2, len(vectors), len(ids)))
-        for child, parent, edge in edges:
-            if parent < 0:
-                scored = np.arange(len(ids))
-            else:
-                reach = (edge + rounding) * length
-                low[child], high[child] = low[parent] - reach, high[parent] + reach
-                least, most = windows[child].span()
-                scored = np.flatnonzero((high[child] >= least) & (low[child] <= most))
-            scores = block[scored] @ vectors[child]
-            low[child, scored] = high[child, scored] = scores
-            other = labels[scored] != anchors["label"][child]
-            windows[child].add(ids[scored][other], scores[other].astype(np.int64))
+        low, high = np.empty((2, len(vectors) + 1, len(ids)))
+        # the last place stands for the root's parent, -1, which bounds nothing
+        low[-1], high[-1] = -np.inf, np.inf
+        for children, parents, edges in levels:
+            reach = np.outer(edges + rounding, length)
+            lows, highs = low[parents] - reach, high[parents] + reach
+            least, most = np.array([windows[child].span() for child in children], float).T[:, :, None]
+            scored = np.flatnonzero(((highs >= least) & (lows <= most)).any(axis=0))
+            scores = vectors[children] @ block[scored].T
+            lows[:, scored] = highs[:, scored] = scores
+            low[children], high[children] = lows, highs
+            fits = (scores >= least) & (scores <= most) & (labels[scored] != anchors["label"][children][:, None])
+            for child, fit, found in zip(children, fits, scores):
+                if fit.any():
+                    windows[child].add(ids[scored[fit]], found[fit].astype(np.int64))
 
 
 def best_negatives(anchors: dict, rows: dict, size: int, least: int, most: int) -> pd.DataFrame:
@@ -143,17 +162,20 @@ def best_negatives(anchors: dict, rows: dict, size: int, least: int, most: int)
     vectors, row_vectors = matrix(anchors["vector"], rows["vector"])
     # anchors of one label are nearer to each other
     order = np.lexsort((anchors["id"], anchors["label"]))
-    found = []
+    pairs, ids, scores = [], [], []
     for start in range(0, len(order), TREE):
         mine = order[start:start + TREE]
         windows = [Windows([-(-least * int(p["score"]) // 100) for p in positives],
                            [most * int(p["score"]) // 100 for p in positives], size)
                    for positives in anchors["positives"][mine]]
         tree_negatives({"label": anchors["label"][mine]}, vectors[mine], rows, row_vectors, windows)
-        found += [(anchors["id"][at], p["id"], p["score"], i, s) for at, window in zip(mine, windows)
-                  for p, ids, scores in zip(anchors["positives"][at], window.ids, window.scores)
-                  for i, s in zip(ids, scores)]
-    return pd.DataFrame(found, columns=["anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"])
+        for at, window in zip(mine, windows):
+            pairs += [(anchors["id"][at], p["id"], p["score"]) for p in anchors["positives"][at]]
+            ids += window.ids
+            scores += window.scores
+    pairs = np.repeat(np.array(pairs, np.int64), [len(i) for i in ids], axis=0)
+    return pd.DataFrame({"anchor_id": pairs[:, 0], "positive_id": pairs[:, 1], "positive_score": pairs[:, 2],
+                         "negative_id": np.concatenate(ids), "negative_score": np.concatenate(scores)})
 
 
 def in_tasks(anchors: DataFrame, rows: DataFrame, blocks: int, chunks: int, function, schema: str) -> DataFrame:

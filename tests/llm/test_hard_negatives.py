@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bizlytics.llm.hard_negatives import hard_negatives, spanning_tree
+from bizlytics.llm.hard_negatives import TOGETHER, hard_negatives, spanning_tree, tree_levels
 
 
-def mined(rows: list[tuple], every: int) -> list[tuple]:
+def mined(rows: list[tuple], every: int, most: int = 90) -> list[tuple]:
     """Expected rows from (id, vector, label), by sorting all scores of every anchor."""
     found = []
     for anchor, vector, label in rows:
@@ -17,7 +17,7 @@ def mined(rows: list[tuple], every: int) -> list[tuple]:
             continue
         scores = sorted((-int(np.dot(vector, v)), i, l) for i, v, l in rows if i != anchor)
         for ps, positive in [(-s, i) for s, i, l in scores if l == label][:5]:
-            fits = [(i, -s) for s, i, l in scores if l != label and 30 * ps <= -100 * s <= 90 * ps]
+            fits = [(i, -s) for s, i, l in scores if l != label and 30 * ps <= -100 * s <= most * ps]
             found += [(anchor, positive, n + 1, i, ps, s) for n, (i, s) in enumerate(fits[:10])]
     return sorted(found)
 
@@ -49,3 +49,20 @@ def test_tree_joins_all_points_with_parents_first():
         assert (parent in seen and np.isclose(length, np.linalg.norm(points[child] - points[parent]))) or not seen
         seen.add(child)
     assert seen == set(range(50))
+
+
+@pytest.mark.parametrize("points", [np.random.default_rng(2).standard_normal((300, 3)), np.ones((300, 3))])
+def test_anchors_of_one_depth_are_scored_together_after_their_parents(points):
+    seen, levels = {-1}, tree_levels(points)
+    for children, parents, lengths in levels:
+        assert len(children) <= TOGETHER and set(parents) <= seen and np.isfinite(lengths).all()
+        seen |= set(children)
+    assert seen == set(range(-1, 300)) and len(levels) < 100
+
+
+def test_negatives_of_equal_and_zero_vectors(spark):
+    rows = [(i, np.array([256 * (i % 3 > 0)] * 4), i % 2) for i in range(400)]
+    df = spark.createDataFrame([(i, (v / 256).tolist(), label) for i, v, label in rows],
+                               "vec_id long, embedding array<double>, label int")
+    found = hard_negatives(df, F.col("vec_id") % 4 == 0, window=(30, 100))
+    assert sorted(tuple(r) for r in found.collect()) == mined(rows, 4, most=100)
